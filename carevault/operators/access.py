@@ -69,7 +69,7 @@ def access_decisions(requests: DataFrame, role_policy: DataFrame, column_rules:
     )
     phi_ok = F.coalesce(F.col("can_view_phi"), F.lit(False))
     view_cols = F.transform(F.filter("cols", lambda c: ~c["phi"] | phi_ok), lambda c: c["name"])
-    matched = F.filter("cols", lambda c: F.lower(c["name"]) == F.lower(F.col("column_name")))[0]
+    matched = F.get(F.filter("cols", lambda c: F.lower(c["name"]) == F.lower(F.col("column_name"))), 0)
     whole_view = F.col("column_name").isNull()
     allowed = (
         known
