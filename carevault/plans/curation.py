@@ -312,7 +312,7 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     report = marts.medication_trend(read_partitioned(spark, zone.curated("medications")))
     for d in ("2000-01-01", "2000-01-02"):
         report.write.mode("overwrite").parquet(f"{zone.mart('medication_trend')}/{BATCH_COLUMN}={d}")
-    return marts.mart_preview(read_mart(spark, zone, "medication_trend"), marts.MEDICATION_TREND_ORDER)
+    return marts.mart_preview(read_mart(spark, zone, "medication_trend"), marts.medication_trend_order())
 
 
 # Single-operator jobs over the delivered tables ----------------------------------------------------
