@@ -138,7 +138,8 @@ def hmac_sha256(col: Column | str, secret: bytes) -> Column:
     inner_pad = bytes(b ^ 0x36 for b in block)
     outer_pad = bytes(b ^ 0x5C for b in block)
     inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), _utf8(c)), 256))
-    return F.when(c.isNotNull(), F.unhex(F.sha2(F.concat(F.lit(outer_pad), inner), 256)))
+    # concat, sha2 and unhex all pass null through, so a null value gives a null token.
+    return F.unhex(F.sha2(F.concat(F.lit(outer_pad), inner), 256))
 
 
 def join_token(col: Column | str, key: ColumnKey) -> Column:
