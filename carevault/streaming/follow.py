@@ -43,20 +43,37 @@ def _subfolders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
-def run_available(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str
-) -> None:
-    """Process everything that has arrived, one micro-batch at a time, then stop."""
-    query = (
+def start_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str):
+    """Start processing everything that has arrived, one micro-batch at a time; returns the query."""
+    return (
         stream.writeStream.queryName(name)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {query.exception()}")
+
+
+def await_all(queries) -> None:
+    """Wait for every query to finish; fail when any of them failed."""
+    failed = []
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            failed.append(f"{q.name}: {exc}")
+            continue
+        if q.exception() is not None:
+            failed.append(f"{q.name}: {q.exception()}")
+    if failed:
+        raise RuntimeError("stream failed: " + "; ".join(failed))
+
+
+def run_available(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str
+) -> None:
+    """Process everything that has arrived, one micro-batch at a time, then stop."""
+    await_all([start_available(stream, handle, checkpoint, name)])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -106,8 +123,9 @@ def follow_curation(
     Arrivals are kept, partitioned by batch date, in ``staging``.  Each
     micro-batch re-curates only the batch dates it touched, from all staged
     rows of those dates, so copies that arrive in different triggers still
-    collapse to one curated row.
+    collapse to one curated row.  The tables' streams run concurrently.
     """
+    running = []
     for table_name, source in sources.items():
         contract = contracts[table_name]
         stream = spark.readStream.schema(schemas[table_name]).parquet(source)
@@ -122,7 +140,8 @@ def follow_curation(
             staged = read_partitioned(spark, staged_root).filter(F.col(BATCH_COLUMN).isin(touched)).drop("arrival")
             curate_table(staged.select(*batch.columns), contract, key, zone)
 
-        run_available(stream, handle, f"{checkpoint}/{table_name}", f"curate_{table_name}")
+        running.append(start_available(stream, handle, f"{checkpoint}/{table_name}", f"curate_{table_name}"))
+    await_all(running)
 
 
 def zone_metrics(spark: SparkSession, zone: Zone, tables=CLINICAL_TABLES) -> DataFrame:
