@@ -34,6 +34,7 @@ def encrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey |
     Column order and all other columns are unchanged; a missing key is an error.
     """
     key = crypto.require_key(key)
+    crypto.redact_keys(df.sparkSession)
     phi = contract.phi_columns_of(df)
     return df.withColumns({c: crypto.encrypt(F.col(c), key, cipher_context(contract, c)) for c in phi})
 
@@ -41,6 +42,7 @@ def encrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey |
 def decrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey | None) -> DataFrame:
     """Inverse of ``encrypt_phi_columns``; an altered value or wrong key fails the query."""
     key = crypto.require_key(key)
+    crypto.redact_keys(df.sparkSession)
     phi = contract.phi_columns_of(df)
     return df.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in phi})
 
@@ -49,6 +51,7 @@ def reencrypt_phi_columns(
     df: DataFrame, contract: TableContract, old_key: ColumnKey, new_key: ColumnKey
 ) -> DataFrame:
     """Ciphertext under ``new_key`` of the plaintext held under ``old_key``."""
+    crypto.redact_keys(df.sparkSession)
     phi = contract.phi_columns_of(df)
     return df.withColumns(
         {
@@ -72,6 +75,7 @@ def decrypt_if_allowed(
     """
     if policy is not None and policy.can_view_phi:
         key = crypto.require_key(key)
+        crypto.redact_keys(df.sparkSession)
         return df.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in columns})
     return df.withColumns({c: F.lit(None).cast("string") for c in columns})
 
@@ -84,6 +88,7 @@ def to_zone(curated: DataFrame, contract: TableContract, key: ColumnKey | None)
     and band ages without decrypting anything.
     """
     key = crypto.require_key(key)
+    crypto.redact_keys(curated.sparkSession)
     helpers = {}
     phi = {c.lower(): c for c in contract.phi_columns_of(curated)}
     if "patient" in phi:
@@ -112,6 +117,9 @@ def phi_leak_scan(zones: dict[str, tuple[DataFrame, TableContract]], needles: Da
     to the first 8 bytes of each needle, and only the rare candidates are
     checked with a full ``contains``.  Work grows linearly with the data and
     with the needles.  The output has counts only, never a matched value.
+
+    Pass stored tables (as read from the zone): values are read more than
+    once, and freshly encrypted frames would give new ciphertext each time.
     """
     stacked = None
     for table, (df, contract) in zones.items():
