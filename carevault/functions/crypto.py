@@ -130,18 +130,23 @@ def decrypt(col: Column | str, key: ColumnKey, context: str) -> Column:
     )
 
 
-def hmac_sha256(col: Column | str, secret: bytes) -> Column:
-    """HMAC-SHA256 (RFC 2104) of a value's UTF-8 text, as 32 bytes; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
+def hmac_sha256_bytes(data: Column, secret: bytes) -> Column:
+    """HMAC-SHA256 (RFC 2104) of binary data, as 32 bytes; null stays null."""
     block = secret if len(secret) <= 64 else hashlib.sha256(secret).digest()
     block = block.ljust(64, b"\x00")
     inner_pad = bytes(b ^ 0x36 for b in block)
     outer_pad = bytes(b ^ 0x5C for b in block)
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), _utf8(c)), 256))
-    # concat, sha2 and unhex all pass null through, so a null value gives a null token.
+    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), data), 256))
+    # concat, sha2 and unhex all pass null through, so null data gives a null result.
     return F.unhex(F.sha2(F.concat(F.lit(outer_pad), inner), 256))
 
 
+def hmac_sha256(col: Column | str, secret: bytes) -> Column:
+    """HMAC-SHA256 (RFC 2104) of a value's UTF-8 text, as 32 bytes; null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return hmac_sha256_bytes(_utf8(c), secret)
+
+
 def join_token(col: Column | str, key: ColumnKey) -> Column:
     """Keyed token of a patient link: equal texts give equal tokens, texts are not revealed."""
     return hmac_sha256(col, key.token_key())

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carevault.contracts import RolePolicy, TableContract
-from carevault.functions import crypto
+from carevault.functions import crypto, fernet
 from carevault.functions.crypto import ColumnKey
 from carevault.functions.dates import strict_date
+from carevault.functions.fernet import FernetKey
 
 #: Helper columns that the curated zone stores beside the ciphertext.
 PATIENT_TOKEN = "_patient_token"
@@ -47,6 +48,18 @@ def decrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey |
     return df.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in phi})
 
 
+def encrypt_phi_columns_fernet(df: DataFrame, contract: TableContract, key: FernetKey) -> DataFrame:
+    """Replace each PHI column present with a Fernet token (text), for tables kept in that format."""
+    crypto.redact_keys(df.sparkSession)
+    return df.withColumns({c: fernet.fernet_encrypt(F.col(c), key) for c in contract.phi_columns_of(df)})
+
+
+def decrypt_phi_columns_fernet(df: DataFrame, contract: TableContract, key: FernetKey) -> DataFrame:
+    """Plaintext of Fernet-token PHI columns; a bad token fails the query."""
+    crypto.redact_keys(df.sparkSession)
+    return df.withColumns({c: fernet.fernet_decrypt(F.col(c), key) for c in contract.phi_columns_of(df)})
+
+
 def reencrypt_phi_columns(
     df: DataFrame, contract: TableContract, old_key: ColumnKey, new_key: ColumnKey
 ) -> DataFrame:
