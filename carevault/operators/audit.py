@@ -103,7 +103,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     extra fields are ignored.
     """
     text = F.col("line")
-    body = F.regexp_replace(text, r"^\s+|\s+$", "")
+    body = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     nonblank = lines.filter(F.length(body) > 0)
     parsed = nonblank.withColumn("_e", F.from_json(body, LINE_SCHEMA, {"mode": "PERMISSIVE"}))
     kinds = F.from_json(body, "map<string,string>")

@@ -25,7 +25,7 @@ DEFAULT_K = 5
 
 
 def _trim(c):
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def match_keys(current_patients: DataFrame) -> DataFrame:

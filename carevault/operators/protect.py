@@ -118,7 +118,7 @@ def drop_helpers(df: DataFrame) -> DataFrame:
 def phi_needles(patients: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct trimmed raw values of ``columns`` at least ``MIN_NEEDLE_CHARS`` long."""
     values = patients.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("v"))
-    trimmed = values.select(F.trim(F.col("v")).alias("needle"))
+    trimmed = values.select(F.regexp_replace(F.col("v"), r"(?U)^\s+|\s+$", "").alias("needle"))
     return trimmed.filter(F.length("needle") >= MIN_NEEDLE_CHARS).distinct()
 
 
@@ -135,8 +135,10 @@ def phi_leak_scan(zones: dict[str, tuple[DataFrame, TableContract]], needles: Da
     once, and freshly encrypted frames would give new ciphertext each time.
     """
     stacked = None
+    listed = []
     for table, (df, contract) in zones.items():
         phi = contract.phi_columns_of(df)
+        listed += [(table, c) for c in phi]
         if not phi:
             continue
         part = df.select(
@@ -176,9 +178,16 @@ def phi_leak_scan(zones: dict[str, tuple[DataFrame, TableContract]], needles: Da
         .groupBy("table", "column")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
+    columns = needles.sparkSession.createDataFrame(listed, "table string, column string")
     return (
-        scanned.join(hits, ["table", "column"], "left")
-        .select("table", "column", "values_scanned", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"))
+        columns.join(scanned, ["table", "column"], "left")
+        .join(hits, ["table", "column"], "left")
+        .select(
+            "table",
+            "column",
+            F.coalesce("values_scanned", F.lit(0)).cast("bigint").alias("values_scanned"),
+            F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+        )
     )
 
 

@@ -71,9 +71,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def _write_batches(df: DataFrame, path: str) -> None:
-    """Overwrite only the ``run_date`` partitions present in ``df``."""
+    """Overwrite only the ``run_date`` partitions present in ``df``.
+
+    The rebalance hint lets adaptive execution gather each batch's rows into
+    right-sized tasks (splitting large batches), so each partition gets a few
+    well-sized files instead of one small file per upstream task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", BATCH_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
         .parquet(path)

@@ -6,6 +6,8 @@ appended first, and when the append fails the caller gets no rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,19 +159,34 @@ def phi_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     return protect.fail_on_leaks(protect.phi_leak_scan(stored, needles))
 
 
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(src)
+    if not source.getFileSystem(conf).rename(source, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise RuntimeError(f"could not move {src} to {dst}")
+
+
 def rotate_key(spark: SparkSession, zone: Zone, table_name: str, catalog: Catalog, old: ColumnKey, new: ColumnKey) -> str:
-    """Re-encrypt a curated table under ``new`` into a new folder beside it; return that folder.
+    """Re-encrypt a curated table under ``new`` and switch the zone to it; return the retired folder.
 
-    The original stays untouched: a value that fails to decrypt under ``old``
-    fails the job before anything is switched.  The caller then points
-    readers at the returned folder.
+    Every partition is re-encrypted into a staging folder first.  A value
+    that fails to decrypt under ``old`` fails that job, and the table is left
+    exactly as it was.  Only after the whole table is written are the folders
+    switched by two renames (metadata operations); the old ciphertext is kept
+    in the returned folder until its owner removes it.
     """
     contract = catalog.contract(table_name)
-    current = read_partitioned(spark, zone.curated(table_name))
+    current_path = zone.curated(table_name)
+    current = read_partitioned(spark, current_path)
     rotated = protect.reencrypt_phi_columns(current, contract, old, new)
-    target = f"{zone.curated(table_name)}.rotated"
-    rotated.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(target)
-    return target
+    suffix = uuid.uuid4().hex[:12]
+    staging = f"{current_path}.rotating-{suffix}"
+    retired = f"{current_path}.retired-{suffix}"
+    rotated.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
+    _rename(spark, current_path, retired)
+    _rename(spark, staging, current_path)
+    return retired
 
 
 def rotate_encryption_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,5 +196,5 @@ def rotate_encryption_key(spark: SparkSession, folder: str) -> DataFrame:
     new = ColumnKey.generate()
     zone = Zone(work_folder(spark, "zone"))
     curate_table(src.raw("patients"), src.contract("patients"), old, zone)
-    target = rotate_key(spark, zone, "patients", src.catalog, old, new)
-    return protect.drop_helpers(read_partitioned(spark, target)).select(*src.raw("patients").columns)
+    rotate_key(spark, zone, "patients", src.catalog, old, new)
+    return protect.drop_helpers(read_partitioned(spark, zone.curated("patients"))).select(*src.raw("patients").columns)

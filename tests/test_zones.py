@@ -94,10 +94,10 @@ def test_key_rotation_keeps_plaintext(spark, src):
     old, new = ColumnKey.generate(), ColumnKey.generate()
     zone = Zone(work_folder(spark, "zone-test"))
     curate_table(src.raw("patients"), src.contract("patients"), old, zone)
-    target = serving.rotate_key(spark, zone, "patients", src.catalog, old, new)
-    rotated = read_partitioned(spark, target)
+    retired = serving.rotate_key(spark, zone, "patients", src.catalog, old, new)
+    rotated = read_partitioned(spark, zone.curated("patients"))
     contract = src.contract("patients")
-    before = protect.decrypt_phi_columns(read_partitioned(spark, zone.curated("patients")), contract, old)
+    before = protect.decrypt_phi_columns(read_partitioned(spark, retired), contract, old)
     after = protect.decrypt_phi_columns(rotated, contract, new)
     cols = [c for c in before.columns if c not in protect.HELPER_COLUMNS]
     assert sorted(map(tuple, after.select(*cols).collect()), key=repr) == sorted(map(tuple, before.select(*cols).collect()), key=repr)
@@ -105,6 +105,17 @@ def test_key_rotation_keeps_plaintext(spark, src):
         protect.decrypt_phi_columns(rotated, contract, old).collect()
 
 
+def test_failed_rotation_leaves_the_table(spark, src):
+    old, wrong, new = ColumnKey.generate(), ColumnKey.generate(), ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    curate_table(src.raw("patients"), src.contract("patients"), old, zone)
+    before = sorted(map(tuple, read_partitioned(spark, zone.curated("patients")).collect()), key=repr)
+    with pytest.raises(Exception):
+        serving.rotate_key(spark, zone, "patients", src.catalog, wrong, new)
+    after = sorted(map(tuple, read_partitioned(spark, zone.curated("patients")).collect()), key=repr)
+    assert after == before
+
+
 def test_leak_scan_counts_every_value_and_finds_a_planted_leak(spark, src):
     key = ColumnKey.generate()
     contract = src.contract("patients")
