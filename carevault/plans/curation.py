@@ -15,6 +15,7 @@ batches stay in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,21 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     return recorded.select(BATCH_COLUMN, "read", "rejected", "written")
 
 
+def curate_tables(
+    raws: dict[str, DataFrame], contracts: dict[str, TableContract], key: ColumnKey | None, zone: Zone
+) -> dict[str, DataFrame]:
+    """Curate several tables at once; returns each table's per-batch counts.
+
+    Tables are independent, so their jobs are submitted concurrently from a
+    small thread pool and Spark schedules them side by side; a small table no
+    longer waits behind a large one.
+    """
+    key = require_key(key)
+    with ThreadPoolExecutor(max_workers=max(1, len(raws))) as pool:
+        futures = {t: pool.submit(curate_table, df, contracts[t], key, zone) for t, df in raws.items()}
+        return {t: f.result() for t, f in futures.items()}
+
+
 def curated_output(spark: SparkSession, zone: Zone, table: str) -> DataFrame:
     """The stored curated rows of a table without helper columns."""
     return protect.drop_helpers(read_partitioned(spark, zone.curated(table)))
@@ -138,27 +154,37 @@ def curate_all(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def curate_batch(src: ClinicalSource, key: ColumnKey | None, zone: Zone, run_date: str) -> DataFrame:
     """Curate the six tables of one batch date; fail, writing nothing, when nothing would be written.
 
-    Returns (table, read, valid, rejected, written) in table order.
+    Only rows of ``run_date`` are read (the filter reaches the scan).  Counts
+    come first, so an empty batch fails before any folder is touched; then
+    each table's curated and reject folders for the date are replaced.
+    Tables are counted and written concurrently.  Returns
+    (table, read, valid, rejected, written) in table order.
     """
     key = require_key(key)
     spark = src.spark
-    counts = {}
-    for t in CLINICAL_TABLES:
-        raw = src.raw(t).filter(F.col(BATCH_COLUMN) == run_date)
-        row = batch_counts(raw, src.contract(t)).collect()
-        counts[t] = (row[0]["read"], row[0]["rejected"], row[0]["written"]) if row else (0, 0, 0)
-    if sum(c[2] for c in counts.values()) == 0:
-        raise RuntimeError(f"batch {run_date}: nothing to write")
-    for t in CLINICAL_TABLES:
+
+    def raw_of(t: str) -> DataFrame:
+        return src.raw(t).filter(F.col(BATCH_COLUMN) == run_date)
+
+    def count(t: str) -> tuple[int, int, int]:
+        row = batch_counts(raw_of(t), src.contract(t)).collect()
+        return (row[0]["read"], row[0]["rejected"], row[0]["written"]) if row else (0, 0, 0)
+
+    def write(t: str) -> None:
         contract = src.contract(t)
-        raw = src.raw(t).filter(F.col(BATCH_COLUMN) == run_date)
+        raw = raw_of(t)
         curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key).drop(BATCH_COLUMN)
         curated.write.mode("overwrite").parquet(f"{zone.curated(t)}/{BATCH_COLUMN}={run_date}")
         rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key).drop(BATCH_COLUMN)
         rejects.write.mode("overwrite").parquet(f"{zone.rejects(t)}/{BATCH_COLUMN}={run_date}")
-    rows = [(t, *counts[t]) for t in CLINICAL_TABLES]
+
+    with ThreadPoolExecutor(max_workers=len(CLINICAL_TABLES)) as pool:
+        counts = dict(zip(CLINICAL_TABLES, pool.map(count, CLINICAL_TABLES)))
+        if sum(c[2] for c in counts.values()) == 0:
+            raise RuntimeError(f"batch {run_date}: nothing to write")
+        list(pool.map(write, CLINICAL_TABLES))
     return spark.createDataFrame(
-        [(t, int(r), int(w), int(j), int(w)) for t, r, j, w in rows],
+        [(t, int(r), int(w), int(j), int(w)) for t, (r, j, w) in counts.items()],
         "table string, read bigint, valid bigint, rejected bigint, written bigint",
     )
 
@@ -297,8 +323,7 @@ def _zone_with_report_tables(spark: SparkSession, folder: str) -> tuple[Zone, Co
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
     zone = Zone(work_folder(spark, "zone"))
-    for t in REPORT_TABLES:
-        curate_table(src.raw(t), src.contract(t), key, zone)
+    curate_tables({t: src.raw(t) for t in REPORT_TABLES}, {t: src.contract(t) for t in REPORT_TABLES}, key, zone)
     return zone, key
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, Catalog
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import access, audit, protect
-from carevault.plans.curation import Zone, curate_table, read_partitioned
+from carevault.plans.curation import Zone, curate_table, curate_tables, read_partitioned
 from carevault.plans.workspace import session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
 from carevault.sources.tables import table
@@ -149,10 +149,8 @@ def phi_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
     zone = Zone(work_folder(spark, "zone"))
-    stored = {}
-    for t in CLINICAL_TABLES:
-        curate_table(src.raw(t), src.contract(t), key, zone)
-        stored[t] = (read_partitioned(spark, zone.curated(t)), src.contract(t))
+    curate_tables({t: src.raw(t) for t in CLINICAL_TABLES}, {t: src.contract(t) for t in CLINICAL_TABLES}, key, zone)
+    stored = {t: (read_partitioned(spark, zone.curated(t)), src.contract(t)) for t in CLINICAL_TABLES}
     needles = protect.phi_needles(src.raw("patients"), list(NEEDLE_COLUMNS))
     if needles.limit(1).count() == 0:
         raise ValueError("no needles to search for: the leak scan would prove nothing")
