@@ -91,36 +91,44 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     """Validate, quarantine, dedupe and encrypt every batch in ``raw``; write the zone.
 
     Returns (run_date, read, rejected, written) per batch, also written to the
-    metrics area.  A batch with no rejects now gets an empty reject partition,
-    so rejects from an earlier run of that batch never linger.
+    metrics area.  Per-batch counts are small (one row per delivery date), so
+    they are gathered once and drive the rest: the written counts read only
+    those partitions back, and a batch with no rejects now gets its reject
+    partition emptied, so rejects from an earlier run of that batch never
+    linger.
     """
     key = require_key(key)
     spark = raw.sparkSession
     table = contract.table
-    curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key)
-    _write_batches(curated, zone.curated(table))
-    rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key)
-    _write_batches(rejects, zone.rejects(table))
-    written = read_partitioned(spark, zone.curated(table)).join(
-        raw.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_semi"
-    ).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("written"))
     seen = raw.groupBy(BATCH_COLUMN).agg(
         F.count(F.lit(1)).alias("read"),
         F.count(F.when(quality.any_required_null(contract), F.lit(1))).alias("rejected"),
-    )
-    metrics = seen.join(written, BATCH_COLUMN, "left").select(
-        BATCH_COLUMN, "read", "rejected", F.coalesce("written", F.lit(0)).cast("bigint").alias("written")
-    )
+    ).collect()
+    if not seen:
+        return spark.createDataFrame([], "run_date string, read bigint, rejected bigint, written bigint")
+    batches = [r[BATCH_COLUMN] for r in seen]
+    curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key)
+    _write_batches(curated, zone.curated(table))
+    if any(r["rejected"] for r in seen):
+        rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key)
+        _write_batches(rejects, zone.rejects(table))
+    written = {
+        r[0]: r[1]
+        for r in read_partitioned(spark, zone.curated(table))
+        .filter(F.col(BATCH_COLUMN).isin(batches))
+        .groupBy(BATCH_COLUMN)
+        .count()
+        .collect()
+    }
+    rows = [(r[BATCH_COLUMN], int(r["read"]), int(r["rejected"]), int(written.get(r[BATCH_COLUMN], 0))) for r in seen]
+    metrics = spark.createDataFrame(rows, "run_date string, read bigint, rejected bigint, written bigint")
     _write_batches(metrics.withColumn("table", F.lit(table)), zone.metrics(table))
-    recorded = read_partitioned(spark, zone.metrics(table)).join(
-        raw.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_semi"
-    )
-    clean = [r[BATCH_COLUMN] for r in recorded.filter(F.col("rejected") == 0).select(BATCH_COLUMN).collect()]
-    for d in clean:
+    empty_rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key).limit(0)
+    for d, _, rejected, _ in rows:
         stale = f"{zone.rejects(table)}/{BATCH_COLUMN}={d}"
-        if _exists(spark, stale):
-            rejects.limit(0).drop(BATCH_COLUMN).write.mode("overwrite").parquet(stale)
-    return recorded.select(BATCH_COLUMN, "read", "rejected", "written")
+        if rejected == 0 and _exists(spark, stale):
+            empty_rejects.drop(BATCH_COLUMN).write.mode("overwrite").parquet(stale)
+    return metrics
 
 
 def curate_tables(

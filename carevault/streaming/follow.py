@@ -190,12 +190,16 @@ def follow_landing(
 
     def decide(batch_id: int) -> None:
         staged = _read_or_empty(spark, staging, schema).drop("arrival")
-        if staged.limit(1).count() == 0:
-            return
         decided = _read_or_empty(spark, outcomes, "delivery string").select("delivery")
+        # Only undecided deliveries are planned; dates landed earlier are known from their manifests.
+        pending = staged.join(decided, "delivery", "left_anti")
+        if pending.limit(1).count() == 0:
+            return
         newest = staged.agg(F.max("modified_at")).collect()[0][0]
-        plan = landing.ingest_plan(staged)
-        per = staged.groupBy("delivery").agg(F.max("modified_at").alias("_last"))
+        from carevault.plans.landing import landed_dates
+
+        plan = landing.ingest_plan(pending, landed_dates(spark, raw_root))
+        per = pending.groupBy("delivery").agg(F.max("modified_at").alias("_last"))
         complete = per.select(
             "delivery",
             (F.lit(final) | (F.unix_timestamp(F.lit(newest)) - F.unix_timestamp("_last") >= quiet_seconds)).alias("_done"),
@@ -205,10 +209,10 @@ def follow_landing(
 
         earlier = Window.partitionBy("run_date").orderBy("_first", "delivery").rowsBetween(Window.unboundedPreceding, 0)
         ready = status.withColumn("_ready", F.min(F.col("_done").cast("int")).over(earlier) == 1).filter("_ready")
-        todo = ready.join(decided, "delivery", "left_anti").select("delivery")
+        todo = ready.select("delivery")
         if todo.limit(1).count() == 0:
             return
-        files = staged.join(todo, "delivery", "left_semi")
+        files = pending.join(todo, "delivery", "left_semi")
         landed = land_quietly(files, raw_root)
         landed.write.mode("overwrite").parquet(f"{outcomes}/decided={batch_id}")
 
