@@ -76,3 +76,11 @@ def year_prefix(col: Column | str) -> Column:
     """The first four characters as an integer when they are four digits, else null."""
     head = F.substring(_c(col), 1, 4)
     return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))

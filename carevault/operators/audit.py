@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carevault.functions.dates import utc_date
+
 #: Schema of an entry as written by ``append_entries``.
 ENTRY_SCHEMA = T.StructType(
     [
@@ -179,8 +181,7 @@ def denials_by_role(entries: DataFrame) -> DataFrame:
 
 
 def daily_summary(entries: DataFrame) -> DataFrame:
-    from carevault.operators.clinical import utc_date
-
+    """Per UTC day: entries, allowed, denied, and distinct role texts."""
     return entries.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(F.col("allowed"), F.lit(1))).alias("allowed"),

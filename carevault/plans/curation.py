@@ -24,10 +24,13 @@ from pyspark.sql import types as T
 
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
 from carevault.functions.crypto import ColumnKey, require_key
+from carevault.operators import landing as landing_ops
 from carevault.operators import marts, protect, quality
 from carevault.operators.profiling import batch_counts
+from carevault.plans import landing as landing_jobs
 from carevault.plans.workspace import session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
+from carevault.sources.tables import table
 
 REPORT_TABLES = ("patients", "encounters", "conditions", "medications")
 
@@ -354,6 +357,45 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_preview(read_mart(spark, zone, "medication_trend"), marts.medication_trend_order())
 
 
+def reject_summary(spark: SparkSession, zone: Zone, tables=CLINICAL_TABLES) -> DataFrame:
+    """(table, run_date, reason, rejected, recorded): rejects stored per batch and reason, beside the metrics.
+
+    Reads only the reason and batch columns of the reject zone, never a PHI
+    column, and compares the stored count with the count curation recorded.
+    """
+    parts = []
+    for t in tables:
+        try:
+            stored = read_partitioned(spark, zone.rejects(t))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                continue
+            raise
+        counted = stored.groupBy(BATCH_COLUMN, F.col("_reject_reason").alias("reason")).agg(
+            F.count(F.lit(1)).alias("rejected")
+        )
+        recorded = read_partitioned(spark, zone.metrics(t)).select(BATCH_COLUMN, F.col("rejected").alias("recorded"))
+        parts.append(
+            counted.join(recorded, BATCH_COLUMN, "left").select(
+                F.lit(t).alias("table"), BATCH_COLUMN, "reason", "rejected", F.col("recorded").cast("bigint")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def reject_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate all six tables into a new zone and summarise the stored rejects against the metrics."""
+    src = ClinicalSource(spark, folder)
+    zone = Zone(work_folder(spark, "zone"))
+    curate_tables(
+        {t: src.raw(t) for t in CLINICAL_TABLES}, {t: src.contract(t) for t in CLINICAL_TABLES}, session_key(spark), zone
+    )
+    return reject_summary(spark, zone)
+
+
 # Single-operator jobs over the delivered tables ----------------------------------------------------
 
 
@@ -391,9 +433,6 @@ def full_batch_run(
     is not a failure; a curate stage that writes nothing is, and then no
     reports are built.
     """
-    from carevault.operators import landing as landing_ops
-    from carevault.plans import landing as landing_jobs
-
     schema = "stage string, name string, rows bigint"
     rows: list[tuple] = []
     plan = landing_ops.ingest_plan(files, landing_jobs.landed_dates(spark, raw_root))
@@ -418,8 +457,6 @@ def full_batch_run(
 
 def full_batch_run_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest delivered batch date end to end into new raw and curated zones."""
-    from carevault.sources.tables import table
-
     src = ClinicalSource(spark, folder)
     zone = Zone(work_folder(spark, "zone"))
     return full_batch_run(

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, MAX_CONFIG_ROWS
 from carevault.operators import clinical, linkage, marts, profiling
 from carevault.operators.protect import PATIENT_TOKEN
-from carevault.plans.workspace import session_key
+from carevault.plans.workspace import checkpoint_dir, session_key
 from carevault.sources.clinical import ClinicalSource
 
 CHILD_TABLES = ("conditions", "medications", "observations", "procedures")
@@ -48,6 +49,16 @@ def mart_encounter_volume(spark: SparkSession, folder: str) -> DataFrame:
     return marts.encounter_volume(ClinicalSource(spark, folder).current("encounters"))
 
 
+def encounter_volume_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly encounter report as of every delivered batch date."""
+    src = ClinicalSource(spark, folder)
+    curated = src.curated("encounters")
+    batches = [r[0] for r in curated.select(BATCH_COLUMN).distinct().limit(MAX_CONFIG_ROWS + 1).collect()]
+    if len(batches) > MAX_CONFIG_ROWS:
+        raise ValueError("too many batch dates for an as-of history")
+    return marts.encounter_volume_history(curated, batches)
+
+
 def mart_medication_trend(spark: SparkSession, folder: str) -> DataFrame:
     return marts.medication_trend(ClinicalSource(spark, folder).curated("medications"))
 
@@ -116,8 +127,6 @@ def procedure_volume_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from carevault.plans.workspace import checkpoint_dir
-
     checkpoint_dir(spark)
     return linkage.identity_clusters(ClinicalSource(spark, folder).current("patients"))
 
@@ -130,8 +139,6 @@ def quasi_identifier_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raws(src: ClinicalSource):
-    from carevault.contracts import CLINICAL_TABLES
-
     return {t: (src.raw(t), src.contract(t)) for t in CLINICAL_TABLES}
 
 
@@ -165,8 +172,6 @@ def child_encounter_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
-    from carevault.contracts import CLINICAL_TABLES
-
     return profiling.date_format_profile({t: src.raw(t) for t in CLINICAL_TABLES})
 
 

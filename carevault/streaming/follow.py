@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import audit, landing, marts, quality
 from carevault.plans.curation import Zone, curate_table, read_partitioned
+from carevault.plans.landing import land, landed_dates
 
 AUDIT_LINE_SCHEMA = "log_file string, line_no bigint, line string"
 
@@ -196,8 +197,6 @@ def follow_landing(
         if pending.limit(1).count() == 0:
             return
         newest = staged.agg(F.max("modified_at")).collect()[0][0]
-        from carevault.plans.landing import landed_dates
-
         plan = landing.ingest_plan(pending, landed_dates(spark, raw_root))
         per = pending.groupBy("delivery").agg(F.max("modified_at").alias("_last"))
         complete = per.select(
@@ -205,8 +204,6 @@ def follow_landing(
             (F.lit(final) | (F.unix_timestamp(F.lit(newest)) - F.unix_timestamp("_last") >= quiet_seconds)).alias("_done"),
         )
         status = plan.join(complete, "delivery")
-        from pyspark.sql import Window
-
         earlier = Window.partitionBy("run_date").orderBy("_first", "delivery").rowsBetween(Window.unboundedPreceding, 0)
         ready = status.withColumn("_ready", F.min(F.col("_done").cast("int")).over(earlier) == 1).filter("_ready")
         todo = ready.select("delivery")
@@ -228,13 +225,9 @@ def follow_landing(
 
 def land_quietly(files: DataFrame, raw_root: str) -> DataFrame:
     """Land ``files`` like a batch landing, without failing when none loads."""
-    from carevault.plans.landing import land
-
     try:
         return land(files, raw_root)
     except RuntimeError:
-        from carevault.plans.landing import landed_dates
-
         return landing.ingest_plan(files, landed_dates(files.sparkSession, raw_root)).drop("_first")
 
 

@@ -124,3 +124,20 @@ def test_unicode_lower_matches_python_for_names(spark, sf001):
     df = spark.createDataFrame([(n,) for n in names], "n string").select("n", F.lower("n").alias("l"))
     for r in df.collect():
         assert r.l == r.n.lower() or unicodedata.normalize("NFC", r.l) == unicodedata.normalize("NFC", r.n.lower())
+
+
+def test_encounter_history_ends_at_the_current_report(spark, sf001):
+    from pyspark.sql import functions as F
+
+    history = reporting.encounter_volume_history(spark, sf001)
+    last = history.agg(F.max("as_of")).collect()[0][0]
+    final = {(r.month, r.encounter_count) for r in history.filter(F.col("as_of") == last).collect()}
+    current = {(r.month, r.encounter_count) for r in reporting.mart_encounter_volume(spark, sf001).collect()}
+    assert final == current
+    src = ClinicalSource(spark, sf001)
+    first = history.agg(F.min("as_of")).collect()[0][0]
+    early = quality.current_rows(src.raw("encounters").filter(F.col(BATCH_COLUMN) <= first), src.contract("encounters"))
+    from carevault.operators import marts
+
+    expected = {(r.month, r.encounter_count) for r in marts.encounter_volume(early).collect()}
+    assert {(r.month, r.encounter_count) for r in history.filter(F.col("as_of") == first).collect()} == expected

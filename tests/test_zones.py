@@ -130,3 +130,10 @@ def test_leak_scan_counts_every_value_and_finds_a_planted_leak(spark, src):
     assert found[("patients", "ADDRESS")] == leaked.count()
     with pytest.raises(Exception):
         protect.fail_on_leaks(protect.phi_leak_scan({"patients": (leaked, contract)}, needles)).collect()
+
+
+def test_reject_zone_matches_recorded_counts(spark, sf001):
+    out = curation.reject_zone_summary(spark, sf001).collect()
+    assert out
+    assert all(r.rejected == r.recorded for r in out)
+    assert all(r.reason.startswith("missing one of required fields: [") for r in out)
