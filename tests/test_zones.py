@@ -137,3 +137,38 @@ def test_reject_zone_matches_recorded_counts(spark, sf001):
     assert out
     assert all(r.rejected == r.recorded for r in out)
     assert all(r.reason.startswith("missing one of required fields: [") for r in out)
+
+
+def test_full_batch_run_stops_at_the_first_failing_stage(spark, sf001, src):
+    from carevault.sources.tables import table
+
+    files = table(spark, sf001, "landed_files")
+    key = ColumnKey.generate()
+    landed_date = files.filter(F.col("run_date").isNotNull()).agg(F.min("run_date")).collect()[0][0]
+    zone = Zone(work_folder(spark, "zone-test"))
+    rows = curation.full_batch_run(spark, files, src, key, zone, zone.path("raw", "x"), landed_date).collect()
+    stages = [r.stage for r in rows]
+    assert "ingest" in stages and "marts" not in stages
+    assert all(r.rows == 0 for r in rows if r.stage == "curate")
+
+    zone = Zone(work_folder(spark, "zone-test"))
+    latest = curation.latest_batch_date(src)
+    rows = curation.full_batch_run(spark, files, src, key, zone, zone.path("raw", "x"), latest).collect()
+    by_stage = {}
+    for r in rows:
+        by_stage.setdefault(r.stage, {})[r.name] = r.rows
+    assert "ingest" not in by_stage
+    assert list(by_stage["curate"]) == ["patients", "encounters", "conditions", "medications", "observations", "procedures"]
+    assert set(by_stage["marts"]) == {"condition_prevalence", "encounter_volume", "medication_trend"}
+
+
+def test_curation_rerun_keeps_the_same_plaintext(spark, src):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    contract = src.contract("conditions")
+    curate_table(src.raw("conditions"), contract, key, zone)
+    first = protect.decrypt_phi_columns(protect.drop_helpers(read_partitioned(spark, zone.curated("conditions"))), contract, key)
+    before = sorted(map(tuple, first.collect()), key=repr)
+    curate_table(src.raw("conditions"), contract, key, zone)
+    second = protect.decrypt_phi_columns(protect.drop_helpers(read_partitioned(spark, zone.curated("conditions"))), contract, key)
+    assert sorted(map(tuple, second.collect()), key=repr) == before
