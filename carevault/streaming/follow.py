@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
+from carevault.functions import batch
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import audit, landing, marts, quality
 from carevault.plans.curation import Zone, curate_table, read_partitioned
@@ -244,31 +245,67 @@ def follow_encounter_volume(
 ) -> None:
     """Keep the monthly encounter report current as encounter batches arrive.
 
-    The state holds, per encounter Id, its greatest batch date and the START
-    of the smallest valid row of that batch (START is the first column
-    compared after Id, so it decides the month).  Each micro-batch merges its
-    rows into the previous state, writes a new state version named by the
-    batch id, and rewrites the report from it.
+    Each encounter Id's current (batch date, START) lives in Spark's state
+    store, keyed by Id and checkpointed with the query.  A micro-batch touches
+    only the Ids it carries: when an Id's current row changes, the stateful
+    step emits a move (old month -1, new month +1).  The report, one row per
+    month, is then updated from the summed moves and written as a new version
+    named by the batch id, so a replayed batch rewrites the same version.
+    Work per batch grows with the batch, not with every encounter seen so far.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = quality.validate_required(
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source).select(*schema.fieldNames()),
+        contract,
+    ).select("Id", BATCH_COLUMN, "START")
+    moves = rows.groupBy("Id").applyInPandasWithState(
+        batch.current_start_update,
+        "old_month string, new_month string",
+        "run_date string, start string",
+        "Update",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = (
-            quality.validate_required(batch.select(*schema.fieldNames()), contract)
-            .groupBy("Id", BATCH_COLUMN)
-            .agg(F.min("START").alias("START"))
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        deltas = (
+            changed.select(
+                F.explode(
+                    F.array(
+                        F.struct(F.col("old_month").alias("month"), F.lit(-1).alias("d")),
+                        F.struct(F.col("new_month").alias("month"), F.lit(1).alias("d")),
+                    )
+                ).alias("m")
+            )
+            .filter(F.col("m.month").isNotNull() | (F.col("m.d") == 1))
+            .groupBy(F.col("m.month").alias("month"))
+            .agg(F.sum("m.d").alias("d"))
         )
-        previous = [v for v in _subfolders(spark, state, "version") if v < batch_id]
-        merged = incoming
-        if previous:
-            merged = spark.read.parquet(f"{state}/version={previous[-1]}").unionByName(incoming)
-        current = quality.latest_per_key(
-            merged.groupBy("Id", BATCH_COLUMN).agg(F.min("START").alias("START")), ["Id"]
+        earlier = [v for v in _subfolders(spark, state, "version") if v < batch_id]
+        if earlier:
+            counts = spark.read.parquet(f"{state}/version={earlier[-1]}")
+        else:
+            counts = spark.createDataFrame([], "month string, encounter_count bigint")
+        merged = (
+            counts.join(deltas, counts["month"].eqNullSafe(deltas["month"]), "full")
+            .select(
+                F.coalesce(counts["month"], deltas["month"]).alias("month"),
+                (F.coalesce(counts["encounter_count"], F.lit(0)) + F.coalesce(deltas["d"], F.lit(0))).cast("bigint").alias("encounter_count"),
+            )
+            .filter(F.col("encounter_count") > 0)
         )
-        current.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
-        marts.encounter_volume(spark.read.parquet(f"{state}/version={batch_id}")).write.mode("overwrite").parquet(report)
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        spark.read.parquet(f"{state}/version={batch_id}").orderBy("month").write.mode("overwrite").parquet(report)
 
-    run_available(stream, handle, checkpoint, "encounter_volume_follow")
+    query = (
+        moves.writeStream.queryName("encounter_volume_follow")
+        .outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_all([query])
 
 
 def encounter_volume_report(spark: SparkSession, report: str) -> DataFrame:
