@@ -216,16 +216,53 @@ def merge_current(existing: DataFrame | None, incoming: DataFrame, keys: list[st
     return best.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = str(status.getPath().getName())
+        if status.isDirectory() and name.startswith("version=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, zone: Zone, table: str) -> DataFrame | None:
+    """The newest complete version of a current table, or None before the first merge."""
+    versions = _versions(spark, zone.current(table))
+    if not versions:
+        return None
+    return spark.read.parquet(f"{zone.current(table)}/version={versions[-1]}")
+
+
+def upsert_current(spark: SparkSession, zone: Zone, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge curated zone rows into the current table and return the new version.
+
+    Newer batches replace a key's row, new keys are inserted and the rest are
+    kept.  The merge reads the newest version and writes the next one, so
+    readers switch atomically when the write commits (a version without a
+    success marker is ignored) and merging the same rows again changes
+    nothing.
+    """
+    versions = _versions(spark, zone.current(table))
+    existing = read_current(spark, zone, table)
+    merged = merge_current(existing, quality.latest_per_key(incoming, keys), keys)
+    target = f"{zone.current(table)}/version={(versions[-1] + 1) if versions else 0}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Merge every batch of a keyed table into a new current table; return it without helpers."""
     src = ClinicalSource(spark, folder)
     contract = src.contract(table)
-    key = session_key(spark)
     zone = Zone(work_folder(spark, "zone"))
-    latest = quality.latest_per_key(src.zone(table, key), contract.dedupe_keys)
-    merged = merge_current(None, latest, contract.dedupe_keys)
-    merged.write.mode("overwrite").parquet(zone.current(table))
-    stored = spark.read.parquet(zone.current(table))
+    stored = upsert_current(spark, zone, table, src.zone(table, session_key(spark)), contract.dedupe_keys)
     cols = [c for c in src.raw(table).columns if c != BATCH_COLUMN] + ["source_run_date"]
     return protect.drop_helpers(stored).select(*cols)
 

@@ -172,3 +172,21 @@ def test_curation_rerun_keeps_the_same_plaintext(spark, src):
     curate_table(src.raw("conditions"), contract, key, zone)
     second = protect.decrypt_phi_columns(protect.drop_helpers(read_partitioned(spark, zone.curated("conditions"))), contract, key)
     assert sorted(map(tuple, second.collect()), key=repr) == before
+
+
+def test_upsert_current_updates_inserts_and_keeps(spark, src):
+    key = ColumnKey.generate()
+    contract = src.contract("encounters")
+    zone = Zone(work_folder(spark, "zone-test"))
+    rows = src.zone("encounters", key)
+    dates = sorted(r[0] for r in rows.select(BATCH_COLUMN).distinct().collect())
+    first, rest = dates[: len(dates) // 2], dates[len(dates) // 2 :]
+    curation.upsert_current(spark, zone, "encounters", rows.filter(F.col(BATCH_COLUMN).isin(first)), ["Id"])
+    after = curation.upsert_current(spark, zone, "encounters", rows.filter(F.col(BATCH_COLUMN).isin(rest)), ["Id"])
+    again = curation.upsert_current(spark, zone, "encounters", rows.filter(F.col(BATCH_COLUMN).isin(rest)), ["Id"])
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
+    plain = protect.decrypt_phi_columns(protect.drop_helpers(after), contract, key)
+    expected = src.current("encounters").withColumnRenamed(BATCH_COLUMN, "source_run_date")
+    assert sorted(map(tuple, plain.select(*expected.columns).collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr
+    )
