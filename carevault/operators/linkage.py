@@ -29,7 +29,7 @@ def _trim(c):
 
 
 def match_keys(current_patients: DataFrame) -> DataFrame:
-    """(Id, key) edges: a non-empty trimmed SSN, and the trimmed, lower-cased name with birth date."""
+    """(Id, key) edges: a non-empty trimmed SSN, and the trimmed, lower-cased names and birth date."""
     ssn = _trim(F.col("SSN"))
     ssn_key = F.when(F.length(ssn) > 0, F.concat(F.lit("s\u0000"), ssn))
     name_key = F.concat_ws(
@@ -37,7 +37,7 @@ def match_keys(current_patients: DataFrame) -> DataFrame:
         F.lit("n"),
         F.lower(_trim(F.col("FIRST"))),
         F.lower(_trim(F.col("LAST"))),
-        _trim(F.col("BIRTHDATE")),
+        F.lower(_trim(F.col("BIRTHDATE"))),
     )
     return (
         current_patients.select("Id", F.explode(F.array(ssn_key, name_key)).alias("key"))

@@ -70,7 +70,7 @@ def test_identity_clusters_equal_union_find(spark, scale):
         ssn = _trim(r.SSN)
         if ssn:
             keys.append(("s", ssn))
-        keys.append(("n", _trim(r.FIRST).lower(), _trim(r.LAST).lower(), _trim(r.BIRTHDATE)))
+        keys.append(("n", _trim(r.FIRST).lower(), _trim(r.LAST).lower(), _trim(r.BIRTHDATE).lower()))
         for k in keys:
             if k in first_by_key:
                 union(first_by_key[k], r.Id)
