@@ -142,13 +142,17 @@ def role_view(
     contract = catalog.contract(table)
     df = drop_helpers(zone)
     by_lower = {c.lower(): c for c in df.columns}
-    picked = df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in columns])
+    # A column the rules name but a delivery lacked is served as null rather than failing the view.
+    picked = df.select(
+        *[(F.col(by_lower[c.lower()]) if c.lower() in by_lower else F.lit(None).cast("string")).alias(c) for c in columns]
+    )
     policy = catalog.role(role)
     if policy.can_view_phi:
         phi = [c for c in columns if contract.is_phi(c)]
         if phi:
             key = crypto.require_key(key)
-            picked = picked.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in phi})
+            present = [c for c in phi if c.lower() in by_lower]
+            picked = picked.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in present})
     return True, columns, picked
 
 
