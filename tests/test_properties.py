@@ -141,3 +141,34 @@ def test_encounter_history_ends_at_the_current_report(spark, sf001):
 
     expected = {(r.month, r.encounter_count) for r in marts.encounter_volume(early).collect()}
     assert {(r.month, r.encounter_count) for r in history.filter(F.col("as_of") == first).collect()} == expected
+
+
+def test_readmissions_against_brute_force(spark):
+    import datetime as dt
+
+    from carevault.operators import clinical
+
+    def iso(days: float) -> str:
+        t = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=days)
+        return t.strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    # Made-up inpatient stays (days from 2020-01-01): overlaps, a stay that starts after its own
+    # discharge, a readmission exactly 30 days later, one just past 30 days, a start equal to the
+    # discharge, stays across 30-day bucket edges, and another patient.
+    stays = [
+        ("a1", "pa", 0, 2), ("a2", "pa", 1, 3), ("a3", "pa", 33, 34), ("a4", "pa", 64, 65),
+        ("a5", "pa", 95.5, 96), ("b1", "pb", 10, 5), ("b2", "pb", 12, 14), ("b3", "pb", 14, 15),
+        ("c1", "pc", 29.9, 30.1), ("c2", "pc", 59.5, 61), ("c3", "pc", 200, 201),
+        ("d1", "pd", 0, 1), ("d2", "pd", 31, 32),
+    ]
+    rows = [(i, iso(s), iso(e), p, "inpatient") for i, p, s, e in stays]
+    rows.append(("x1", iso(1), iso(2), "pa", "ambulatory"))
+    df = spark.createDataFrame(rows, "Id string, START string, STOP string, PATIENT string, ENCOUNTERCLASS string")
+    got = {r.Id: (r.readmitted, None if r.days_to_next is None else round(r.days_to_next, 6)) for r in clinical.readmissions(df).collect()}
+    expected = {}
+    for i, p, s, e in stays:
+        s_us, e_us = round(s * 86400), round(e * 86400)
+        later = [round(s2 * 86400) for j, p2, s2, _ in stays if p2 == p and j != i and 0 < round(s2 * 86400) - e_us <= 30 * 86400]
+        nxt = min(later) if later else None
+        expected[i] = (nxt is not None, None if nxt is None else round((nxt - e_us) / 86400, 6))
+    assert got == expected
