@@ -147,6 +147,10 @@ def hmac_sha256(col: Column | str, secret: bytes) -> Column:
     return hmac_sha256_bytes(_utf8(c), secret)
 
 
-def join_token(col: Column | str, key: ColumnKey) -> Column:
-    """Keyed token of a patient link: equal texts give equal tokens, texts are not revealed."""
-    return hmac_sha256(col, key.token_key())
+def join_token(col: Column | str, token_key: bytes) -> Column:
+    """Keyed token of a patient link: equal texts give equal tokens, texts are not revealed.
+
+    ``token_key`` comes from ``ColumnKey.token_key()``; holding it lets a job
+    join on patient links without being able to decrypt anything.
+    """
+    return hmac_sha256(col, token_key)

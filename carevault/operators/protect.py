@@ -105,7 +105,7 @@ def to_zone(curated: DataFrame, contract: TableContract, key: ColumnKey | None)
     helpers = {}
     phi = {c.lower(): c for c in contract.phi_columns_of(curated)}
     if "patient" in phi:
-        helpers[PATIENT_TOKEN] = crypto.join_token(F.col(phi["patient"]), key)
+        helpers[PATIENT_TOKEN] = crypto.join_token(F.col(phi["patient"]), key.token_key())
     if "birthdate" in phi:
         helpers[BIRTH_YEAR] = F.year(strict_date(F.col(phi["birthdate"])))
     return encrypt_phi_columns(curated.withColumns(helpers), contract, key)

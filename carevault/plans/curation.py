@@ -278,10 +278,11 @@ def scan_latest(spark: SparkSession, zone: Zone, table: str, run_date: str | Non
     return df.filter(F.col(BATCH_COLUMN) == run_date)
 
 
-def build_marts(spark: SparkSession, zone: Zone, key: ColumnKey, report_date: str) -> DataFrame:
+def build_marts(spark: SparkSession, zone: Zone, token_key: bytes, report_date: str) -> DataFrame:
     """Build the three reports from the stored zone and write them under ``report_date``.
 
-    Reads ciphertext, tokens and helper columns only; no PHI is decrypted.
+    Reads tokens and helper columns only and takes only the join-token key,
+    so it cannot decrypt any PHI column.
     Returns (report, rows).
     """
     patients = read_partitioned(spark, zone.curated("patients"))
@@ -290,7 +291,7 @@ def build_marts(spark: SparkSession, zone: Zone, key: ColumnKey, report_date: st
     medications = read_partitioned(spark, zone.curated("medications"))
     current_encounters = quality.latest_per_key(encounters, ["Id"])
     reports = {
-        "condition_prevalence": marts.condition_prevalence(conditions, marts.current_patients_zone(patients), key),
+        "condition_prevalence": marts.condition_prevalence(conditions, marts.current_patients_zone(patients), token_key),
         "encounter_volume": marts.encounter_volume(current_encounters),
         "medication_trend": marts.medication_trend(medications),
     }
@@ -379,7 +380,7 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the report tables into a new zone and build the reports under today's UTC date."""
     zone, key = _zone_with_report_tables(spark, folder)
     today = spark.range(1).select(F.date_format(F.current_date(), "yyyy-MM-dd")).collect()[0][0]
-    return build_marts(spark, zone, key, today)
+    return build_marts(spark, zone, key.token_key(), today)
 
 
 def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,7 +489,7 @@ def full_batch_run(
         rows += [("curate", t, 0) for t in CLINICAL_TABLES]
         return spark.createDataFrame(rows, schema)
     rows += [("curate", r["table"], int(r["written"])) for r in curated]
-    rows += [("marts", r["report"], int(r["rows"])) for r in build_marts(spark, zone, key, run_date).collect()]
+    rows += [("marts", r["report"], int(r["rows"])) for r in build_marts(spark, zone, key.token_key(), run_date).collect()]
     return spark.createDataFrame(rows, schema)
 
 

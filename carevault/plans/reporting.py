@@ -30,19 +30,19 @@ def _zone_current_patients(src: ClinicalSource, key) -> DataFrame:
 def mart_condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
-    return marts.condition_prevalence(src.zone("conditions", key), _zone_current_patients(src, key), key)
+    return marts.condition_prevalence(src.zone("conditions", key), _zone_current_patients(src, key), key.token_key())
 
 
 def condition_distinct_patients_by_age(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
-    return marts.condition_distinct_patients(src.zone("conditions", key), _zone_current_patients(src, key), key)
+    return marts.condition_distinct_patients(src.zone("conditions", key), _zone_current_patients(src, key), key.token_key())
 
 
 def join_conditions_patients(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
-    return marts.conditions_with_birth_year(src.zone("conditions", key), _zone_current_patients(src, key), key)
+    return marts.conditions_with_birth_year(src.zone("conditions", key), _zone_current_patients(src, key), key.token_key())
 
 
 def mart_encounter_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_wrong_key_or_context_or_tamper_fails(spark):
 def test_join_token_is_rfc2104_hmac(spark):
     key = ColumnKey.generate()
     values = ["p1", "Zoë", " x", ""]
-    got = {r.v: r.t for r in _frame(spark, values).select("v", crypto.join_token(F.col("v"), key).alias("t")).collect()}
+    got = {r.v: r.t for r in _frame(spark, values).select("v", crypto.join_token(F.col("v"), key.token_key()).alias("t")).collect()}
     for v in values:
         assert got[v] == hmac.new(key.token_key(), v.encode(), hashlib.sha256).digest()
 

@@ -118,7 +118,7 @@ def test_condition_prevalence(batch):
     cat, tables = batch
     key = ColumnKey.generate()
     zone = {t: protect.to_zone(quality.curate_rows(df, cat.contract(t)), cat.contract(t), key) for t, df in tables.items()}
-    report = marts.condition_prevalence(zone["conditions"], marts.current_patients_zone(zone["patients"]), key)
+    report = marts.condition_prevalence(zone["conditions"], marts.current_patients_zone(zone["patients"]), key.token_key())
     assert [tuple(r) for r in report.collect()] == [(None, -10, 1), ("Asthma", None, 1), ("Flu", 0, 1), ("Flu", 40, 2)]
 
 
