@@ -30,8 +30,8 @@ from carevault.plans.landing import land, landed_dates
 AUDIT_LINE_SCHEMA = "log_file string, line_no bigint, line string"
 
 
-def _subfolders(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers N of ``root/<prefix>=N`` folders."""
+def _subfolders(spark: SparkSession, root: str, prefix: str, complete: bool = False) -> list[int]:
+    """Numbers N of ``root/<prefix>=N`` folders (with ``complete``, only committed ones)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,6 +41,8 @@ def _subfolders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     for status in fs.listStatus(path):
         name = str(status.getPath().getName())
         if status.isDirectory() and name.startswith(f"{prefix}="):
+            if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -241,7 +243,7 @@ def landing_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
 
 
 def follow_encounter_volume(
-    spark: SparkSession, source: str, schema: T.StructType, contract: TableContract, state: str, report: str, checkpoint: str
+    spark: SparkSession, source: str, schema: T.StructType, contract: TableContract, report: str, checkpoint: str
 ) -> None:
     """Keep the monthly encounter report current as encounter batches arrive.
 
@@ -249,9 +251,10 @@ def follow_encounter_volume(
     store, keyed by Id and checkpointed with the query.  A micro-batch touches
     only the Ids it carries: when an Id's current row changes, the stateful
     step emits a move (old month -1, new month +1).  The report, one row per
-    month, is then updated from the summed moves and written as a new version
-    named by the batch id, so a replayed batch rewrites the same version.
-    Work per batch grows with the batch, not with every encounter seen so far.
+    month, is updated from the summed moves and written as the next version
+    ``report/version=<batch id>``; readers take the newest complete version,
+    and a replayed batch rewrites the same version.  Work per batch grows with
+    the batch, not with every encounter seen so far.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -281,11 +284,11 @@ def follow_encounter_volume(
             .groupBy(F.col("m.month").alias("month"))
             .agg(F.sum("m.d").alias("d"))
         )
-        earlier = [v for v in _subfolders(spark, state, "version") if v < batch_id]
+        earlier = [v for v in _subfolders(spark, report, "version", complete=True) if v < batch_id]
         if earlier:
-            counts = spark.read.parquet(f"{state}/version={earlier[-1]}")
+            counts = spark.read.schema(REPORT_SCHEMA).parquet(f"{report}/version={earlier[-1]}")
         else:
-            counts = spark.createDataFrame([], "month string, encounter_count bigint")
+            counts = spark.createDataFrame([], REPORT_SCHEMA)
         merged = (
             counts.join(deltas, counts["month"].eqNullSafe(deltas["month"]), "full")
             .select(
@@ -294,8 +297,7 @@ def follow_encounter_volume(
             )
             .filter(F.col("encounter_count") > 0)
         )
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{state}/version={batch_id}")
-        spark.read.parquet(f"{state}/version={batch_id}").orderBy("month").write.mode("overwrite").parquet(report)
+        merged.coalesce(1).sortWithinPartitions("month").write.mode("overwrite").parquet(f"{report}/version={batch_id}")
 
     query = (
         moves.writeStream.queryName("encounter_volume_follow")
@@ -308,5 +310,12 @@ def follow_encounter_volume(
     await_all([query])
 
 
+REPORT_SCHEMA = "month string, encounter_count bigint"
+
+
 def encounter_volume_report(spark: SparkSession, report: str) -> DataFrame:
-    return _read_or_empty(spark, report, "month string, encounter_count bigint").orderBy("month")
+    """The newest complete version of the streamed encounter report."""
+    versions = _subfolders(spark, report, "version", complete=True)
+    if not versions:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{report}/version={versions[-1]}").orderBy("month")
