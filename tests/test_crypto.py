@@ -6,6 +6,8 @@ import hashlib
 import hmac
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carevault.contracts import RolePolicy
@@ -118,3 +120,14 @@ def test_phi_names_match_ignoring_case(spark, sf001):
     df = spark.createDataFrame([("p1", "999-00-0001")], "Id string, ssn string")
     enc = protect.encrypt_phi_columns(df, contract, ColumnKey.generate())
     assert dict(enc.dtypes)["ssn"] == "binary"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(max_size=40)), min_size=1, max_size=30))
+def test_decryption_inverts_encryption(spark, values):
+    key = ColumnKey.generate()
+    rows = [(i, v) for i, v in enumerate(values)]
+    enc = spark.createDataFrame(rows, "i int, v string").select("i", crypto.encrypt(F.col("v"), key, "t.c").alias("c"))
+    stored = spark.createDataFrame(enc.collect(), "i int, c binary")
+    back = {r.i: r.d for r in stored.select("i", crypto.decrypt(F.col("c"), key, "t.c").alias("d")).collect()}
+    assert [back[i] for i in range(len(values))] == values
