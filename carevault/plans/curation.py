@@ -15,6 +15,7 @@ batches stay in place.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -434,6 +435,71 @@ def reject_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reject_summary(spark, zone)
 
 
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder (a metadata operation on distributed file systems)."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(src)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        source, jvm.org.apache.hadoop.fs.Path(dst)
+    ):
+        raise RuntimeError(f"could not move {src} to {dst}")
+
+
+def _file_count(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    n = 0
+    while files.hasNext():
+        if str(files.next().getPath().getName()).endswith(".parquet"):
+            n += 1
+    return n
+
+
+def compact_table(spark: SparkSession, zone: Zone, table: str) -> str:
+    """Rewrite a curated table into right-sized files per batch, rows unchanged byte for byte.
+
+    Zones fed by many small writes (streaming curation, frequent reruns)
+    collect small files; this rewrites every batch through an adaptive
+    rebalance on ``run_date`` into a staging folder, then swaps it in by
+    rename.  Ciphertext is copied, never re-encrypted.  Returns the folder
+    holding the previous files, which stays until its owner removes it.
+    """
+    path = zone.curated(table)
+    stored = read_partitioned(spark, path)
+    suffix = uuid.uuid4().hex[:12]
+    staging = f"{path}.compacting-{suffix}"
+    retired = f"{path}.retired-{suffix}"
+    stored.hint("rebalance", BATCH_COLUMN).write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
+    move_folder(spark, path, retired)
+    move_folder(spark, staging, path)
+    return retired
+
+
+def curated_zone_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate observations into a new zone, compact it, and compare rows and files per batch.
+
+    Returns (table, run_date, rows, rows_before, files_before, files_after).
+    """
+    src = ClinicalSource(spark, folder)
+    zone = Zone(work_folder(spark, "zone"))
+    curate_table(src.raw("observations"), src.contract("observations"), session_key(spark), zone)
+    files_before = _file_count(spark, zone.curated("observations"))
+    retired = compact_table(spark, zone, "observations")
+    files_after = _file_count(spark, zone.curated("observations"))
+    before = read_partitioned(spark, retired).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = read_partitioned(spark, zone.curated("observations")).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    return after.join(before, BATCH_COLUMN, "full").select(
+        F.lit("observations").alias("table"),
+        BATCH_COLUMN,
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        F.lit(files_before).cast("bigint").alias("files_before"),
+        F.lit(files_after).cast("bigint").alias("files_after"),
+    )
+
+
 # Single-operator jobs over the delivered tables ----------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, Catalog
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import access, audit, protect
-from carevault.plans.curation import Zone, curate_table, curate_tables, read_partitioned
+from carevault.plans.curation import Zone, curate_table, curate_tables, move_folder, read_partitioned
 from carevault.plans.workspace import session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
 from carevault.sources.tables import table
@@ -157,14 +157,6 @@ def phi_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     return protect.fail_on_leaks(protect.phi_leak_scan(stored, needles))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    source = jvm.org.apache.hadoop.fs.Path(src)
-    if not source.getFileSystem(conf).rename(source, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
 def rotate_key(spark: SparkSession, zone: Zone, table_name: str, catalog: Catalog, old: ColumnKey, new: ColumnKey) -> str:
     """Re-encrypt a curated table under ``new`` and switch the zone to it; return the retired folder.
 
@@ -182,8 +174,8 @@ def rotate_key(spark: SparkSession, zone: Zone, table_name: str, catalog: Catalo
     staging = f"{current_path}.rotating-{suffix}"
     retired = f"{current_path}.retired-{suffix}"
     rotated.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
-    _rename(spark, current_path, retired)
-    _rename(spark, staging, current_path)
+    move_folder(spark, current_path, retired)
+    move_folder(spark, staging, current_path)
     return retired
 
 

@@ -190,3 +190,20 @@ def test_upsert_current_updates_inserts_and_keeps(spark, src):
     assert sorted(map(tuple, plain.select(*expected.columns).collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr
     )
+
+
+def test_compaction_keeps_every_row_byte_for_byte(spark, src):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    raw = src.raw("procedures")
+    for d in sorted(r[0] for r in raw.select(BATCH_COLUMN).distinct().collect())[:6]:
+        curate_table(raw.filter(F.col(BATCH_COLUMN) == d), src.contract("procedures"), key, zone)
+    before = sorted(map(tuple, read_partitioned(spark, zone.curated("procedures")).collect()), key=repr)
+    curation.compact_table(spark, zone, "procedures")
+    after = sorted(map(tuple, read_partitioned(spark, zone.curated("procedures")).collect()), key=repr)
+    assert after == before
+
+
+def test_registered_compaction_keeps_counts(spark, sf001):
+    rows = curation.curated_zone_compaction(spark, sf001).collect()
+    assert rows and all(r.rows == r.rows_before for r in rows)
