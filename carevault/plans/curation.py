@@ -314,6 +314,13 @@ def read_mart(spark: SparkSession, zone: Zone, report: str, report_date: str | N
     return df.filter(F.col(BATCH_COLUMN) == report_date).drop(BATCH_COLUMN)
 
 
+def read_mart_history(spark: SparkSession, zone: Zone, report: str) -> DataFrame:
+    """A report across every stored report date, with the date as ``report_date`` text."""
+    if report not in marts.REPORTS:
+        raise KeyError(f"report is not registered: {report!r}")
+    return read_partitioned(spark, zone.mart(report)).withColumnRenamed(BATCH_COLUMN, "report_date")
+
+
 # Jobs over a folder of delivered tables ---------------------------------------------------------
 
 
@@ -500,6 +507,23 @@ def curated_zone_compaction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the encounter report as of each of the last three batch dates and read its history.
+
+    Each report date holds the report built from the batches delivered up to
+    that date, so comparing dates shows how later deliveries moved the counts.
+    """
+    src = ClinicalSource(spark, folder)
+    encounters = src.raw("encounters")
+    zone = Zone(work_folder(spark, "zone"))
+    dates = sorted(r[0] for r in encounters.select(BATCH_COLUMN).distinct().collect())[-3:]
+    for d in dates:
+        upto = encounters.filter(F.col(BATCH_COLUMN) <= d)
+        report = marts.encounter_volume(quality.current_rows(upto, src.contract("encounters")))
+        report.write.mode("overwrite").parquet(f"{zone.mart('encounter_volume')}/{BATCH_COLUMN}={d}")
+    return read_mart_history(spark, zone, "encounter_volume")
+
+
 # Single-operator jobs over the delivered tables ----------------------------------------------------
 
 

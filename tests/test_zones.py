@@ -207,3 +207,13 @@ def test_compaction_keeps_every_row_byte_for_byte(spark, src):
 def test_registered_compaction_keeps_counts(spark, sf001):
     rows = curation.curated_zone_compaction(spark, sf001).collect()
     assert rows and all(r.rows == r.rows_before for r in rows)
+
+
+def test_mart_history_last_date_is_the_current_report(spark, sf001):
+    from carevault.plans import reporting
+
+    history = curation.mart_history(spark, sf001)
+    last = history.agg(F.max("report_date")).collect()[0][0]
+    got = {(r.month, r.encounter_count) for r in history.filter(F.col("report_date") == last).collect()}
+    assert got == {(r.month, r.encounter_count) for r in reporting.mart_encounter_volume(spark, sf001).collect()}
+    assert history.select("report_date").distinct().count() == 3
