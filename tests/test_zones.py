@@ -217,3 +217,24 @@ def test_mart_history_last_date_is_the_current_report(spark, sf001):
     got = {(r.month, r.encounter_count) for r in history.filter(F.col("report_date") == last).collect()}
     assert got == {(r.month, r.encounter_count) for r in reporting.mart_encounter_volume(spark, sf001).collect()}
     assert history.select("report_date").distinct().count() == 3
+
+
+def test_latest_scan_and_named_batches(spark, src):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    curate_table(src.raw("procedures"), src.contract("procedures"), key, zone)
+    dates = sorted(r[0] for r in read_partitioned(spark, zone.curated("procedures")).select(BATCH_COLUMN).distinct().collect())
+    latest = curation.scan_latest(spark, zone, "procedures")
+    assert {r[0] for r in latest.select(BATCH_COLUMN).distinct().collect()} == {dates[-1]}
+    named = curation.scan_latest(spark, zone, "procedures", dates[0])
+    assert {r[0] for r in named.select(BATCH_COLUMN).distinct().collect()} == {dates[0]}
+    assert curation.scan_latest(spark, zone, "procedures", "1900-01-01").count() == 0
+    assert dict(latest.dtypes)[BATCH_COLUMN] == "string"
+
+
+def test_unregistered_report_is_an_error(spark):
+    zone = Zone(work_folder(spark, "zone-test"))
+    with pytest.raises(KeyError):
+        curation.read_mart(spark, zone, "../curated/patients")
+    with pytest.raises(KeyError):
+        curation.read_mart_history(spark, zone, "patients")
