@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
-from carevault.functions.crypto import ColumnKey, require_key
+from carevault.functions.crypto import ColumnKey, join_token, require_key
 from carevault.operators import landing as landing_ops
 from carevault.operators import marts, protect, quality
 from carevault.operators.profiling import batch_counts
@@ -524,6 +524,57 @@ def mart_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_mart_history(spark, zone, "encounter_volume")
 
 
+def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id: str, token_key: bytes) -> DataFrame:
+    """Remove one patient's rows from curated tables without decrypting anything.
+
+    Patients are matched on the plaintext ``Id`` (not PHI); child rows on the
+    stored join token of their patient link, computed from the Id with the
+    token key.  Each table is rewritten into a staging folder and swapped in;
+    every other row is copied byte for byte.  Returns (table, rows_before,
+    rows_after).
+    """
+    token = spark.range(1).select(join_token(F.lit(patient_id), token_key).alias("t")).collect()[0]["t"]
+    counts = []
+    for t in tables:
+        path = zone.curated(t)
+        stored = read_partitioned(spark, path)
+        if "Id" in stored.columns and t == "patients":
+            keep = stored.filter(F.col("Id") != F.lit(patient_id))
+        elif protect.PATIENT_TOKEN in stored.columns:
+            keep = stored.filter(~F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token)))
+        else:
+            continue
+        before = stored.count()
+        suffix = uuid.uuid4().hex[:12]
+        staging = f"{path}.erasing-{suffix}"
+        keep.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
+        after = spark.read.parquet(staging).count()
+        move_folder(spark, path, f"{path}.retired-{suffix}")
+        move_folder(spark, staging, path)
+        counts.append((t, before, after))
+    return spark.createDataFrame(counts, "table string, rows_before bigint, rows_after bigint")
+
+
+def patient_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate all six tables into a new zone and erase the patient with the most curated conditions."""
+    src = ClinicalSource(spark, folder)
+    key = session_key(spark)
+    zone = Zone(work_folder(spark, "zone"))
+    curate_tables({t: src.raw(t) for t in CLINICAL_TABLES}, {t: src.contract(t) for t in CLINICAL_TABLES}, key, zone)
+    busiest = (
+        src.curated("conditions")
+        .join(src.current("patients").select(F.col("Id").alias("PATIENT")), "PATIENT", "left_semi")
+        .groupBy("PATIENT")
+        .count()
+        .orderBy(F.col("count").desc(), F.col("PATIENT"))
+        .limit(1)
+        .collect()
+    )
+    if not busiest:
+        raise RuntimeError("no patient with conditions to erase")
+    return erase_patient(spark, zone, list(CLINICAL_TABLES), busiest[0]["PATIENT"], key.token_key())
+
+
 # Single-operator jobs over the delivered tables ----------------------------------------------------
 
 

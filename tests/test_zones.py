@@ -238,3 +238,24 @@ def test_unregistered_report_is_an_error(spark):
         curation.read_mart(spark, zone, "../curated/patients")
     with pytest.raises(KeyError):
         curation.read_mart_history(spark, zone, "patients")
+
+
+def test_patient_erasure_removes_only_that_patient(spark, src):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    tables = ["patients", "encounters", "conditions"]
+    curation.curate_tables({t: src.raw(t) for t in tables}, {t: src.contract(t) for t in tables}, key, zone)
+    victim = src.curated("conditions").groupBy("PATIENT").count().orderBy(F.col("count").desc(), "PATIENT").first()["PATIENT"]
+    before = {t: read_partitioned(spark, zone.curated(t)).collect() for t in tables}
+    out = {r.table: r for r in curation.erase_patient(spark, zone, tables, victim, key.token_key()).collect()}
+    for t in tables:
+        contract = src.contract(t)
+        after = read_partitioned(spark, zone.curated(t))
+        plain = protect.decrypt_phi_columns(protect.drop_helpers(after), contract, key)
+        link = "Id" if t == "patients" else "PATIENT"
+        assert plain.filter(F.col(link) == victim).count() == 0
+        kept_before = protect.decrypt_phi_columns(
+            protect.drop_helpers(spark.createDataFrame(before[t], after.schema)), contract, key
+        ).filter(F.col(link) != victim)
+        assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, kept_before.collect()), key=repr)
+        assert out[t].rows_after == after.count() < out[t].rows_before
