@@ -529,29 +529,35 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
 
     Patients are matched on the plaintext ``Id`` (not PHI); child rows on the
     stored join token of their patient link, computed from the Id with the
-    token key.  Each table is rewritten into a staging folder and swapped in;
-    every other row is copied byte for byte.  Returns (table, rows_before,
-    rows_after).
+    token key.  Only the batch partitions that hold the patient are rewritten:
+    each is written without the patient's rows into a staging folder and
+    swapped in by rename, so every other row and partition is left byte for
+    byte.  Returns (table, rows_before, rows_after).
     """
     token = spark.range(1).select(join_token(F.lit(patient_id), token_key).alias("t")).collect()[0]["t"]
     counts = []
     for t in tables:
         path = zone.curated(t)
         stored = read_partitioned(spark, path)
-        if "Id" in stored.columns and t == "patients":
-            keep = stored.filter(F.col("Id") != F.lit(patient_id))
+        if t == "patients" and "Id" in stored.columns:
+            match = F.col("Id") == F.lit(patient_id)
         elif protect.PATIENT_TOKEN in stored.columns:
-            keep = stored.filter(~F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token)))
+            match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
         else:
             continue
         before = stored.count()
+        affected = [r[0] for r in stored.filter(match).select(BATCH_COLUMN).distinct().collect()]
         suffix = uuid.uuid4().hex[:12]
         staging = f"{path}.erasing-{suffix}"
-        keep.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
-        after = spark.read.parquet(staging).count()
-        move_folder(spark, path, f"{path}.retired-{suffix}")
-        move_folder(spark, staging, path)
-        counts.append((t, before, after))
+        if affected:
+            kept = stored.filter(F.col(BATCH_COLUMN).isin(affected) & ~match)
+            kept.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
+            for d in affected:
+                part = f"{BATCH_COLUMN}={d}"
+                move_folder(spark, f"{path}/{part}", f"{path}.retired-{suffix}-{part}")
+                if _exists(spark, f"{staging}/{part}"):
+                    move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
+        counts.append((t, before, read_partitioned(spark, path).count()))
     return spark.createDataFrame(counts, "table string, rows_before bigint, rows_after bigint")
 
 
