@@ -3,7 +3,7 @@
 Zone layout under a root folder::
 
     curated/<table>/run_date=<d>/   curated rows, PHI encrypted, helper columns
-    rejects/<table>/run_date=<d>/   rejected rows with _reject_reason, PHI encrypted
+    rejects/<table>/run_date=<d>/   rejected rows with _reject_reason, PHI encrypted, helper columns
     metrics/<table>/run_date=<d>/   read, rejected, written per batch
     current/<table>/                one row per key, newest batch wins
     marts/<report>/run_date=<d>/    reports by report date
@@ -114,7 +114,7 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key)
     _write_batches(curated, zone.curated(table))
     if any(r["rejected"] for r in seen):
-        rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key)
+        rejects = protect.to_zone(quality.quarantine_rejects(raw, contract), contract, key)
         _write_batches(rejects, zone.rejects(table))
     written = {
         r[0]: r[1]
@@ -127,7 +127,7 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     rows = [(r[BATCH_COLUMN], int(r["read"]), int(r["rejected"]), int(written.get(r[BATCH_COLUMN], 0))) for r in seen]
     metrics = spark.createDataFrame(rows, "run_date string, read bigint, rejected bigint, written bigint")
     _write_batches(metrics.withColumn("table", F.lit(table)), zone.metrics(table))
-    empty_rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key).limit(0)
+    empty_rejects = protect.to_zone(quality.quarantine_rejects(raw, contract), contract, key).limit(0)
     for d, _, rejected, _ in rows:
         stale = f"{zone.rejects(table)}/{BATCH_COLUMN}={d}"
         if rejected == 0 and _exists(spark, stale):
@@ -187,7 +187,7 @@ def curate_batch(src: ClinicalSource, key: ColumnKey | None, zone: Zone, run_dat
         raw = raw_of(t)
         curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key).drop(BATCH_COLUMN)
         curated.write.mode("overwrite").parquet(f"{zone.curated(t)}/{BATCH_COLUMN}={run_date}")
-        rejects = protect.encrypt_phi_columns(quality.quarantine_rejects(raw, contract), contract, key).drop(BATCH_COLUMN)
+        rejects = protect.to_zone(quality.quarantine_rejects(raw, contract), contract, key).drop(BATCH_COLUMN)
         rejects.write.mode("overwrite").parquet(f"{zone.rejects(t)}/{BATCH_COLUMN}={run_date}")
 
     with ThreadPoolExecutor(max_workers=len(CLINICAL_TABLES)) as pool:
@@ -529,15 +529,19 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
 
     Patients are matched on the plaintext ``Id`` (not PHI); child rows on the
     stored join token of their patient link, computed from the Id with the
-    token key.  Only the batch partitions that hold the patient are rewritten:
+    token key, in the curated and the reject zone alike.  Only the batch
+    partitions that hold the patient are rewritten:
     each is written without the patient's rows into a staging folder and
     swapped in by rename, so every other row and partition is left byte for
     byte.  Returns (table, rows_before, rows_after).
     """
     token = spark.range(1).select(join_token(F.lit(patient_id), token_key).alias("t")).collect()[0]["t"]
     counts = []
-    for t in tables:
-        path = zone.curated(t)
+    targets = [(t, zone.curated(t)) for t in tables] + [
+        (f"{t} rejects", zone.rejects(t)) for t in tables if _exists(spark, zone.rejects(t))
+    ]
+    for label, path in targets:
+        t = label.split(" ")[0]
         stored = read_partitioned(spark, path)
         if t == "patients" and "Id" in stored.columns:
             match = F.col("Id") == F.lit(patient_id)
@@ -557,7 +561,7 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
                 move_folder(spark, f"{path}/{part}", f"{path}.retired-{suffix}-{part}")
                 if _exists(spark, f"{staging}/{part}"):
                     move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
-        counts.append((t, before, read_partitioned(spark, path).count()))
+        counts.append((label, before, read_partitioned(spark, path).count()))
     return spark.createDataFrame(counts, "table string, rows_before bigint, rows_after bigint")
 
 

@@ -259,3 +259,7 @@ def test_patient_erasure_removes_only_that_patient(spark, src):
         ).filter(F.col(link) != victim)
         assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, kept_before.collect()), key=repr)
         assert out[t].rows_after == after.count() < out[t].rows_before
+        rejects = read_partitioned(spark, zone.rejects(t))
+        if protect.PATIENT_TOKEN in rejects.columns:
+            plain_rejects = protect.decrypt_phi_columns(protect.drop_helpers(rejects), contract, key)
+            assert plain_rejects.filter(F.col(link) == victim).count() == 0
