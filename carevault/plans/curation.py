@@ -529,7 +529,8 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
 
     Patients are matched on the plaintext ``Id`` (not PHI); child rows on the
     stored join token of their patient link, computed from the Id with the
-    token key, in the curated and the reject zone alike.  Only the batch
+    token key, in the curated and reject zones and in current tables alike
+    (a current table gets a new version without the patient).  Only the batch
     partitions that hold the patient are rewritten:
     each is written without the patient's rows into a staging folder and
     swapped in by rename, so every other row and partition is left byte for
@@ -562,6 +563,20 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
                 if _exists(spark, f"{staging}/{part}"):
                     move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
         counts.append((label, before, read_partitioned(spark, path).count()))
+    for t in tables:
+        current = read_current(spark, zone, t)
+        if current is None:
+            continue
+        if t == "patients" and "Id" in current.columns:
+            match = F.col("Id") == F.lit(patient_id)
+        elif protect.PATIENT_TOKEN in current.columns:
+            match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
+        else:
+            continue
+        versions = _versions(spark, zone.current(t))
+        target = f"{zone.current(t)}/version={versions[-1] + 1}"
+        current.filter(~match).write.mode("errorifexists").parquet(target)
+        counts.append((f"{t} current", current.count(), spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "table string, rows_before bigint, rows_after bigint")
 
 

@@ -263,3 +263,15 @@ def test_patient_erasure_removes_only_that_patient(spark, src):
         if protect.PATIENT_TOKEN in rejects.columns:
             plain_rejects = protect.decrypt_phi_columns(protect.drop_helpers(rejects), contract, key)
             assert plain_rejects.filter(F.col(link) == victim).count() == 0
+
+
+def test_erasure_reaches_current_tables(spark, src):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    curation.curate_tables({"encounters": src.raw("encounters")}, {"encounters": src.contract("encounters")}, key, zone)
+    curation.upsert_current(spark, zone, "encounters", read_partitioned(spark, zone.curated("encounters")), ["Id"])
+    victim = src.current("encounters").groupBy("PATIENT").count().orderBy(F.col("count").desc(), "PATIENT").first()["PATIENT"]
+    out = {r.table: r for r in curation.erase_patient(spark, zone, ["encounters"], victim, key.token_key()).collect()}
+    assert out["encounters current"].rows_after < out["encounters current"].rows_before
+    current = protect.decrypt_phi_columns(protect.drop_helpers(curation.read_current(spark, zone, "encounters")), src.contract("encounters"), key)
+    assert current.filter(F.col("PATIENT") == victim).count() == 0
