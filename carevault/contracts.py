@@ -31,6 +31,17 @@ BATCH_COLUMN = "run_date"
 #: Configuration tables larger than this are not configuration.
 MAX_CONFIG_ROWS = 100_000
 
+#: The order in which reject reasons name the required fields of the clinical tables,
+#: as those reasons are written: ``missing one of required fields: [...]``.
+REASON_FIELD_ORDER = {
+    "patients": ("Id", "BIRTHDATE", "SSN", "FIRST", "LAST"),
+    "encounters": ("Id", "PATIENT", "START"),
+    "conditions": ("PATIENT", "ENCOUNTER", "CODE"),
+    "medications": ("PATIENT", "ENCOUNTER", "CODE"),
+    "observations": ("PATIENT", "ENCOUNTER", "CODE"),
+    "procedures": ("PATIENT", "ENCOUNTER", "CODE"),
+}
+
 
 @dataclass(frozen=True)
 class ColumnRule:
@@ -71,7 +82,12 @@ class TableContract:
 
     @property
     def reject_reason(self) -> str:
-        return f"missing one of required fields: {self.required}"
+        """The reason a rejected row carries; the field order of the clinical tables is fixed."""
+        fields = self.required
+        known = REASON_FIELD_ORDER.get(self.table)
+        if known is not None and set(known) == set(fields):
+            fields = list(known)
+        return f"missing one of required fields: {fields}"
 
     def is_phi(self, column: str) -> bool:
         """PHI names match ignoring case, as Spark resolves columns."""

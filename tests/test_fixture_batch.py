@@ -136,3 +136,9 @@ def test_medication_trend(batch):
         ("Albuterol", 1),
         ("Ibuprofen", 1),
     ]
+
+
+def test_reject_reason_texts(spark, sf001):
+    cat = catalog(spark, sf001)
+    assert cat.contract("encounters").reject_reason == "missing one of required fields: ['Id', 'PATIENT', 'START']"
+    assert cat.contract("conditions").reject_reason == "missing one of required fields: ['PATIENT', 'ENCOUNTER', 'CODE']"
