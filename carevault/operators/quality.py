@@ -94,3 +94,29 @@ def current_rows(df: DataFrame, contract: TableContract, batch: str = BATCH_COLU
     if not contract.dedupe_keys:
         raise ValueError(f"{contract.table} has no dedupe key, so it has no current rows")
     return latest_per_key(curate_rows(df, contract, batch), contract.dedupe_keys, batch)
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables, used by the tests.
+
+VALIDATE_REQUIRED_SQL = """
+SELECT * FROM patients
+WHERE Id IS NOT NULL AND BIRTHDATE IS NOT NULL AND SSN IS NOT NULL AND FIRST IS NOT NULL AND LAST IS NOT NULL
+"""
+
+QUARANTINE_REJECTS_SQL = """
+SELECT *, 'missing one of required fields: [''Id'', ''PATIENT'', ''START'']' AS _reject_reason
+FROM encounters WHERE Id IS NULL OR PATIENT IS NULL OR START IS NULL
+"""
+
+DEDUPE_BY_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_date, Id ORDER BY
+    START NULLS FIRST, STOP NULLS FIRST, PATIENT NULLS FIRST, ENCOUNTERCLASS NULLS FIRST,
+    CODE NULLS FIRST, DESCRIPTION NULLS FIRST, REASONCODE NULLS FIRST) AS rn
+  FROM encounters WHERE Id IS NOT NULL AND PATIENT IS NOT NULL AND START IS NOT NULL)
+WHERE rn = 1
+"""
+
+DEDUPE_FULL_ROW_SQL = """
+SELECT DISTINCT * FROM conditions WHERE PATIENT IS NOT NULL AND ENCOUNTER IS NOT NULL AND CODE IS NOT NULL
+"""
