@@ -2,24 +2,19 @@
 
 Identity clusters are connected components of the graph in which each
 patient Id links to its match keys (trimmed SSN; lower-cased name and birth
-date).  Components are found by min-label propagation: every round, each key
-takes the smallest label among its Ids and each Id the smallest label among
-its keys.  Rounds are aggregations over the (Id, key) edge list, which has at
-most two rows per Id, so a key shared by very many Ids is combined map-side
-and no pair of Ids is ever materialised.  Each round's labels are
-checkpointed to the session's checkpoint folder to keep lineage short and
-survive lost executors.
+date).  Each Id is linked to the smallest Id of its keys, so no pair of Ids is
+ever materialised, and components are found by contracting those links; the
+number of rounds grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carevault.functions.dates import strict_date
+from carevault.plans.workspace import stored
 
-#: Upper bound on propagation rounds; the loop stops earlier when labels settle.
-MAX_ROUNDS = 64
 #: Default group size below which a quasi-identifier combination is risky.
 DEFAULT_K = 5
 
@@ -46,36 +41,61 @@ def match_keys(current_patients: DataFrame) -> DataFrame:
     )
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before linking identities")
-        spark.sparkContext.setCheckpointDir(folder)
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, label): every node of the (a, b) links with the smallest node of its component.
 
+    Alternates two steps until nothing changes: each node hands its larger
+    neighbours to its smallest neighbour, then its smaller ones.  Edges never
+    multiply, and rounds grow with the logarithm of a component's size, so a
+    chain of any length settles.  Every round is stored in the shared folder.
+    """
+    edges = stored(
+        links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("hi") != F.col("lo")))
+        .distinct(),
+        "links",
+    )
+    mark = _fingerprint(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        smallest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("m"))
+        outer = (
+            both.join(smallest, "hi")
+            .filter((F.col("lo") > F.col("hi")) & (F.col("lo") != F.col("m")))
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            .distinct()
+        )
+        smallest = outer.groupBy("hi").agg(F.min("lo").alias("m"))
+        inner = outer.join(smallest, "hi").filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        edges = stored(inner.unionByName(smallest.withColumnRenamed("m", "lo")).distinct(), "links")
+        before, mark = mark, _fingerprint(edges)
+        if mark == before:
+            roots = edges.select(F.col("lo").alias("node")).distinct()
+            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(
+                roots.withColumn("label", F.col("node"))
+            )
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets: their number and two sums of hashes."""
+    parts = [F.xxhash64(F.lit(seed), "hi", "lo").cast("decimal(38,0)") for seed in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *(F.sum(p) for p in parts)).first())
 
-def connected_components(edges: DataFrame, node: str = "Id", key: str = "key", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(edges: DataFrame, node: str = "Id", key: str = "key") -> DataFrame:
     """(node, label) where label is the smallest node of its component.
 
-    Nodes are linked when they share a key.  Stops when no label changes.
+    Nodes are linked when they share a key: each node is linked to the smallest
+    node of its keys, so a key shared by very many nodes adds one link each.
     """
-    spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
-    edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        nxt = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("n", "label")
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), "label")
-    raise RuntimeError(f"identity links did not settle within {max_rounds} rounds")
+    edges = stored(edges.select(F.col(node).alias("b"), F.col(key).alias("k")), "keys")
+    links = edges.join(edges.groupBy("k").agg(F.min("b").alias("a")), "k").select("a", "b")
+    labels = link_components(links)
+    return (
+        edges.select(F.col("b").alias("node")).distinct()
+        .join(labels, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("label", "node").alias("label"))
+    )
 
 
 def identity_clusters(current_patients: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carevault.functions.crypto import ColumnKey, key_from_env, redact_keys
 
@@ -35,3 +35,10 @@ def session_key(spark: SparkSession) -> ColumnKey:
     key = key_from_env()
     redact_keys(spark)
     return key
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a new work folder and read back: computed once, safe from lost executors."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
