@@ -14,9 +14,10 @@ slice of a table.
 Documents with equal sets are one *class*, so exact copies are compared once.
 Within a band's bucket no list of all pairs is made: every class is compared
 with the bucket's hub, then with a few further members, and only classes that
-are still in different components are compared with each other, unless their
-distances to the hub differ too much for a link (Jaccard distance obeys the
-triangle inequality, so this loses nothing).
+are still in different components are compared with each other, unless a link
+is impossible: their distances to the hub differ too much (Jaccard distance
+obeys the triangle inequality), or one has too many shingles that no other
+undecided class has.
 """
 
 from __future__ import annotations
@@ -163,8 +164,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = links.unionByName(more.filter(linked).select("a", "b"))
     live = _live(live.drop("component"), links)
 
+    # No partner can share more of a set than the shingles that another undecided set has too.
+    undecided = sets.join(live.select("digest").distinct(), "digest", "left_semi")
+    own = undecided.select("digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = own.agg(F.min("digest").alias("digest"), F.count(F.lit(1)).alias("n")).filter("n = 1").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
+    sizes = undecided.select("digest", F.size("shingles").alias("size")).join(own, "digest", "left")
+    sizes = sizes.select("digest", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shareable"))
+    live = stored(live.join(sizes, "digest"), "members")
     mine, other = live.alias("m"), live.alias("o")
+    most = F.least("m.shareable", "o.shareable")
     apart = (
+        (most * (100 + percent) >= (F.col("m.size") + F.col("o.size")) * percent) &
         (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.digest") < F.col("o.digest"))
         & (F.col("m.component") != F.col("o.component"))
         & (F.abs(F.col("m.far") - F.col("o.far")) <= 1 - percent / 100 + 1e-9)
