@@ -12,12 +12,10 @@ one more place.  A shingle's values for all coordinates are thus one contiguous
 slice of a table.
 
 Documents with equal sets are one *class*, so exact copies are compared once.
-Within a band's bucket no list of all pairs is made: every class is compared
-with the bucket's hub, then with a few further members, and only classes that
-are still in different components are compared with each other, unless a link
-is impossible: their distances to the hub differ too much (Jaccard distance
-obeys the triangle inequality), or one has too many shingles that no other
-undecided class has.
+Within a band's bucket no list of all pairs is made.  Every class is compared
+with the bucket's hub, which yields the shingles that only one of the two has.
+Where a bucket still holds several components, two classes are compared by
+these short differences inside the join, exactly, and only links leave it.
 """
 
 from __future__ import annotations
@@ -38,8 +36,6 @@ from carevault.plans.workspace import stored
 BANDS, ROWS = 25, 5
 #: Places on the circle.
 CIRCLE = 1 << 20
-#: Further members of a bucket that each class is compared with, besides the hub.
-PIVOTS = 4
 
 _SPACES = bytes(32 if b in b"\t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SKETCH = pa.schema([
@@ -110,18 +106,17 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         yield from record_batches(rows, schema, 256)
 
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text", F.col("doc_id").cast("long"))
-    rows = keyed.join(wanted, ["doc_id", "text_key"]).select("digest", "text")
+    wanted = wanted.toDF("id", "key", "digest")
+    rows = keyed.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("digest", "text")
     return stored(rows.mapInArrow(gather, "digest binary, shingles array<long>"), "sets").dropDuplicates(["digest"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b) pairs with the sizes of their sets' intersection and union."""
-    left = sets.select(F.col("digest").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("digest").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(digest, hub) pairs with the shingles that only one of the two has."""
+    left, right = sets.toDF("digest", "mine"), sets.toDF("hub", "its")
     return (
-        pairs.distinct().join(left, "a").join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb") - both).alias("either"))
+        pairs.distinct().join(left, "digest").join(right, "hub")
+        .select("digest", "hub", F.array_except("mine", "its").alias("more"), F.array_except("its", "mine").alias("less"))
     )
 
 
@@ -142,45 +137,34 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sketches = _sketches(docs, size)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     classes = stored(
-        sketches.filter("digest is not null").groupBy("digest").agg(first, F.first("bands").alias("bands")), "classes"
+        sketches.filter("digest is not null").groupBy("digest").agg(first, F.first("bands").alias("bands"), F.first("n_shingles").alias("n")), "classes"
     )
-    entries = classes.select("digest", F.explode("bands").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    entries = classes.select("digest", "n", F.explode("bands").alias("bucket"))
+    hubs = entries.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
     members = stored(entries.join(hubs, "bucket"), "members")
     wanted = classes.join(members.select("digest").distinct(), "digest").select("first.doc_id", "first.text_key", "digest")
-    sets = stored(_full_sets(docs, wanted.filter("doc_id is not null"), size), "sets")
-
-    linked = F.col("both") * 100 >= F.col("either") * percent
-    hub_pairs = members.filter("digest != hub").select(F.col("digest").alias("a"), F.col("hub").alias("b"))
-    to_hub = stored(_compared(hub_pairs, sets), "pairs")
-    links = to_hub.filter(linked).select("a", "b")
-    distance = to_hub.select(F.col("a").alias("digest"), F.col("b").alias("hub"), (1 - F.col("both") / F.col("either")).alias("far"))
-    live = _live(members.join(distance, ["digest", "hub"], "left").fillna(0.0, ["far"]), links)
-
-    order = [F.min(F.struct(F.xxhash64(F.lit(n), "digest"), "digest", "component")).alias(f"p{n}") for n in range(PIVOTS)]
-    pivots = live.groupBy("bucket").agg(*order).select("bucket", F.explode(F.array(*(F.col(f"p{n}") for n in range(PIVOTS)))).alias("p"))
-    pairs = live.join(pivots, "bucket").filter(F.col("component") != F.col("p.component"))
-    more = stored(_compared(pairs.select(F.col("digest").alias("a"), F.col("p.digest").alias("b")), sets), "pairs")
-    links = links.unionByName(more.filter(linked).select("a", "b"))
-    live = _live(live.drop("component"), links)
-
-    # No partner can share more of a set than the shingles that another undecided set has too.
-    undecided = sets.join(live.select("digest").distinct(), "digest", "left_semi")
-    own = undecided.select("digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = own.agg(F.min("digest").alias("digest"), F.count(F.lit(1)).alias("n")).filter("n = 1").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
-    sizes = undecided.select("digest", F.size("shingles").alias("size")).join(own, "digest", "left")
-    sizes = sizes.select("digest", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shareable"))
-    live = stored(live.join(sizes, "digest"), "members")
+    sets = stored(_full_sets(docs, wanted, size), "sets")
+
+    apart = stored(_differences(members.filter("digest != hub").select("digest", "hub"), sets), "differences")
+    compared = members.drop("bucket").distinct().join(apart, ["digest", "hub"])
+    both, either = F.col("n") - F.size("more"), F.col("n") + F.size("less")
+    links = stored(compared.filter(both * 100 >= either * percent).select(F.col("digest").alias("a"), F.col("hub").alias("b")), "pairs")
+
+    none = F.array().cast("array<long>")
+    live = _live(members, links).join(apart, ["digest", "hub"], "left")
+    live = live.withColumns({"more": F.coalesce("more", none), "less": F.coalesce("less", none)})
+    live = live.withColumns({"n_more": F.size("more"), "n_less": F.size("less")})
     mine, other = live.alias("m"), live.alias("o")
-    most = F.least("m.shareable", "o.shareable")
-    apart = (
-        (most * (100 + percent) >= (F.col("m.size") + F.col("o.size")) * percent) &
-        (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.digest") < F.col("o.digest"))
-        & (F.col("m.component") != F.col("o.component"))
-        & (F.abs(F.col("m.far") - F.col("o.far")) <= 1 - percent / 100 + 1e-9)
+    hub_size = F.col("m.n") - F.col("m.n_more") + F.col("m.n_less")
+    shared = lambda c: F.size(F.array_intersect(f"m.{c}", f"o.{c}"))
+    enough = lambda both: both * (100 + percent) >= (F.col("m.n") + F.col("o.n")) * percent
+    rest = mine.join(
+        other,
+        (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.digest") < F.col("o.digest")) & (F.col("m.component") != F.col("o.component"))
+        & enough(hub_size - F.greatest("m.n_less", "o.n_less") + F.least("m.n_more", "o.n_more"))
+        & enough(hub_size - F.col("m.n_less") - F.col("o.n_less") + shared("less") + shared("more")),
     )
-    rest = mine.join(other, apart).select(F.col("m.digest").alias("a"), F.col("o.digest").alias("b"))
-    links = stored(links.unionByName(_compared(rest, sets).filter(linked).select("a", "b")), "pairs")
+    links = links.unionByName(rest.select(F.col("m.digest").alias("a"), F.col("o.digest").alias("b")))
 
     groups = link_components(links).withColumnRenamed("node", "digest").join(classes.select("digest", "first"), "digest")
     heads = groups.groupBy("label").agg(F.min("first").alias("head"))
