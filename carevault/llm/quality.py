@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carevault.llm.texts import documents_of, held_out, record_batches, text_rows
+from carevault.plans.workspace import stored
 
 #: Weight of the diagonal in the shrunk covariances.
 SHRINKAGE = 0.1
@@ -67,19 +68,30 @@ def statistics(text: bytes | None) -> np.ndarray:
     ])
 
 
+def document_statistics(docs: DataFrame) -> DataFrame:
+    """(doc_id, statistics) of every text."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([statistics(t) for t in text_rows(batch)], pa.list_(pa.float64()))
+            yield pa.record_batch([batch["doc_id"], found], ["doc_id", "statistics"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, statistics array<double>")
+
+
 def train(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Model:
-    """A model from (text, label) rows with label 0 or 1; other labels are left out."""
+    """A model from (statistics, label) rows with label 0 or 1; other labels are left out."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, _STATISTICS + 1, _STATISTICS + 1))
         for batch in batches:
-            for text, label in zip(text_rows(batch), batch["label"].to_pylist()):
-                x = np.append(statistics(text), 1.0)
+            for found, label in zip(batch["statistics"].to_pylist(), batch["label"].to_pylist()):
+                x = np.append(found, 1.0)
                 sums[label] += np.outer(x, x)
         schema = pa.schema([("place", pa.int32()), ("value", pa.float64())])
         yield from record_batches(enumerate(sums.ravel().tolist()), schema)
 
-    rows = labelled.filter("label in (0, 1)").select("text", F.col("label").cast("int"))
+    rows = labelled.filter("label in (0, 1)").select("statistics", F.col("label").cast("int"))
     total = np.zeros(2 * (_STATISTICS + 1) ** 2)
     for place, value in rows.mapInArrow(moments, "place int, value double").groupBy("place").sum("value").collect():
         total[place] = value
@@ -109,30 +121,27 @@ def scores(x: np.ndarray, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(density[0] - density[1], -500, 500)))
 
 
-def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score): the probability that a document is of good quality."""
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+def score_quality(measured: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, score) from document statistics: the probability of good quality."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = np.array([statistics(t) for t in text_rows(batch)])
-                yield pa.record_batch([batch["doc_id"], pa.array(scores(x, model))], schema=schema)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+                found = pa.array(scores(np.array(batch["statistics"].to_pylist()), model))
+                yield pa.record_batch([batch["doc_id"], found], ["doc_id", "score"])
 
-
-def labelled_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label): texts with a label; a repeated label row counts once."""
-    marks = labels.select("doc_id", F.col(label).alias("label")).filter("label is not null").distinct()
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    return measured.mapInArrow(score, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """A quality score for every document, learned from the labels outside the held-out part."""
-    docs = documents_of(spark, folder)
+    """A quality score for every document, learned from the labels outside the held-out part.
+
+    Texts are read once; labels are joined to their statistics.
+    """
+    measured = stored(document_statistics(documents_of(spark, folder)), "statistics")
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out("doc_id", 3, 1))
-    found = score_quality(docs, train(labelled_rows(docs, labels, "quality")))
+    labels = labels.select("doc_id", F.col("quality").alias("label")).distinct()
+    found = score_quality(measured, train(measured.join(labels, "doc_id")))
     return found.select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

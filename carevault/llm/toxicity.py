@@ -25,7 +25,6 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carevault.llm.quality import labelled_rows
 from carevault.llm.texts import WORD_BYTES, documents_of, held_out, mix, text_rows, word_hashes
 
 #: Subtracted from every count above zero.
@@ -35,8 +34,8 @@ MODEL_WORDS = 1 << 18
 PAIR_COUNT = 50
 #: Passage lengths in words; 0 is the whole text.
 PASSAGES = (0, 1, 4, 16)
-#: Labelled rows, chosen by hash, on which the regression is fitted.
-CALIBRATION_ROWS = 20_000
+#: Labelled documents, chosen by hash, from which the models and the regression are learned.
+TRAINING_ROWS = 20_000
 
 
 class Model(NamedTuple):
@@ -133,8 +132,6 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def ratios(text: bytes | None, model: Model) -> np.ndarray:
     """Toxic against ordinary log-likelihood per word: of the text and of its most toxic passages."""
     words = word_hashes(b". " + (text or b"").translate(WORD_BYTES))
-    if len(words) < 1:
-        return np.zeros(len(PASSAGES))
     at, known = _find(model.words, words)
     each = np.where(known, model.word_ratio[at], 0) if len(model.words) else np.zeros(len(words))
     if len(words) > 1 and len(model.pairs):
@@ -180,11 +177,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     labelled = labelled.filter("label in (0, 1)")
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = train(labelled.filter(~aside))
-    sample = labelled.filter(aside).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS)
-    rows = _measured(sample, model, "label").toArrow()
+    rows = _measured(labelled.filter(aside), model, "label").toArrow()
     x, y = np.array(rows["ratios"].to_pylist()).reshape(-1, len(PASSAGES)), rows["label"].to_numpy()
     weights = calibrate(x, y)
-    if len(set(y.tolist())) < 2:
+    if len(np.unique(y)) < 2:
         weights = np.append(np.zeros(len(PASSAGES)), 30.0 if len(y) and y[0] == 1 else -30.0)
     terms = F.aggregate(
         F.zip_with("ratios", F.array(*map(F.lit, weights[:-1].tolist())), lambda a, b: a * b), F.lit(float(weights[-1])), lambda a, b: a + b
@@ -192,11 +188,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return _measured(docs, model, "doc_id").select("doc_id", (1 / (1 + F.exp(-terms))).alias("score"))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(doc_id, text, label) of at most ``rows`` labelled documents; so few labels are sent to the texts."""
+    chosen = labels.filter("label in (0, 1)").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "label").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out part."""
     docs = documents_of(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out("doc_id", 4, 2))
-    found = score_toxicity(docs, labelled_rows(docs, labels, "toxic"))
+    labels = labels.select("doc_id", F.col("toxic").alias("label"))
+    found = score_toxicity(docs, labelled_sample(docs, labels))
     return found.select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
