@@ -113,6 +113,9 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     batches = [r[BATCH_COLUMN] for r in seen]
     curated = protect.to_zone(quality.curate_rows(raw, contract), contract, key)
     _write_batches(curated, zone.curated(table))
+    for r in seen:  # a batch without a valid row writes no partition, so its old one is emptied
+        if r["read"] == r["rejected"]:
+            _empty_batch(curated.limit(0), f"{zone.curated(table)}/{BATCH_COLUMN}={r[BATCH_COLUMN]}")
     if any(r["rejected"] for r in seen):
         rejects = protect.to_zone(quality.quarantine_rejects(raw, contract), contract, key)
         _write_batches(rejects, zone.rejects(table))
@@ -129,12 +132,17 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
     _write_batches(metrics.withColumn("table", F.lit(table)), zone.metrics(table))
     empty_rejects = protect.to_zone(quality.quarantine_rejects(raw, contract), contract, key).limit(0)
     for d, _, rejected, _ in rows:
-        stale = f"{zone.rejects(table)}/{BATCH_COLUMN}={d}"
-        if rejected == 0 and _exists(spark, stale):
-            empty_rejects.drop(BATCH_COLUMN).write.mode("overwrite").parquet(stale)
+        if rejected == 0:
+            _empty_batch(empty_rejects, f"{zone.rejects(table)}/{BATCH_COLUMN}={d}")
     return metrics
 
 
+def _empty_batch(empty: DataFrame, path: str) -> None:
+    """Replace what an earlier run of the batch left, where there is any."""
+    if _exists(empty.sparkSession, path):
+        empty.drop(BATCH_COLUMN).write.mode("overwrite").parquet(path)
+
+
 def curate_tables(
     raws: dict[str, DataFrame], contracts: dict[str, TableContract], key: ColumnKey | None, zone: Zone
 ) -> dict[str, DataFrame]:
@@ -508,19 +516,17 @@ def curated_zone_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the encounter report as of each of the last three batch dates and read its history.
+    """Store the encounter report as of every batch date and read its history.
 
     Each report date holds the report built from the batches delivered up to
     that date, so comparing dates shows how later deliveries moved the counts.
     """
-    src = ClinicalSource(spark, folder)
-    encounters = src.raw("encounters")
+    curated = ClinicalSource(spark, folder).curated("encounters")
     zone = Zone(work_folder(spark, "zone"))
-    dates = sorted(r[0] for r in encounters.select(BATCH_COLUMN).distinct().collect())[-3:]
-    for d in dates:
-        upto = encounters.filter(F.col(BATCH_COLUMN) <= d)
-        report = marts.encounter_volume(quality.current_rows(upto, src.contract("encounters")))
-        report.write.mode("overwrite").parquet(f"{zone.mart('encounter_volume')}/{BATCH_COLUMN}={d}")
+    dates = [r[0] for r in curated.select(BATCH_COLUMN).distinct().collect()]
+    _write_batches(
+        marts.encounter_volume_history(curated, dates).withColumnRenamed("as_of", BATCH_COLUMN), zone.mart("encounter_volume")
+    )
     return read_mart_history(spark, zone, "encounter_volume")
 
 
@@ -545,7 +551,7 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
         t = label.split(" ")[0]
         stored = read_partitioned(spark, path)
         if t == "patients" and "Id" in stored.columns:
-            match = F.col("Id") == F.lit(patient_id)
+            match = F.col("Id").eqNullSafe(F.lit(patient_id))
         elif protect.PATIENT_TOKEN in stored.columns:
             match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
         else:
@@ -568,7 +574,7 @@ def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id
         if current is None:
             continue
         if t == "patients" and "Id" in current.columns:
-            match = F.col("Id") == F.lit(patient_id)
+            match = F.col("Id").eqNullSafe(F.lit(patient_id))
         elif protect.PATIENT_TOKEN in current.columns:
             match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
         else:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, MAX_CONFIG_ROWS
+from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES
 from carevault.operators import clinical, linkage, marts, profiling
 from carevault.operators.protect import PATIENT_TOKEN
 from carevault.plans.workspace import checkpoint_dir, session_key
@@ -53,9 +53,7 @@ def encounter_volume_history(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly encounter report as of every delivered batch date."""
     src = ClinicalSource(spark, folder)
     curated = src.curated("encounters")
-    batches = [r[0] for r in curated.select(BATCH_COLUMN).distinct().limit(MAX_CONFIG_ROWS + 1).collect()]
-    if len(batches) > MAX_CONFIG_ROWS:
-        raise ValueError("too many batch dates for an as-of history")
+    batches = [r[0] for r in curated.select(BATCH_COLUMN).distinct().collect()]
     return marts.encounter_volume_history(curated, batches)
 
 

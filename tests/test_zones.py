@@ -216,7 +216,19 @@ def test_mart_history_last_date_is_the_current_report(spark, sf001):
     last = history.agg(F.max("report_date")).collect()[0][0]
     got = {(r.month, r.encounter_count) for r in history.filter(F.col("report_date") == last).collect()}
     assert got == {(r.month, r.encounter_count) for r in reporting.mart_encounter_volume(spark, sf001).collect()}
-    assert history.select("report_date").distinct().count() == 3
+    delivered = spark.read.parquet(f"{sf001}/encounters.parquet").select("run_date").distinct().count()
+    assert history.select("report_date").distinct().count() == delivered
+
+
+def test_rerun_without_valid_rows_empties_the_batch(spark, src):
+    key, zone = ColumnKey.generate(), Zone(work_folder(spark, "zone-test"))
+    rows = src.raw("procedures").filter("CODE is not null")
+    batch = rows.select(BATCH_COLUMN).first()[0]
+    rows = rows.filter(F.col(BATCH_COLUMN) == batch)
+    curate_table(rows, src.contract("procedures"), key, zone)
+    again = curate_table(rows.withColumn("CODE", F.lit(None).cast("string")), src.contract("procedures"), key, zone).first()
+    assert again["read"] == again["rejected"] > 0 and again["written"] == 0
+    assert read_partitioned(spark, zone.curated("procedures")).count() == 0
 
 
 def test_latest_scan_and_named_batches(spark, src):
