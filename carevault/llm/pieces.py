@@ -30,6 +30,7 @@ from carevault.llm.texts import documents_of, unused
 SPACE = "▁"
 #: Log-probability of a byte piece.
 BYTE_SCORE = -25.0
+UNREACHED = float("-inf")
 #: Words whose ids are remembered within a task, and the longest such word.
 REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
 
@@ -38,7 +39,7 @@ class Vocabulary(NamedTuple):
     scores: dict[str, tuple[int, float]]  # piece: id and log-probability
     bytes: list[int]  # ids of the 256 byte pieces
     texts: list[bytes]  # per id, the text it stands for
-    prefixes: frozenset[str]  # all beginnings of pieces
+    tree: dict[str, tuple[float, dict]]  # pieces by character: log-probability if one ends here, what may follow
     longest: int
 
 
@@ -57,48 +58,63 @@ def load_vocabulary(path: str) -> Vocabulary:
         else:
             scores[piece] = (i, -log(10 + abs(model.get_score(i))))
             texts.append(piece.replace(SPACE, " ").encode())
-    prefixes = frozenset(p[:n] for p in scores for n in range(1, len(p) + 1))
-    return Vocabulary(scores, of_byte, texts, prefixes, max(map(len, scores)))
+    return Vocabulary(scores, of_byte, texts, _tree(scores), max(map(len, scores)))
+
+
+def _tree(scores: dict[str, tuple[int, float]]) -> dict[str, tuple[float, dict]]:
+    tree: dict[str, tuple[float, dict]] = {}
+    for piece in sorted(scores):  # beginnings come before what continues them
+        following = tree
+        for character in piece[:-1]:
+            following = following.setdefault(character, (UNREACHED, {}))[1]
+        following[piece[-1]] = (scores[piece][1], {})
+    return tree
 
 
 def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     """The ids of the best path through ``text``, as soon as they are certain."""
-    scores, prefixes, longest = vocabulary.scores, vocabulary.prefixes, vocabulary.longest
-    best: dict[int, tuple[float, int]] = {0: (0.0, 0)}  # per boundary: score, start of the last piece
-    committed, size = 0, len(text)
-    for start in range(size):
-        here = best[start][0]
-        only = here + BYTE_SCORE * len(text[start].encode())
-        if start + 1 not in best or best[start + 1][0] < only:
-            best[start + 1] = (only, start)
-        for end in range(start + 1, min(size, start + longest) + 1):
-            piece = text[start:end]
-            if piece not in prefixes:
-                break
-            found = scores.get(piece)
-            if found and (end not in best or best[end][0] < here + found[1]):
-                best[end] = (here + found[1], start)
-        if (start + 1) % longest == 0 or start + 1 == size:
-            # Every path to come passes one of the boundaries from here on.
-            alive = {start + 1} if start + 1 == size else {n for n in best if n > start}
-            while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(best[last][1])
-            meeting = at = alive.pop()
-            path = []
-            while at > committed:
-                path.append((best[at][1], at))
-                at = best[at][1]
-            for first, end in reversed(path):
-                known = scores.get(text[first:end])
-                if known:
-                    yield known[0]
-                else:
-                    yield from (vocabulary.bytes[b] for b in text[first:end].encode())
-            for n in [n for n in best if n < meeting]:
-                del best[n]
-            committed = meeting
+    size, longest = len(text), vocabulary.longest
+    base = done = 0  # the last certain boundary; starts handled so far
+    best, back = [0.0], [0]  # per boundary from ``base`` on: score, start of the last piece
+    while done < size:
+        stop = min(size, done + longest)
+        more = min(size, stop + longest) - base + 1 - len(best)
+        best += [UNREACHED] * more
+        back += [0] * more
+        for start in range(done, stop):
+            end = start - base
+            here, after, following = best[end], end + 1, vocabulary.tree
+            for character in text[start : start + longest]:
+                step = following.get(character)
+                if step is None:
+                    break
+                end += 1
+                score, following = step
+                if here + score > best[end]:
+                    best[end], back[end] = here + score, start
+            if best[after] < here + BYTE_SCORE:
+                only = here + BYTE_SCORE * len(text[start].encode())
+                if best[after] < only:
+                    best[after], back[after] = only, start
+        # Every path to come passes one of the boundaries from here on.
+        alive = {n for n in range(stop, base + len(best)) if best[n - base] > UNREACHED} if stop < size else {size}
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            alive.add(back[last - base])
+        meeting = at = alive.pop()
+        path = []
+        while at > base:
+            path.append(text[back[at - base] : at])
+            at = back[at - base]
+        for piece in reversed(path):
+            known = vocabulary.scores.get(piece)
+            if known:
+                yield known[0]
+            else:
+                yield from (vocabulary.bytes[b] for b in piece.encode())
+        best, back = best[meeting - base :], back[meeting - base :]
+        base, done = meeting, stop
 
 
 class Encoder:
