@@ -35,7 +35,7 @@ PAIR_COUNT = 50
 #: Passage lengths in words; 0 is the whole text.
 PASSAGES = (0, 1, 4, 16)
 #: Labelled documents, chosen by hash, from which the models and the regression are learned.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 200_000
 
 
 class Model(NamedTuple):
