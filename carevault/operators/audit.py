@@ -28,17 +28,6 @@ ENTRY_SCHEMA = T.StructType(
     ]
 )
 
-#: Schema a log line is parsed with; the timestamp stays text until validated.
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("role", T.StringType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("columns", T.ArrayType(T.StringType())),
-        T.StructField("allowed", T.BooleanType()),
-        T.StructField("timestamp", T.StringType()),
-    ]
-)
-
 #: ISO-8601 with a UTC offset (Z or ±HH:MM), optional fractional seconds.
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
@@ -104,31 +93,41 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     strings, allowed a boolean and timestamp ISO-8601 text with an offset;
     extra fields are ignored.
     """
-    text = F.col("line")
-    body = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    body = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
     nonblank = lines.filter(F.length(body) > 0)
-    parsed = nonblank.withColumn("_e", F.from_json(body, LINE_SCHEMA, {"mode": "PERMISSIVE"}))
-    kinds = F.from_json(body, "map<string,string>")
+    # The parser stops after the first value.  What could follow it unseen differs
+    # between the two wrappings, so a line that parses in both is one whole value.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"entry":'), body, F.lit("}")))
+    # Exploding a single value keeps it from being parsed again for every use.
+    parsed = nonblank.select("*", F.explode(F.array(F.when(alone.isNotNull(), named))).alias("_v"))
+
+    def field(name: str, kind: str) -> F.Column:
+        """The field's value when its JSON type is ``kind``, else null."""
+        value = F.try_variant_get("_v", f"$.entry.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind, F.try_variant_get("_v", f"$.entry.{name}", kind.lower()))
+
+    no_columns = F.schema_of_variant(F.try_variant_get("_v", "$.entry.columns", "variant")) == "ARRAY<VOID>"
+    columns = F.coalesce(
+        field("columns", "ARRAY<STRING>"),
+        F.when(no_columns, F.try_variant_get("_v", "$.entry.columns", "array<string>")),
+    )
+    entry = F.struct(
+        field("role", "STRING").alias("role"),
+        field("table", "STRING").alias("table"),
+        columns.alias("columns"),
+        field("allowed", "BOOLEAN").alias("allowed"),
+        field("timestamp", "STRING").alias("timestamp"),
+    )
+    parsed = parsed.select("*", F.explode(F.array(entry)).alias("_e"))
     ts_text = F.col("_e.timestamp")
     instant = F.when(ts_text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(ts_text))
-    raw_types_ok = (
-        # role and table must be JSON strings, not numbers or objects.
-        F.get_json_object(body, "$.role").isNotNull()
-        & (F.substring(F.regexp_extract(body, r'"role"\s*:\s*(.)', 1), 1, 1) == F.lit('"'))
-        & (F.substring(F.regexp_extract(body, r'"table"\s*:\s*(.)', 1), 1, 1) == F.lit('"'))
-    )
     well_formed = (
-        body.startswith("{")
-        & body.endswith("}")
-        & kinds.isNotNull()
-        & F.col("_e").isNotNull()
-        & F.col("_e.role").isNotNull()
+        F.col("_e.role").isNotNull()
         & F.col("_e.table").isNotNull()
-        & F.col("_e.columns").isNotNull()
-        & F.coalesce(F.forall("_e.columns", lambda c: c.isNotNull()), F.lit(False))
+        & F.forall("_e.columns", lambda c: c.isNotNull())
         & F.col("_e.allowed").isNotNull()
         & instant.isNotNull()
-        & raw_types_ok
     )
     flagged = parsed.withColumn("_ok", F.coalesce(well_formed, F.lit(False))).withColumn("_ts", instant)
     good = flagged.filter("_ok").select(

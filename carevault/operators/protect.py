@@ -63,19 +63,14 @@ def decrypt_phi_columns_fernet(df: DataFrame, contract: TableContract, key: Fern
 def reencrypt_phi_columns(
     df: DataFrame, contract: TableContract, old_key: ColumnKey, new_key: ColumnKey
 ) -> DataFrame:
-    """Ciphertext under ``new_key`` of the plaintext held under ``old_key``."""
+    """Ciphertext and join tokens under ``new_key`` of the plaintext held under ``old_key``."""
     crypto.redact_keys(df.sparkSession)
-    phi = contract.phi_columns_of(df)
-    return df.withColumns(
-        {
-            c: crypto.encrypt(
-                crypto.decrypt(F.col(c), old_key, cipher_context(contract, c)),
-                new_key,
-                cipher_context(contract, c),
-            )
-            for c in phi
-        }
-    )
+    plain = {c: crypto.decrypt(F.col(c), old_key, cipher_context(contract, c)) for c in contract.phi_columns_of(df)}
+    changed = {c: crypto.encrypt(value, new_key, cipher_context(contract, c)) for c, value in plain.items()}
+    if PATIENT_TOKEN in df.columns:
+        link = next(value for c, value in plain.items() if c.lower() == "patient")
+        changed[PATIENT_TOKEN] = crypto.join_token(link, new_key.token_key())
+    return df.withColumns(changed)
 
 
 def decrypt_if_allowed(

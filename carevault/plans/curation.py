@@ -16,8 +16,10 @@ batches stay in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,10 @@ from carevault.sources.tables import table
 REPORT_TABLES = ("patients", "encounters", "conditions", "medications")
 
 
+class EmptyBatch(RuntimeError):
+    """A batch date for which no table has a row to write."""
+
+
 @dataclass(frozen=True)
 class Zone:
     root: str
@@ -59,7 +65,7 @@ class Zone:
         return self.path("marts", report)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -139,7 +145,7 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
 
 def _empty_batch(empty: DataFrame, path: str) -> None:
     """Replace what an earlier run of the batch left, where there is any."""
-    if _exists(empty.sparkSession, path):
+    if folder_exists(empty.sparkSession, path):
         empty.drop(BATCH_COLUMN).write.mode("overwrite").parquet(path)
 
 
@@ -201,7 +207,7 @@ def curate_batch(src: ClinicalSource, key: ColumnKey | None, zone: Zone, run_dat
     with ThreadPoolExecutor(max_workers=len(CLINICAL_TABLES)) as pool:
         counts = dict(zip(CLINICAL_TABLES, pool.map(count, CLINICAL_TABLES)))
         if sum(c[2] for c in counts.values()) == 0:
-            raise RuntimeError(f"batch {run_date}: nothing to write")
+            raise EmptyBatch(f"batch {run_date}: nothing to write")
         list(pool.map(write, CLINICAL_TABLES))
     return spark.createDataFrame(
         [(t, int(r), int(w), int(j), int(w)) for t, (r, j, w) in counts.items()],
@@ -287,6 +293,18 @@ def scan_latest(spark: SparkSession, zone: Zone, table: str, run_date: str | Non
     return df.filter(F.col(BATCH_COLUMN) == run_date)
 
 
+def write_mart(spark: SparkSession, zone: Zone, name: str, report: DataFrame, report_date: str) -> DataFrame:
+    """Store a report under its date, replacing only that date's, and return the stored rows in order."""
+    target = f"{zone.mart(name)}/{BATCH_COLUMN}={report_date}"
+    report.write.mode("overwrite").parquet(target)
+    return spark.read.schema(report.schema).parquet(target).orderBy(*marts.report_order(name))
+
+
+def today() -> str:
+    """Today's UTC date, the date of reports built now."""
+    return datetime.now(timezone.utc).date().isoformat()
+
+
 def build_marts(spark: SparkSession, zone: Zone, token_key: bytes, report_date: str) -> DataFrame:
     """Build the three reports from the stored zone and write them under ``report_date``.
 
@@ -298,7 +316,7 @@ def build_marts(spark: SparkSession, zone: Zone, token_key: bytes, report_date:
     encounters = read_partitioned(spark, zone.curated("encounters"))
     conditions = read_partitioned(spark, zone.curated("conditions"))
     medications = read_partitioned(spark, zone.curated("medications"))
-    current_encounters = quality.latest_per_key(encounters, ["Id"])
+    current_encounters = quality.latest_per_key(encounters.select("Id", BATCH_COLUMN, "START"), ["Id"])
     reports = {
         "condition_prevalence": marts.condition_prevalence(conditions, marts.current_patients_zone(patients), token_key),
         "encounter_volume": marts.encounter_volume(current_encounters),
@@ -306,9 +324,7 @@ def build_marts(spark: SparkSession, zone: Zone, token_key: bytes, report_date:
     }
     rows = []
     for name, df in reports.items():
-        target = f"{zone.mart(name)}/{BATCH_COLUMN}={report_date}"
-        df.write.mode("overwrite").parquet(target)
-        rows.append((name, spark.read.parquet(target).count()))
+        rows.append((name, write_mart(spark, zone, name, df, report_date).count()))
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
@@ -395,8 +411,7 @@ def _zone_with_report_tables(spark: SparkSession, folder: str) -> tuple[Zone, Co
 def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the report tables into a new zone and build the reports under today's UTC date."""
     zone, key = _zone_with_report_tables(spark, folder)
-    today = spark.range(1).select(F.date_format(F.current_date(), "yyyy-MM-dd")).collect()[0][0]
-    return build_marts(spark, zone, key.token_key(), today)
+    return build_marts(spark, zone, key.token_key(), today())
 
 
 def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,7 +423,7 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     report = marts.medication_trend(read_partitioned(spark, zone.curated("medications")))
     for d in ("2000-01-01", "2000-01-02"):
         report.write.mode("overwrite").parquet(f"{zone.mart('medication_trend')}/{BATCH_COLUMN}={d}")
-    return marts.mart_preview(read_mart(spark, zone, "medication_trend"), marts.medication_trend_order())
+    return marts.mart_preview(read_mart(spark, zone, "medication_trend"), marts.report_order("medication_trend"))
 
 
 def reject_summary(spark: SparkSession, zone: Zone, tables=CLINICAL_TABLES) -> DataFrame:
@@ -460,6 +475,23 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def swap_folders(spark: SparkSession, swaps: list[tuple[str, str, str]]) -> None:
+    """For each (current, staged, retired): retire the current folder and put the staged one in its place.
+
+    When a rename fails, those already done are taken back.
+    """
+    done: list[tuple[str, str]] = []
+    try:
+        for current, staged, retired in swaps:
+            for source, target in ((current, retired), (staged, current)):
+                move_folder(spark, source, target)
+                done.append((source, target))
+    except Exception:
+        for source, target in reversed(done):
+            move_folder(spark, target, source)
+        raise
+
+
 def _file_count(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -487,8 +519,7 @@ def compact_table(spark: SparkSession, zone: Zone, table: str) -> str:
     staging = f"{path}.compacting-{suffix}"
     retired = f"{path}.retired-{suffix}"
     stored.hint("rebalance", BATCH_COLUMN).write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
-    move_folder(spark, path, retired)
-    move_folder(spark, staging, path)
+    swap_folders(spark, [(path, staging, retired)])
     return retired
 
 
@@ -530,59 +561,82 @@ def mart_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_mart_history(spark, zone, "encounter_volume")
 
 
-def erase_patient(spark: SparkSession, zone: Zone, tables: list[str], patient_id: str, token_key: bytes) -> DataFrame:
-    """Remove one patient's rows from curated tables without decrypting anything.
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(s.getPath().toString()) for s in found or [])
+
+
+def _replace_with(rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Write ``rows`` over the files that they are read from.
 
-    Patients are matched on the plaintext ``Id`` (not PHI); child rows on the
-    stored join token of their patient link, computed from the Id with the
-    token key, in the curated and reject zones and in current tables alike
-    (a current table gets a new version without the patient).  Only the batch
-    partitions that hold the patient are rewritten:
-    each is written without the patient's rows into a staging folder and
-    swapped in by rename, so every other row and partition is left byte for
-    byte.  Returns (table, rows_before, rows_after).
+    They are staged first; the staging folder is removed once they are in place.
     """
-    token = spark.range(1).select(join_token(F.lit(patient_id), token_key).alias("t")).collect()[0]["t"]
+    spark = rows.sparkSession
+    staging = work_folder(spark, "erasing")
+    rows.write.parquet(staging)
+    write(spark.read.schema(rows.schema).parquet(staging))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def erase_patient(
+    spark: SparkSession, zone: Zone, tables: list[str], patient_id: str, *token_keys: bytes
+) -> DataFrame:
+    """Remove one patient's rows from every stored copy of the tables, without decrypting anything.
+
+    Patients are matched on the plaintext ``Id`` (not PHI), child rows on the
+    stored join token of their patient link.  Copies retired by a key rotation
+    hold tokens of the earlier key, so pass the token keys of all keys whose
+    copies are still kept.  Curated rows, rejects, all versions of current
+    tables and retired copies are covered.  Only batches that hold the patient
+    are rewritten, and every other row stays as it was, byte for byte; a
+    current table gets a new version first, so its readers never see a gap.
+    Returns (table, rows_before, rows_after).
+    """
+    tokens = [spark.range(1).select(join_token(F.lit(patient_id), k).alias("t")).collect()[0]["t"] for k in token_keys]
+
+    def matching(rows: DataFrame, name: str) -> F.Column | None:
+        if name == "patients" and "Id" in rows.columns:
+            return F.col("Id").eqNullSafe(F.lit(patient_id))
+        if protect.PATIENT_TOKEN in rows.columns:
+            return F.coalesce(F.col(protect.PATIENT_TOKEN).isin(tokens), F.lit(False))
+        return None
+
+    def erase_batches(path: str, name: str) -> None:
+        rows = read_partitioned(spark, path)
+        match = matching(rows, name)
+        held = [r[0] for r in rows.filter(match).select(BATCH_COLUMN).distinct().collect()]
+        if not held:
+            return
+        kept = rows.filter(F.col(BATCH_COLUMN).isin(held) & ~match)
+        left = {r[0] for r in kept.select(BATCH_COLUMN).distinct().collect()}
+        _replace_with(kept, lambda staged: _write_batches(staged, path))
+        for d in set(held) - left:
+            _empty_batch(kept.limit(0), f"{path}/{BATCH_COLUMN}={d}")
+
     counts = []
-    targets = [(t, zone.curated(t)) for t in tables] + [
-        (f"{t} rejects", zone.rejects(t)) for t in tables if _exists(spark, zone.rejects(t))
-    ]
-    for label, path in targets:
-        t = label.split(" ")[0]
-        stored = read_partitioned(spark, path)
-        if t == "patients" and "Id" in stored.columns:
-            match = F.col("Id").eqNullSafe(F.lit(patient_id))
-        elif protect.PATIENT_TOKEN in stored.columns:
-            match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
-        else:
-            continue
-        before = stored.count()
-        affected = [r[0] for r in stored.filter(match).select(BATCH_COLUMN).distinct().collect()]
-        suffix = uuid.uuid4().hex[:12]
-        staging = f"{path}.erasing-{suffix}"
-        if affected:
-            kept = stored.filter(F.col(BATCH_COLUMN).isin(affected) & ~match)
-            kept.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
-            for d in affected:
-                part = f"{BATCH_COLUMN}={d}"
-                move_folder(spark, f"{path}/{part}", f"{path}.retired-{suffix}-{part}")
-                if _exists(spark, f"{staging}/{part}"):
-                    move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
-        counts.append((label, before, read_partitioned(spark, path).count()))
-    for t in tables:
-        current = read_current(spark, zone, t)
-        if current is None:
-            continue
-        if t == "patients" and "Id" in current.columns:
-            match = F.col("Id").eqNullSafe(F.lit(patient_id))
-        elif protect.PATIENT_TOKEN in current.columns:
-            match = F.col(protect.PATIENT_TOKEN).eqNullSafe(F.lit(token))
-        else:
+    for name in tables:
+        for label, path in ((name, zone.curated(name)), (f"{name} rejects", zone.rejects(name))):
+            if not folder_exists(spark, path) or matching(read_partitioned(spark, path), name) is None:
+                continue
+            before = read_partitioned(spark, path).count()
+            for copy in [path, *_folders(spark, f"{path}.retired-*")]:
+                erase_batches(copy, name)
+            counts.append((label, before, read_partitioned(spark, path).count()))
+        current = read_current(spark, zone, name)
+        if current is None or matching(current, name) is None:
             continue
-        versions = _versions(spark, zone.current(t))
-        target = f"{zone.current(t)}/version={versions[-1] + 1}"
-        current.filter(~match).write.mode("errorifexists").parquet(target)
-        counts.append((f"{t} current", current.count(), spark.read.parquet(target).count()))
+        earlier = _folders(spark, f"{zone.current(name)}/version=*") + _folders(spark, f"{zone.current(name)}.retired-*/version=*")
+        target = f"{zone.current(name)}/version={_versions(spark, zone.current(name))[-1] + 1}"
+        current.filter(~matching(current, name)).write.mode("overwrite").parquet(target)
+        counts.append((f"{name} current", current.count(), spark.read.parquet(target).count()))
+        for version in earlier:
+            rows = spark.read.schema(current.schema).parquet(version)
+            if rows.filter(matching(rows, name)).limit(1).count():
+                _replace_with(
+                    rows.filter(~matching(rows, name)), lambda staged, to=version: staged.write.mode("overwrite").parquet(to)
+                )
     return spark.createDataFrame(counts, "table string, rows_before bigint, rows_after bigint")
 
 
@@ -651,13 +705,13 @@ def full_batch_run(
         try:
             landed = landing_jobs.land(files.join(mine, "delivery", "left_semi"), raw_root)
             rows += [("ingest", r["delivery"], int(r["files_loaded"])) for r in landed.collect()]
-        except RuntimeError:
+        except landing_jobs.NothingToLand:
             dated = plan.filter(F.col("run_date") == run_date).collect()
             rows += [("ingest", r["delivery"], 0) for r in dated]
             return spark.createDataFrame(rows, schema)
     try:
         curated = curate_batch(src, key, zone, run_date).collect()
-    except RuntimeError:
+    except EmptyBatch:
         rows += [("curate", t, 0) for t in CLINICAL_TABLES]
         return spark.createDataFrame(rows, schema)
     rows += [("curate", r["table"], int(r["written"])) for r in curated]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES
 from carevault.operators import clinical, linkage, marts, profiling
 from carevault.operators.protect import PATIENT_TOKEN
-from carevault.plans.workspace import checkpoint_dir, session_key
+from carevault.plans.curation import Zone, today, write_mart
+from carevault.plans.workspace import checkpoint_dir, session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
 
 CHILD_TABLES = ("conditions", "medications", "observations", "procedures")
@@ -27,12 +28,21 @@ def _zone_current_patients(src: ClinicalSource, key) -> DataFrame:
 # The three reports and their variants -------------------------------------------------
 
 
-def mart_condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+def _publish(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Store a report in a new zone under today's date and return what is stored."""
+    return write_mart(spark, Zone(work_folder(spark, "zone")), name, report, today())
+
+
+def condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
     return marts.condition_prevalence(src.zone("conditions", key), _zone_current_patients(src, key), key.token_key())
 
 
+def mart_condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return _publish(spark, "condition_prevalence", condition_prevalence(spark, folder))
+
+
 def condition_distinct_patients_by_age(spark: SparkSession, folder: str) -> DataFrame:
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
@@ -46,7 +56,7 @@ def join_conditions_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_encounter_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.encounter_volume(ClinicalSource(spark, folder).current("encounters"))
+    return _publish(spark, "encounter_volume", marts.encounter_volume(ClinicalSource(spark, folder).current("encounters")))
 
 
 def encounter_volume_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +67,14 @@ def encounter_volume_history(spark: SparkSession, folder: str) -> DataFrame:
     return marts.encounter_volume_history(curated, batches)
 
 
-def mart_medication_trend(spark: SparkSession, folder: str) -> DataFrame:
+def medication_trend(spark: SparkSession, folder: str) -> DataFrame:
     return marts.medication_trend(ClinicalSource(spark, folder).curated("medications"))
 
 
+def mart_medication_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _publish(spark, "medication_trend", medication_trend(spark, folder))
+
+
 def medication_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return marts.medication_monthly_trend(ClinicalSource(spark, folder).curated("medications"))
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, Catalog
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import access, audit, protect
-from carevault.plans.curation import Zone, curate_table, curate_tables, move_folder, read_partitioned
+from carevault.plans.curation import (
+    Zone, curate_table, curate_tables, folder_exists, read_current, read_partitioned, swap_folders,
+)
 from carevault.plans.workspace import session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
 from carevault.sources.tables import table
@@ -157,25 +159,35 @@ def phi_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     return protect.fail_on_leaks(protect.phi_leak_scan(stored, needles))
 
 
-def rotate_key(spark: SparkSession, zone: Zone, table_name: str, catalog: Catalog, old: ColumnKey, new: ColumnKey) -> str:
-    """Re-encrypt a curated table under ``new`` and switch the zone to it; return the retired folder.
+def rotate_key(
+    spark: SparkSession, zone: Zone, tables: list[str], catalog: Catalog, old: ColumnKey, new: ColumnKey
+) -> dict[str, str]:
+    """Re-encrypt tables under ``new`` and switch the zone to them; return the retired folder of each folder.
 
-    Every partition is re-encrypted into a staging folder first.  A value
-    that fails to decrypt under ``old`` fails that job, and the table is left
-    exactly as it was.  Only after the whole table is written are the folders
-    switched by two renames (metadata operations); the old ciphertext is kept
-    in the returned folder until its owner removes it.
+    Curated rows, rejects and current tables are rotated.  Name all tables that
+    are joined with each other: join tokens depend on the key too.  Everything
+    is written into staging folders first, so a value that fails to decrypt
+    under ``old`` leaves the zone as it was.  The folders are then switched by
+    renames, which are taken back when one fails.  The old ciphertext stays in
+    the retired folders until its owner removes it.
     """
-    contract = catalog.contract(table_name)
-    current_path = zone.curated(table_name)
-    current = read_partitioned(spark, current_path)
-    rotated = protect.reencrypt_phi_columns(current, contract, old, new)
     suffix = uuid.uuid4().hex[:12]
-    staging = f"{current_path}.rotating-{suffix}"
-    retired = f"{current_path}.retired-{suffix}"
-    rotated.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staging)
-    move_folder(spark, current_path, retired)
-    move_folder(spark, staging, current_path)
+    staged = []
+    for name in tables:
+        contract = catalog.contract(name)
+        for path in (zone.curated(name), zone.rejects(name)):
+            rows = read_partitioned(spark, path) if folder_exists(spark, path) else None
+            if rows is not None and rows.limit(1).count():
+                rotated = protect.reencrypt_phi_columns(rows, contract, old, new)
+                rotated.write.partitionBy(BATCH_COLUMN).parquet(f"{path}.rotating-{suffix}")
+                staged.append(path)
+        current = read_current(spark, zone, name)
+        if current is not None:
+            path = zone.current(name)
+            protect.reencrypt_phi_columns(current, contract, old, new).write.parquet(f"{path}.rotating-{suffix}/version=0")
+            staged.append(path)
+    retired = {path: f"{path}.retired-{suffix}" for path in staged}
+    swap_folders(spark, [(path, f"{path}.rotating-{suffix}", retired[path]) for path in staged])
     return retired
 
 
@@ -186,5 +198,5 @@ def rotate_encryption_key(spark: SparkSession, folder: str) -> DataFrame:
     new = ColumnKey.generate()
     zone = Zone(work_folder(spark, "zone"))
     curate_table(src.raw("patients"), src.contract("patients"), old, zone)
-    rotate_key(spark, zone, "patients", src.catalog, old, new)
+    rotate_key(spark, zone, ["patients"], src.catalog, old, new)
     return protect.drop_helpers(read_partitioned(spark, zone.curated("patients"))).select(*src.raw("patients").columns)

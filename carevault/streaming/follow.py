@@ -14,9 +14,10 @@ processing-time trigger for a long-lived stream.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,7 @@ from carevault.functions import batch
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import audit, landing, marts, quality
 from carevault.plans.curation import Zone, curate_table, read_partitioned
-from carevault.plans.landing import land, landed_dates
+from carevault.plans.landing import NothingToLand, land
 
 AUDIT_LINE_SCHEMA = "log_file string, line_no bigint, line string"
 
@@ -178,60 +179,46 @@ def follow_landing(
     staging: str,
     outcomes: str,
     checkpoint: str,
-    quiet_seconds: int = 3600,
-    final: bool = False,
+    ended: DataFrame | None = None,
 ) -> None:
     """Land deliveries as their files arrive, each exactly once.
 
-    Arriving files are staged.  A delivery is complete once the newest file
-    seen is at least ``quiet_seconds`` newer than its own newest file (or,
-    with ``final``, when the input has ended).  A complete delivery is decided
-    only after every earlier-starting delivery of the same date is complete,
-    so outcomes match landing all deliveries at once.  Decisions are recorded
-    per micro-batch and never taken twice.
+    Arriving files are staged.  ``ended`` lists the deliveries (column
+    ``delivery``) whose senders have finished; None says that all have.  A
+    delivery is decided once it and every delivery that started before it have
+    ended, so outcomes match landing all deliveries at once.  A delivery that
+    was landed just before a stop, without its outcome recorded, is landed
+    again under its date.
     """
     stream = spark.readStream.schema(schema).parquet(source)
 
-    def decide(batch_id: int) -> None:
-        staged = _read_or_empty(spark, staging, schema).drop("arrival")
-        decided = _read_or_empty(spark, outcomes, "delivery string").select("delivery")
-        # Only undecided deliveries are planned; dates landed earlier are known from their manifests.
-        pending = staged.join(decided, "delivery", "left_anti")
-        if pending.limit(1).count() == 0:
-            return
-        newest = staged.agg(F.max("modified_at")).collect()[0][0]
-        plan = landing.ingest_plan(pending, landed_dates(spark, raw_root))
-        per = pending.groupBy("delivery").agg(F.max("modified_at").alias("_last"))
-        complete = per.select(
-            "delivery",
-            (F.lit(final) | (F.unix_timestamp(F.lit(newest)) - F.unix_timestamp("_last") >= quiet_seconds)).alias("_done"),
-        )
-        status = plan.join(complete, "delivery")
-        earlier = Window.partitionBy("run_date").orderBy("_first", "delivery").rowsBetween(Window.unboundedPreceding, 0)
-        ready = status.withColumn("_ready", F.min(F.col("_done").cast("int")).over(earlier) == 1).filter("_ready")
-        todo = ready.select("delivery")
-        if todo.limit(1).count() == 0:
-            return
-        files = pending.join(todo, "delivery", "left_semi")
-        landed = land_quietly(files, raw_root)
-        landed.write.mode("overwrite").parquet(f"{outcomes}/decided={batch_id}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def stage(batch: DataFrame, batch_id: int) -> None:
         batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{staging}/arrival={batch_id}")
-        decide(batch_id)
 
-    run_available(stream, handle, checkpoint, "landing_follow")
-    if final:
-        last = (_subfolders(spark, staging, "arrival") or [0])[-1]
-        decide(last + 1_000_000)
+    run_available(stream, stage, checkpoint, "landing_follow")
+    staged = _read_or_empty(spark, staging, schema).drop("arrival")
+    decided = _read_or_empty(spark, outcomes, "delivery string").select("delivery")
+    pending = staged.join(decided, "delivery", "left_anti")
+    if ended is not None:
+        pending = _before_first_open(pending, ended)
+    if pending.limit(1).count() == 0:
+        return
+    try:
+        landed = land(pending, raw_root, resume=True)
+    except NothingToLand:
+        landed = landing.ingest_plan(pending).drop("_first")
+    landed.write.parquet(f"{outcomes}/decided=run-{uuid.uuid4().hex}")
 
 
-def land_quietly(files: DataFrame, raw_root: str) -> DataFrame:
-    """Land ``files`` like a batch landing, without failing when none loads."""
-    try:
-        return land(files, raw_root)
-    except RuntimeError:
-        return landing.ingest_plan(files, landed_dates(files.sparkSession, raw_root)).drop("_first")
+def _before_first_open(files: DataFrame, ended: DataFrame) -> DataFrame:
+    """Files of the deliveries that started before every delivery still open."""
+    starts = files.groupBy("delivery").agg(F.min(F.unix_micros("modified_at")).alias("start"))
+    place = F.struct("start", "delivery")
+    still_open = starts.join(ended, "delivery", "left_anti").agg(F.min(place).alias("first")).collect()[0]["first"]
+    if still_open is None:
+        return files
+    first = F.struct(F.lit(still_open["start"]).cast("long").alias("start"), F.lit(still_open["delivery"]).alias("delivery"))
+    return files.join(starts.filter(place < first), "delivery", "left_semi")
 
 
 def landing_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
@@ -259,7 +246,7 @@ def follow_encounter_volume(
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     rows = quality.validate_required(
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source).select(*schema.fieldNames()),
+        spark.readStream.schema(schema).parquet(source).select(*schema.fieldNames()),
         contract,
     ).select("Id", BATCH_COLUMN, "START")
     moves = rows.groupBy("Id").applyInPandasWithState(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from carevault.contracts import BATCH_COLUMN
 from carevault.functions.crypto import ColumnKey
-from carevault.operators import protect, quality
+from carevault.operators import landing, marts, protect, quality
 from carevault.plans import reporting, serving
 from carevault.plans.serving import serve
 from carevault.plans.workspace import session_key, work_folder
 from carevault.sources.clinical import ClinicalSource
+from carevault.sources.tables import table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow")
 CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -38,7 +39,7 @@ def test_curation_runs_without_python(spark, sf001):
 
 def test_reports_never_decrypt_or_show_the_key(spark, sf001):
     key = session_key(spark)
-    for fn in (reporting.mart_condition_prevalence, reporting.condition_distinct_patients_by_age, reporting.mart_medication_trend):
+    for fn in (reporting.condition_prevalence, reporting.condition_distinct_patients_by_age, reporting.medication_trend):
         plan = _plan(fn(spark, sf001))
         assert "aesdecrypt" not in plan.lower().replace("_", "")
         assert key.material.hex().upper() not in plan.upper()
@@ -63,9 +64,19 @@ def test_batch_filter_reaches_the_scan(spark, sf001):
 
 
 def test_reports_read_only_needed_columns(spark, sf001):
-    plan = _plan(reporting.mart_medication_trend(spark, sf001))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][-1]
-    assert "TOTALCOST" not in scan or "DESCRIPTION" in scan
+    src = ClinicalSource(spark, sf001)
+    stored = src.raw("encounters").select("Id", BATCH_COLUMN, "START", "PATIENT")
+    plan = _plan(marts.encounter_volume(quality.latest_per_key(stored.select("Id", BATCH_COLUMN, "START"), ["Id"])))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan parquet" in line]
+    assert scans and not any("PATIENT" in line for line in scans)
+
+
+def test_manifests_shuffle_no_file_contents(spark, sf001):
+    files = table(spark, sf001, "landed_files")
+    for frame in (landing.manifest_row_counts(files), landing.manifest_checksums(files), landing.manifests(files)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+        assert grouped and not any("first(content" in line for line in grouped)
 
 
 @pytest.mark.parametrize(

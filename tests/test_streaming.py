@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carevault.contracts import BATCH_COLUMN
-from carevault.operators import audit, marts
+from carevault.operators import audit, landing, marts
+from carevault.plans.landing import land
 from carevault.plans.workspace import work_folder
 from carevault.sources.clinical import ClinicalSource
 from carevault.sources.tables import table
@@ -45,3 +46,39 @@ def test_encounter_report_stream_equals_rebuild(spark, odd):
     )
     expected = marts.encounter_volume(src.current("encounters"))
     assert _rows(follow.encounter_volume_report(spark, f"{root}/report")) == _rows(expected)
+
+
+def _follow(spark, files, root, ended=None):
+    follow.follow_landing(
+        spark, f"{root}/source/*", files.schema, f"{root}/raw", f"{root}/staging", f"{root}/outcomes", f"{root}/ck", ended
+    )
+
+
+def test_landing_follow_waits_for_the_end_of_a_delivery(spark):
+    # Made up for this test: one delivery whose files arrive hours apart, and a later one of the same date.
+    files = spark.createDataFrame(
+        [
+            ("first", "2024-01-05", "2024-01-05 01:00:00", "patients.csv", bytearray(b"Id\n1\n")),
+            ("second", "2024-01-05", "2024-01-05 03:00:00", "patients.csv", bytearray(b"Id\n2\n")),
+            ("first", "2024-01-05", "2024-01-05 09:00:00", "encounters.csv", bytearray(b"Id\n3\n")),
+        ],
+        "delivery string, run_date string, modified_at string, file_name string, content binary",
+    ).withColumn("modified_at", F.to_timestamp("modified_at"))
+    root = work_folder(spark, "landing-follow-test")
+    files.filter("file_name = 'patients.csv'").write.parquet(f"{root}/source/part0")
+    _follow(spark, files, root, spark.createDataFrame([("second",)], "delivery string"))
+    assert follow.landing_outcomes(spark, f"{root}/outcomes").count() == 0
+    files.filter("file_name = 'encounters.csv'").write.parquet(f"{root}/source/part1")
+    _follow(spark, files, root)
+    got = {r.delivery: (r.outcome, r.files_loaded) for r in follow.landing_outcomes(spark, f"{root}/outcomes").collect()}
+    assert got == {"first": ("loaded", 2), "second": ("skipped_existing", 1)}
+
+
+def test_landing_follow_after_a_stop_before_the_outcome(spark, odd):
+    files = table(spark, odd, "landed_files")
+    root = work_folder(spark, "landing-stop-test")
+    files.write.parquet(f"{root}/source/part0")
+    land(files, f"{root}/raw")  # all files and manifests are in place, no outcome is recorded
+    for _ in range(2):
+        _follow(spark, files, root)
+    assert _rows(follow.landing_outcomes(spark, f"{root}/outcomes")) == _rows(landing.ingest_plan(files).drop("_first"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carevault.contracts import BATCH_COLUMN
 from carevault.functions.crypto import ColumnKey
-from carevault.operators import protect, quality
+from carevault.operators import marts, protect, quality
 from carevault.plans import curation, serving
 from carevault.plans.curation import Zone, curate_table, read_partitioned
 from carevault.plans.workspace import work_folder
@@ -94,10 +94,10 @@ def test_key_rotation_keeps_plaintext(spark, src):
     old, new = ColumnKey.generate(), ColumnKey.generate()
     zone = Zone(work_folder(spark, "zone-test"))
     curate_table(src.raw("patients"), src.contract("patients"), old, zone)
-    retired = serving.rotate_key(spark, zone, "patients", src.catalog, old, new)
+    retired = serving.rotate_key(spark, zone, ["patients"], src.catalog, old, new)
     rotated = read_partitioned(spark, zone.curated("patients"))
     contract = src.contract("patients")
-    before = protect.decrypt_phi_columns(read_partitioned(spark, retired), contract, old)
+    before = protect.decrypt_phi_columns(read_partitioned(spark, retired[zone.curated("patients")]), contract, old)
     after = protect.decrypt_phi_columns(rotated, contract, new)
     cols = [c for c in before.columns if c not in protect.HELPER_COLUMNS]
     assert sorted(map(tuple, after.select(*cols).collect()), key=repr) == sorted(map(tuple, before.select(*cols).collect()), key=repr)
@@ -111,7 +111,7 @@ def test_failed_rotation_leaves_the_table(spark, src):
     curate_table(src.raw("patients"), src.contract("patients"), old, zone)
     before = sorted(map(tuple, read_partitioned(spark, zone.curated("patients")).collect()), key=repr)
     with pytest.raises(Exception):
-        serving.rotate_key(spark, zone, "patients", src.catalog, wrong, new)
+        serving.rotate_key(spark, zone, ["patients"], src.catalog, wrong, new)
     after = sorted(map(tuple, read_partitioned(spark, zone.curated("patients")).collect()), key=repr)
     assert after == before
 
@@ -287,3 +287,56 @@ def test_erasure_reaches_current_tables(spark, src):
     assert out["encounters current"].rows_after < out["encounters current"].rows_before
     current = protect.decrypt_phi_columns(protect.drop_helpers(curation.read_current(spark, zone, "encounters")), src.contract("encounters"), key)
     assert current.filter(F.col("PATIENT") == victim).count() == 0
+
+
+def _prevalence(spark, zone, key):
+    patients = marts.current_patients_zone(read_partitioned(spark, zone.curated("patients")))
+    rows = marts.condition_prevalence(read_partitioned(spark, zone.curated("conditions")), patients, key.token_key())
+    return rows.collect()
+
+
+def test_rotation_keeps_joined_reports_and_a_failed_switch_is_taken_back(spark, src, monkeypatch):
+    old, new = ColumnKey.generate(), ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    tables = ["patients", "conditions"]
+    curation.curate_tables({t: src.raw(t) for t in tables}, {t: src.contract(t) for t in tables}, old, zone)
+    before = _prevalence(spark, zone, old)
+    assert before
+
+    move, moved = curation.move_folder, []
+
+    def fail_third(session, source, target):
+        moved.append(source)
+        if len(moved) == 3:
+            raise OSError("made up for this test")
+        move(session, source, target)
+
+    monkeypatch.setattr(curation, "move_folder", fail_third)
+    with pytest.raises(OSError):
+        serving.rotate_key(spark, zone, tables, src.catalog, old, new)
+    monkeypatch.undo()
+    assert _prevalence(spark, zone, old) == before
+
+    serving.rotate_key(spark, zone, tables, src.catalog, old, new)
+    assert _prevalence(spark, zone, new) == before
+
+
+def test_erasure_reaches_retired_copies_and_earlier_versions(spark, src):
+    old, new = ColumnKey.generate(), ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    curation.curate_tables({"patients": src.raw("patients")}, {"patients": src.contract("patients")}, old, zone)
+    for _ in range(2):
+        curation.upsert_current(spark, zone, "patients", read_partitioned(spark, zone.curated("patients")), ["Id"])
+    curation.compact_table(spark, zone, "patients")
+    serving.rotate_key(spark, zone, ["patients"], src.catalog, old, new)
+    every_file = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+    kept = [f"{zone.root}/curated", f"{zone.root}/rejects", f"{zone.root}/current"]
+    victim = src.current("patients").agg(F.min("Id")).first()[0]
+    stored = every_file.parquet(*kept)
+    others = stored.filter(~F.col("Id").eqNullSafe(victim)).count()
+    assert stored.filter(F.col("Id") == victim).count() > 3
+    curation.erase_patient(spark, zone, ["patients"], victim, new.token_key(), old.token_key())
+    after = every_file.parquet(*kept)
+    assert after.filter(F.col("Id") == victim).count() == 0
+    # The current table has one more version, which holds everyone else.
+    assert after.count() == others + curation.read_current(spark, zone, "patients").count()
