@@ -3,8 +3,12 @@
 Two word models are learned, one from toxic and one from ordinary documents.
 A word's probability is its discounted number of different left neighbours
 (its continuation count), topped up from counts shared by both classes, so a
-word too rare to say anything has the same probability in both.  Frequent word
-pairs get their own discounted probability, backing off to the word's.
+word too rare to say anything has the same probability in both.  Every word pair has
+its own discounted probability in the same way: what the discount takes away is
+dealt by counts of the pair that both classes share, times the word's ratio.  How
+much a first word has to deal depends on the size of its class, not on toxicity,
+so probabilities are compared in units of it; a pair not seen before then counts
+as its second word.
 
 A text is judged by length-normalised log-likelihood ratios: over the whole
 text and over its most toxic passages of a few fixed lengths.  A logistic
@@ -21,28 +25,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carevault.llm.texts import WORD_BYTES, documents_of, held_out, mix, text_rows, word_hashes
+from carevault.plans.workspace import stored
 
-#: Subtracted from every count above zero.
+#: Subtracted from every count above zero; from those of pairs more, where most pairs occur once.
 DISCOUNT = 0.75
-#: Most frequent words kept in the model, and pairs seen at least so often (at most as many again).
-MODEL_WORDS = 1 << 18
-PAIR_COUNT = 50
+#: Model entries that every task can hold (12 bytes each); a larger model is dealt to parts of at most so many.
+HELD_ENTRIES, PART_ENTRIES = 20_000_000, 1 << 21
+#: Bytes of text that look up their entries of a dealt model together.
+BLOCK_BYTES = 32 << 20
+#: Rows of a table that is sent to every executor for a join.
+SMALL_ROWS = 1 << 20
 #: Passage lengths in words; 0 is the whole text.
 PASSAGES = (0, 1, 4, 16)
-#: Labelled documents, chosen by hash, from which the models and the regression are learned.
-TRAINING_ROWS = 200_000
 
 
 class Model(NamedTuple):
-    words: np.ndarray  # sorted hashes
-    word_ratio: np.ndarray
-    pairs: np.ndarray  # sorted hashes
-    pair_ratio: np.ndarray
+    keys: np.ndarray  # sorted hashes of words and word pairs
+    ratio: np.ndarray
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -73,52 +77,49 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _per_class(counted: DataFrame, *keys: str, least: int = 1) -> DataFrame:
-    """Token counts (n0, n1) and numbers of different neighbours (t0, t1); the most frequent keys."""
-    n = [F.coalesce(F.sum(F.when(F.col("label") == c, F.col("n"))), F.lit(0)).alias(f"n{c}") for c in (0, 1)]
-    t = [F.count(F.when(F.col("label") == c, 1)).alias(f"t{c}") for c in (0, 1)]
-    both = F.col("n0") + F.col("n1")
-    return counted.groupBy(*keys).agg(*n, *t).filter(both >= least).orderBy(both.desc(), *keys).limit(MODEL_WORDS)
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, to be sent to every executor if it is small enough."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
 
 
-def train(labelled: DataFrame) -> Model:
-    """Both language models, as log-likelihood ratios, from (text, label) rows."""
+def _log_ratios(size: int, total: np.ndarray, kinds: np.ndarray, discount: float):
+    """(key, ratio) of words and pairs from their counts per class."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = lambda c: batch[c].fill_null(0).to_numpy(zero_copy_only=False)
+            n, seen, followers, continued = (np.stack([column(f"{c}0"), column(f"{c}1")]).astype(float) for c in "nsft")
+            shared = (continued.sum(axis=0) + 1) / (total.sum() + size + 1)
+            # A class without any text keeps all its weight for the shared counts.
+            left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+            chance = np.maximum(continued - DISCOUNT, 0) / np.maximum(total, 1) + left * shared
+            dealt = np.where(seen > 0, discount * followers, 1)
+            pair = np.maximum(n - discount, 0) / dealt + chance / shared * n.sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+            alone = batch["before"].is_null().to_numpy(zero_copy_only=False)
+            p = np.where(alone, chance, pair)
+            before, word = column("before").view(np.uint64), column("word").view(np.uint64)
+            key = np.where(alone, word, _pair(before, word)).view(np.int64)
+            yield pa.record_batch([pa.array(key), pa.array(np.log(p[1] / p[0]).astype(np.float32))], ["key", "ratio"])
+
+    return compute
+
+
+def train(labelled: DataFrame) -> DataFrame:
+    """Both language models, as (key, ratio) rows of log-likelihood ratios, from (text, label) rows."""
     counted = labelled.select("text", "label").mapInArrow(_pair_counts, "label int, before long, word long, n long")
-    counted = counted.groupBy("label", "before", "word").agg(F.sum("n").alias("n"))
-    words = _per_class(counted, "word").withColumn("before", F.lit(None).cast("long"))
-    histories = _per_class(counted, "before").withColumn("word", F.lit(None).cast("long"))
-    pairs = _per_class(counted, "before", "word", least=PAIR_COUNT)
-    table = words.unionByName(histories).unionByName(pairs).toArrow()
-    before, word = table["before"], table["word"]
-
-    def rows(keep) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        part = table.filter(keep)
-        key = lambda c: part[c].fill_null(0).to_numpy().view(np.uint64)
-        pick = lambda a, b: np.stack([part[a].to_numpy(), part[b].to_numpy()]).astype(float)
-        return key("before"), key("word"), pick("n0", "n1"), pick("t0", "t1")
-
-    _, word_key, _, continued = rows(before.is_null())
-    order = np.argsort(word_key)
-    word_key, continued = word_key[order], continued[:, order]
-    total = np.maximum(continued.sum(axis=1, keepdims=True), 1)
-    shared = (continued.sum(axis=0) + 1) / (continued.sum() + len(word_key) + 1)
-    left = DISCOUNT * (continued > 0).sum(axis=1, keepdims=True) / total
-    # A class without any text keeps all its weight for the shared counts.
-    chance = np.maximum(continued - DISCOUNT, 0) / total + np.where(continued.sum(axis=1, keepdims=True) > 0, left, 1) * shared
-
-    history, _, seen, followers = rows(word.is_null())
-    order = np.argsort(history)
-    history, seen, followers = history[order], np.maximum(seen[:, order], 1), followers[:, order]
-    first, second, n, _ = rows(pa.compute.and_(before.is_valid(), word.is_valid()))
-    h, known_h = _find(history, first)
-    w, known_w = _find(word_key, second)
-    known = known_h & known_w & (seen[:, h].min(axis=0) >= PAIR_COUNT if len(history) else known_h)
-    h, w, n = h[known], w[known], n[:, known]
-    pair_chance = np.maximum(n - DISCOUNT, 0) / seen[:, h] + DISCOUNT * followers[:, h] / seen[:, h] * chance[:, w]
-    pair_key = _pair(first[known], second[known])
-    order = np.argsort(pair_key)
-    ratio = lambda p: np.log(p[1] / p[0]).astype(np.float32)
-    return Model(word_key, ratio(chance), pair_key[order], ratio(pair_chance)[order])
+    n = [F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
+    pairs = stored(counted.groupBy("before", "word").agg(*n), "pairs")
+    many = lambda condition: F.count(F.when(condition, 1))
+    kinds = lambda name: [many(F.col(f"n{c}") > 0).alias(f"{name}{c}") for c in (0, 1)]
+    words = stored(pairs.groupBy("word").agg(*kinds("t")), "words")
+    histories = stored(pairs.groupBy("before").agg(F.sum("n0").alias("s0"), F.sum("n1").alias("s1"), *kinds("f")), "histories")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("t0", "t1")]
+    size, *sums = words.agg(F.count(F.lit(1)), *sums, many(F.col("t0") > 0), many(F.col("t1") > 0)).first()
+    total, different = np.array(sums, float).reshape(2, 2, 1)
+    once, twice = pairs.agg(many(F.expr("n0 + n1 = 1")), many(F.expr("n0 + n1 = 2"))).first()
+    discount = max(DISCOUNT, once / max(once + 2 * twice, 1))
+    rows = pairs.join(_small(histories), "before").join(_small(words), "word").unionByName(words, allowMissingColumns=True)
+    return stored(rows.mapInArrow(_log_ratios(size, total, different, min(discount, 0.99)), "key long, ratio float"), "ratios")
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +130,19 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _words(text: bytes | None) -> np.ndarray:
+    return word_hashes(b". " + (text or b"").translate(WORD_BYTES))
+
+
 def ratios(text: bytes | None, model: Model) -> np.ndarray:
     """Toxic against ordinary log-likelihood per word: of the text and of its most toxic passages."""
-    words = word_hashes(b". " + (text or b"").translate(WORD_BYTES))
-    at, known = _find(model.words, words)
-    each = np.where(known, model.word_ratio[at], 0) if len(model.words) else np.zeros(len(words))
-    if len(words) > 1 and len(model.pairs):
-        at, known = _find(model.pairs, _pair(words[:-1], words[1:]))
-        each[1:] = np.where(known, model.pair_ratio[at], each[1:])
+    words = _words(text)
+    each = np.zeros(len(words))
+    if len(model.keys):
+        at, known = _find(model.keys, words)
+        each = np.where(known, model.ratio[at], 0)
+        at, known = _find(model.keys, _pair(words[:-1], words[1:]))
+        each[1:] = np.where(known, model.ratio[at], each[1:])
     sums = np.concatenate([[0], np.cumsum(each, dtype=float)])
     best = []
     for length in PASSAGES:
@@ -145,19 +151,88 @@ def ratios(text: bytes | None, model: Model) -> np.ndarray:
     return np.array(best)
 
 
-def _measured(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
+def _sorted_model(table: pa.Table) -> Model:
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return Model(keys[order], table["ratio"].to_numpy()[order])
+
+
+def _gathered(model: DataFrame, entries: int) -> Model:
+    """The whole model, fetched in ascending slices to keep copies small."""
+    keys, ratio, at = np.empty(entries, np.uint64), np.empty(entries, np.float32), 0
+    slices = entries // PART_ENTRIES + 1
+    for n in range(slices):
+        # The upper 31 bits, as a number without sign.
+        own = F.floor(F.shiftrightunsigned("key", 33) * slices / (1 << 31)) == n
+        part = _sorted_model((model.filter(own) if slices > 1 else model).toArrow())
+        keys[at : at + len(part.keys)], ratio[at : at + len(part.keys)] = part
+        at += len(part.keys)
+    return Model(keys, ratio)
+
+
+def _with_ratios(rows: pa.RecordBatch | pa.Table, texts: list[bytes | None], model: Model, keep: tuple[str, ...]) -> list:
+    return [*(rows[c] for c in keep), pa.array([ratios(t, model) for t in texts], pa.list_(pa.float64()))]
+
+
+def _held(model: DataFrame) -> Broadcast | None:
+    """The model for every task, unless it is too large."""
+    entries = model.count()
+    return model.sparkSession.sparkContext.broadcast(_gathered(model, entries)) if entries <= HELD_ENTRIES else None
+
+
+def _measured(docs: DataFrame, model: DataFrame, held: Broadcast | None, *keep: str) -> DataFrame:
     """The ``keep`` columns of ``docs`` and an array column of ratios."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = docs.select(*keep).withColumn("ratios", F.lit(None).cast("array<double>")).schema
+    if held is None:
+        return _measured_in_blocks(docs, model, keep, schema)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([ratios(t, shared.value) for t in text_rows(batch)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), found], [*keep, "ratios"])
+            yield pa.RecordBatch.from_arrays(_with_ratios(batch, text_rows(batch), held.value, keep), [*keep, "ratios"])
 
-    schema = docs.select(*keep).withColumn("ratios", F.array(F.lit(0.0))).schema
     return docs.select(*keep, "text").mapInArrow(measure, schema)
 
 
+def _measured_in_blocks(docs: DataFrame, model: DataFrame, keep: tuple[str, ...], schema) -> DataFrame:
+    """The same with a model too large for one task: each block of texts asks the model's parts for its own entries."""
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    parts = max(model.count() // PART_ENTRIES, blocks // 4) + 1
+    texts = stored(docs.select(*keep, "text", F.floor(F.rand() * blocks).alias("block")), "blocks")
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = [np.zeros(0, np.uint64)]
+        for text in block["text"].cast(pa.binary()).to_pylist():
+            words = _words(text)
+            keys.append(np.unique(np.append(words, _pair(words[:-1], words[1:]))))
+        keys = np.unique(np.concatenate(keys))
+        part = keys.view(np.int64) % parts
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        some = np.flatnonzero(np.diff(edges))
+        wanted = [keys[order[edges[p] : edges[p + 1]]].tobytes() for p in some]
+        own = [block["block"][0].as_py()] * len(some)
+        return pa.table({"part": pa.array(some, pa.int64()), "block": pa.array(own, pa.int64()), "keys": pa.array(wanted, pa.binary())})
+
+    def answer(wanted: pa.Table, part: pa.Table) -> pa.Table:
+        own, out = _sorted_model(part), []
+        for block, keys in zip(wanted["block"].to_pylist(), wanted["keys"].to_pylist()):
+            keys = np.frombuffer(keys, np.uint64)
+            at, known = _find(own.keys, keys)
+            out.append((block, keys[known].tobytes(), own.ratio[at[known]].tobytes()))
+        block, keys, ratio = zip(*out) if out else ([], [], [])
+        return pa.table({"block": pa.array(block, pa.int64()), "keys": pa.array(keys, pa.binary()), "found": pa.array(ratio, pa.binary())})
+
+    def measure(block: pa.Table, found: pa.Table) -> pa.Table:
+        keys, ratio = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("found", np.float32)))
+        own = _sorted_model(pa.table({"key": keys.view(np.int64), "ratio": ratio}))
+        return pa.table(_with_ratios(block, block["text"].cast(pa.binary()).to_pylist(), own, keep), [*keep, "ratios"])
+
+    dealt = model.withColumn("part", F.pmod("key", F.lit(parts)))
+    wanted = texts.groupBy("block").applyInArrow(ask, "part long, block long, keys binary")
+    found = wanted.groupBy("part").cogroup(dealt.groupBy("part")).applyInArrow(answer, "block long, keys binary, found binary")
+    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(measure, schema)
+
+
 def calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a lightly regularised logistic regression (last: intercept)."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -177,29 +252,24 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     labelled = labelled.filter("label in (0, 1)")
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = train(labelled.filter(~aside))
-    rows = _measured(labelled.filter(aside), model, "label").toArrow()
-    x, y = np.array(rows["ratios"].to_pylist()).reshape(-1, len(PASSAGES)), rows["label"].to_numpy()
+    held = _held(model)
+    rows = _measured(labelled.filter(aside), model, held, "label").toArrow()
+    x, y = rows["ratios"].combine_chunks().flatten().to_numpy().reshape(-1, len(PASSAGES)), rows["label"].to_numpy()
     weights = calibrate(x, y)
     if len(np.unique(y)) < 2:
         weights = np.append(np.zeros(len(PASSAGES)), 30.0 if len(y) and y[0] == 1 else -30.0)
     terms = F.aggregate(
         F.zip_with("ratios", F.array(*map(F.lit, weights[:-1].tolist())), lambda a, b: a * b), F.lit(float(weights[-1])), lambda a, b: a + b
     )
-    return _measured(docs, model, "doc_id").select("doc_id", (1 / (1 + F.exp(-terms))).alias("score"))
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(doc_id, text, label) of at most ``rows`` labelled documents; so few labels are sent to the texts."""
-    chosen = labels.filter("label in (0, 1)").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "label").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return _measured(docs, model, held, "doc_id").select("doc_id", (1 / (1 + F.exp(-terms))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out part."""
     docs = documents_of(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out("doc_id", 4, 2))
-    labels = labels.select("doc_id", F.col("toxic").alias("label"))
-    found = score_toxicity(docs, labelled_sample(docs, labels))
+    labels = labels.select("doc_id", F.col("toxic").alias("label")).filter("label in (0, 1)").distinct()
+    found = score_toxicity(docs, docs.select("doc_id", "text").join(_small(labels), "doc_id"))
     return found.select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -47,6 +47,24 @@ def test_classifiers_on_held_out_rows(spark, texts):
     assert all((scores[n] >= 0.5) == bool(n % 2) for n in range(120, 160))
 
 
+def test_rare_toxic_phrase_of_ordinary_words(spark, texts, monkeypatch):
+    # Invented texts: the same words in both classes, next to each other only in the toxic ones.
+    prose = texts[:40] * 3
+    rows = [(n, f"{t} {'green stone' if n % 12 == 0 else 'stone and green'} {t}", int(n % 12 == 0)) for n, t in enumerate(prose)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    held = toxicity._gathered(model, model.count())
+    phrase, apart = (toxicity.ratios(t, held)[1] for t in (b"green stone", b"stone and green"))
+    assert phrase > 1 > apart
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    want = {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()}
+    monkeypatch.setattr(toxicity, "HELD_ENTRIES", 10)
+    monkeypatch.setattr(toxicity, "PART_ENTRIES", 1000)
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", 8192)
+    assert {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()} == want
+    parts = toxicity._gathered(model, model.count())
+    assert (parts.keys == held.keys).all() and (parts.ratio == held.ratio).all()
+
+
 def test_classifiers_without_labels(docs):
     none = docs.select("doc_id", "text", F.lit(1).alias("label")).limit(0)
     assert toxicity.score_toxicity(docs, none).filter("score between 0 and 1").count() == docs.count()
