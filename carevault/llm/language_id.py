@@ -208,9 +208,15 @@ def _train_on(docs: DataFrame) -> Model:
 
 
 def keep_identified(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``docs`` without rows that have no letters or no main language."""
+    """``docs`` without rows that have no letters or no main language.
+
+    Without any language to learn from, only rows without letters go.
+    """
+    model = _train_on(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     language, score = unused(docs, "lang_pred"), unused(docs, "score")
-    found = identify(docs, _train_on(docs), language, score)
+    found = identify(docs, model, language, score)
     return found.filter((F.col(language) != UNKNOWN) & (F.col(score) >= min_share)).select(*docs.columns)
 
 

@@ -33,6 +33,13 @@ def test_languages(spark):
     assert language_id.predict(["text"], language_id.train(spark.createDataFrame([], "text string, lang string")))[0] == ["und"]
 
 
+def test_texts_stay_when_no_row_has_a_language(docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_identified(unlabelled)
+    with_letters = sum(any(c.isalpha() for c in t or "") for t in [*texts, texts[4], texts[5]])
+    assert kept.columns == docs.columns and kept.count() == with_letters > 40
+
+
 def test_classifiers_on_held_out_rows(spark, texts):
     prose = [t for t in texts[:40]]
     bad = [(n, f"{t} vile", f"{t.upper()} !!! ###", 1) for n, t in enumerate(prose * 4) if n % 2]
