@@ -10,8 +10,10 @@ grouped Spark job over blocks of bounded size:
    documents have too.  Most text ends here: it shares no gram.
 2. For shared grams, the stretch of text whose windows they represent is sent
    to a shard chosen by the gram, so equal windows meet in one shard.  A gram
-   found in very many blocks is dealt by window instead, so that no shard
-   collects a passage common to most documents.
+   found in very many blocks or documents is dealt by window instead.  A block
+   sends equal stretches once, for the smallest document id that has them; in
+   its other documents they are repeats anyway.  So no shard collects the copies
+   of a passage common to most documents.
 3. Each shard builds a suffix array over its distinct stretches by induced
    sorting; neighbours with a common prefix of ``LENGTH`` bytes are equal
    windows, and the smallest document id among them decides.
@@ -27,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +42,8 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text in a block of documents, and in a shard's suffix array.
 BLOCK_BYTES, ARRAY_BYTES = 8 << 20, 1 << 20
-#: A gram found in more blocks than this is dealt by window.
-COMMON_BLOCKS = 1000
+#: A gram found in more blocks or documents than this is dealt by window.
+COMMON_BLOCKS, COMMON_DOCS = 1000, 10_000
 #: Bytes of a text looked at together.
 _PIECE = 1 << 19
 _LAST = (1 << 63) - 1
@@ -100,7 +103,7 @@ def _order(doc_id: int | None) -> int:
 
 
 def _send_grams(buckets: int):
-    """(bucket, block, grams, several): a block's distinct grams, and which of them several of its documents have."""
+    """(bucket, block, grams, several): a block's distinct grams, and how many of its documents have each."""
 
     def send(block: pa.Table) -> pa.Table:
         grams, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -113,7 +116,8 @@ def _send_grams(buckets: int):
         grams, owners = grams[order], owners[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(grams)) - 1
-        several = owners[first] != owners[last] if len(grams) else np.zeros(0, bool)
+        # Rows with the same id count as one document.
+        several = np.where(owners[first] != owners[last], last - first + 1, 1).astype(np.uint32) if len(grams) else np.zeros(0, np.uint32)
         grams = grams[first]
         bucket = (grams % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -134,17 +138,17 @@ def _shared_grams(common: int):
     """(block, bucket, grams, common): for each block, those of its grams that several documents have."""
 
     def share(bucket: pa.Table) -> pa.Table:
-        grams, several = _unpack(bucket["grams"], np.uint32), _unpack(bucket["several"], bool)
+        grams, several = _unpack(bucket["grams"], np.uint32), _unpack(bucket["several"], np.uint32)
         every, where, count = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-        shared = count > 1
-        shared[where[np.concatenate(several)]] = True
+        documents = np.bincount(where, np.concatenate(several), len(every))
+        shared, often = documents > 1, (count > common) | (documents > COMMON_DOCS)
         out, at = [], 0
         for block, own in zip(bucket["block"].to_pylist(), grams):
             mine = where[at : at + len(own)]
             at += len(own)
             mine = mine[shared[mine]]
             if len(mine):
-                out.append((block, bucket["bucket"][0].as_py(), *_pack(every[mine], count[mine] > common)))
+                out.append((block, bucket["bucket"][0].as_py(), *_pack(every[mine], often[mine])))
         columns = list(zip(*out)) or [[], [], [], []]
         return pa.table({"block": pa.array(columns[0], pa.int64()), "bucket": pa.array(columns[1], pa.int64()),
                          "grams": pa.array(columns[2], pa.binary()), "common": pa.array(columns[3], pa.binary())})
@@ -172,8 +176,28 @@ def _window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _leaders(keys: np.ndarray, digests: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each string, the place of the equal one with the smallest owner."""
+    order = np.lexsort((owner, size, digests, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (keys, digests, size)], axis=0)
+    leader = np.empty(len(order), np.int64)
+    leader[order] = order[new][np.cumsum(new) - 1]
+    return leader
+
+
+def _joined(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending ranges, with those that touch joined."""
+    new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > end[:-1]))[: len(row)])
+    return row[new], start[new], end[np.append(new[1:], len(row))[: len(new)] - 1]
+
+
 def _send_stretches(buckets: int, shards: int):
-    """Stretches of text around shared grams, for the shard of each gram."""
+    """Distinct stretches of text around shared grams, for the shard of each gram.
+
+    A row without keys holds what the block knows by itself: ranges repeated
+    within it, and further places of a stretch in the document it was sent for.
+    """
 
     def send(block: pa.Table, shared: pa.Table) -> pa.Table:
         known, common = np.zeros(0, np.uint64), np.zeros(0, bool)
@@ -184,38 +208,60 @@ def _send_stretches(buckets: int, shards: int):
             common = np.concatenate(_unpack(shared["common"], bool))
             order = np.argsort(known)
             known, common = known[order], common[order]
-        parts = []
+        parts, texts = [], []
         for n, doc_id, data in _rows(block) if len(known) else ():
+            texts.append(data)
             for grams, first, last, whole in stretches(data):
                 wanted = (grams >> np.uint64(32) << np.uint64(32)) | (grams % np.uint64(buckets))
                 at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                hit = known[at] == wanted
-                often = hit & common[at]
-                hit &= ~often
-                keys, digests = grams[hit], whole[hit]
-                start, size = first[hit], last[hit] - first[hit] + LENGTH
-                if often.any():  # each of its windows goes its own way
-                    count = last[often] - first[often] + 1
-                    each = _cut_out(np.arange(len(data)), first[often], count)
-                    own = _window_hashes(data, each)
-                    keys, digests = np.append(keys, own), np.append(digests, own)
-                    start, size = np.append(start, each), np.append(size, np.full(len(each), LENGTH))
-                if len(keys):
-                    owner, row = np.full(len(keys), _order(doc_id)), np.full(len(keys), n, np.int32)
-                    parts.append((keys, digests, owner, row, start, size.astype(np.uint8), _cut_out(data, start, size)))
+                hit = np.flatnonzero(known[at] == wanted)
+                if len(hit):
+                    owner, row = np.full(len(hit), _order(doc_id)), np.full(len(hit), n, np.int32)
+                    parts.append((grams[hit], whole[hit], owner, row, first[hit], last[hit] - first[hit] + LENGTH, common[at[hit]]))
         if not parts:
             return pa.table({f: pa.array([], pa.int64() if i < 2 else pa.binary()) for i, f in enumerate(_FIELDS)})
-        *columns, data = map(np.concatenate, zip(*parts))
-        keys, sizes = columns[0], columns[-1]
+        keys, digests, owner, row, start, size, often = map(np.concatenate, zip(*parts))
+        data = np.concatenate(texts)
+        offset = np.cumsum([len(t) for t in texts]) - [len(t) for t in texts]
+
+        leader = _leaders(keys, digests, size, owner)
+        again = owner > owner[leader]
+        repeats = [_joined(row[again], start[again], (start + size)[again])]
+        sent, copies = [], []
+
+        def share(keys, digests, owner, row, start, size, leader):
+            own = leader == np.arange(len(leader))
+            sent.append([x[own] for x in (keys, digests, owner, row, start, size)])
+            other = ~own & (owner == owner[leader])
+            copies.append(np.stack([row[other], start[other], row[leader[other]], start[leader[other]]]).astype(np.int64))
+
+        rare = ~often  # equal stretches have the same gram, so they are all rare or all common
+        place = np.cumsum(rare) - 1
+        share(*(x[rare] for x in (keys, digests, owner, row, start, size)), place[leader[rare]])
+        split = often & ~again
+        if split.any():  # each of its windows goes its own way
+            count = size[split] - LENGTH + 1
+            each = np.repeat(start[split] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            owners, rows = np.repeat(owner[split], count), np.repeat(row[split], count)
+            hashes, sizes = _window_hashes(data, offset[rows] + each), np.full(len(each), LENGTH)
+            leader = _leaders(hashes, hashes, sizes, owners)
+            again = owners > owners[leader]
+            repeats.append(_joined(rows[again], each[again], each[again] + LENGTH))
+            share(hashes, hashes, owners, rows, each, sizes, leader)
+
+        keys, digests, owner, row, start, size = map(np.concatenate, zip(*sent))
         shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
         order = np.lexsort((keys, shard))
         edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        at = np.cumsum(sizes, dtype=np.int64) - sizes
-        out = []
+        number = block["block"][0].as_py()
+        rows, starts, ends = map(np.concatenate, zip(*repeats))
+        inside = _pack(np.concatenate(copies, axis=1), rows.astype(np.int32), starts, ends)
+        out = [(number, number, None, None, *inside, None)]
         for s in np.flatnonzero(np.diff(edges)).tolist():
             own = order[edges[s] : edges[s + 1]]
-            text = _cut_out(data, at[own], sizes[own].astype(np.int64))
-            out.append((s, block["block"][0].as_py(), *_pack(*(c[own] for c in columns), text)))
+            text = _cut_out(data, offset[row[own]] + start[own], size[own])
+            columns = (keys[own], digests[own], owner[own], row[own].astype(np.int32), start[own], size[own].astype(np.uint8))
+            out.append((s, number, *_pack(*columns, text)))
         return pa.table({f: pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, (f, c) in enumerate(zip(_FIELDS, zip(*out)))})
 
     return send
@@ -251,11 +297,31 @@ def _slices(strings: np.ndarray, keys: np.ndarray, size: np.ndarray) -> list[np.
     return np.split(strings, np.flatnonzero(np.diff(group)) + 1)
 
 
-_RANGES = "block long, rows binary, starts binary, ends binary"
+_RANGES = "block long, rows binary, starts binary, ends binary, origins binary, copies binary"
 
 
 def _find_repeats(shard: pa.Table) -> pa.Table:
-    """For each block, byte ranges whose windows start in a document with a smaller id too."""
+    """For each block, byte ranges whose windows start in a document with a smaller id too.
+
+    ``origins`` are the starts of the stretches that the ranges are in.
+    """
+    inside = shard.filter(pc.is_null(shard["keys"]))
+    out = [
+        (b, rows, starts, ends, *_pack(np.full(len(np.frombuffer(zstandard.decompress(starts), np.int64)), -1)), copies)
+        for b, copies, rows, starts, ends in zip(*(inside[c].to_pylist() for c in ("block", "owners", "rows", "starts", "sizes")))
+    ]
+    shard = shard.filter(pc.is_valid(shard["keys"]))
+    return _range_table(out + (_compare(shard) if shard.num_rows else []))
+
+
+def _range_table(out: list[tuple]) -> pa.Table:
+    names = [x.split()[0] for x in _RANGES.split(", ")]
+    columns = list(zip(*out)) or [[]] * len(names)
+    return pa.table({n: pa.array(c, pa.binary() if i else pa.int64()) for i, (n, c) in enumerate(zip(names, columns))})
+
+
+def _compare(shard: pa.Table) -> list[tuple]:
+    """The ranges found by comparing the stretches of all blocks."""
     get = lambda name, dtype: np.concatenate(_unpack(shard[name], dtype))
     keys, digest, owner = get("keys", np.uint64), get("digests", np.uint64), get("owners", np.int64)
     row, start, size, data = get("rows", np.int32), get("starts", np.int64), get("sizes", np.uint8).astype(np.int64), get("bytes", np.uint8)
@@ -288,17 +354,28 @@ def _find_repeats(shard: pa.Table) -> pa.Table:
     out = []
     for b in np.unique(block[found]).tolist():
         own = block[found] == b
-        out.append((b, *_pack(row[found][own], begin[own], end[own])))
-    names = [x.split()[0] for x in _RANGES.split(", ")]
-    columns = list(zip(*out)) or [[]] * 4
-    return pa.table({n: pa.array(c, pa.binary() if i else pa.int64()) for i, (n, c) in enumerate(zip(names, columns))})
+        out.append((b, *_pack(row[found][own], begin[own], end[own], start[found][own]), None))
+    return out
 
 
 def _cut(block: pa.Table, ranges: pa.Table) -> pa.Table:
     """The rows of a block with their removed spans and remaining bytes."""
-    rows, starts, ends = (
-        np.concatenate([np.zeros(0, t), *_unpack(ranges[c], t)]) for c, t in (("rows", np.int32), ("starts", np.int64), ("ends", np.int64))
+    rows, starts, ends, origins = (
+        np.concatenate([np.zeros(0, t), *_unpack(ranges[c], t)])
+        for c, t in (("rows", np.int32), ("starts", np.int64), ("ends", np.int64), ("origins", np.int64))
     )
+    copies = [c.reshape(4, -1) for c in _unpack(ranges["copies"].drop_null(), np.int64)]
+    if copies and len(rows):  # what is repeated in a stretch is so at its other places in the document
+        row, start, first_row, first_start = np.concatenate(copies, axis=1)
+        key = lambda r, s: r.astype(np.int64) << 40 | s
+        own = np.flatnonzero(origins >= 0)
+        own = own[np.argsort(key(rows[own], origins[own]))]
+        sent, wanted = key(rows[own], origins[own]), key(first_row, first_start)
+        at = np.searchsorted(sent, wanted)
+        hit = np.flatnonzero(np.append(sent, -1)[at] == wanted)
+        source, move = own[at[hit]], start[hit] - first_start[hit]
+        rows = np.append(rows, row[hit])
+        starts, ends = np.append(starts, starts[source] + move), np.append(ends, ends[source] + move)
     order = np.argsort(rows, kind="stable")
     rows, starts, ends = rows[order], starts[order], ends[order]
     out = []

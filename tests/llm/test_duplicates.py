@@ -4,7 +4,9 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from carevault.llm import exact_dedup, near_dedup, substring_dedup
 from carevault.llm.suffixes import suffix_array
@@ -67,6 +69,23 @@ def test_repeated_passages(docs, monkeypatch, common):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("common", [False, True])
+def test_block_sends_equal_passages_once(texts, common):
+    grams = np.unique(np.concatenate([g for g, *_ in substring_dedup.stretches(np.frombuffer(texts[0].encode(), np.uint8))]))
+    shared = pa.table({
+        "bucket": [0], "grams": substring_dedup._pack((grams >> np.uint64(32)).astype(np.uint32)),
+        "common": substring_dedup._pack(np.full(len(grams), common)),
+    })
+
+    def sent(copies):
+        text = zstandard.compress(texts[0].encode())
+        block = pa.table({"block": [0] * copies, "doc_id": list(range(copies)), "text": [text] * copies})
+        out = substring_dedup._send_stretches(1, 1)(block, shared)
+        return sum(len(k) for k in substring_dedup._unpack(out["keys"].drop_null(), np.uint64))
+
+    assert sent(50) == sent(1) > 0
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = np.random.default_rng(1)
     for size in range(1, 60):
