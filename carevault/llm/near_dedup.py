@@ -32,8 +32,10 @@ from carevault.llm.texts import documents_of, keep_rows, mix, record_batches, te
 from carevault.operators.linkage import link_components
 from carevault.plans.workspace import stored
 
-#: A pair at similarity 0.8 shares no band with probability 5e-5; at 0.85 with 4e-7.
-BANDS, ROWS = 25, 5
+#: A pair at the threshold shares no band with at most this probability (at 0.85 with 4e-7).
+MISSED = 5e-5
+#: Rows of a band, fewer where a low threshold would need more than ``MOST_BANDS``.
+ROWS, MOST_BANDS = 5, 100
 #: Places on the circle.
 CIRCLE = 1 << 20
 
@@ -56,32 +58,46 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(mix(h))
 
 
-def circle_values() -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and their rows for a threshold."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    share = min(percent, 80) / 100  # higher thresholds use the bands of 80 %
+    for rows in range(ROWS, 0, -1):
+        bands = round(np.log(MISSED) / np.log(1 - share**rows) + 0.49)
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
+def circle_values(coordinates: int) -> np.ndarray:
     """The second permutation, one row per place: the values of all coordinates there."""
     values = np.random.default_rng(7).permutation(CIRCLE).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([values, values[: BANDS * ROWS]]), BANDS * ROWS)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([values, values[:coordinates]]), coordinates)
 
 
-def band_keys(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, values: np.ndarray, bands: int) -> np.ndarray:
     """One bucket key per band of the set's signature."""
     places = (shingles & np.uint64(CIRCLE - 1)).astype(np.int64)
     signature = np.min([values[places[i : i + 2048]].min(axis=0) for i in range(0, len(places), 2048)], axis=0)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, ROWS).T.astype(np.uint64):
+    key = np.arange(bands, dtype=np.uint64)
+    for column in signature.reshape(bands, -1).T.astype(np.uint64):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
     return key.view(np.int64)
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    bands, rows_each = banding(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = circle_values()
+        values = circle_values(bands * rows_each)
 
         def rows():
             for batch in batches:
                 for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), text_rows(batch)):
                     found = shingle_set(text, size)
                     if len(found):
-                        yield doc_id, key, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), band_keys(found, values)
+                        yield doc_id, key, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), band_keys(found, values, bands)
                     else:
                         yield doc_id, key, 0, None, None
 
@@ -134,7 +150,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest doc_id of the document's group.  ``chosen``
     marks one (doc_id, text_key) per group, ``kept`` rows with the smallest id.
     """
-    sketches = _sketches(docs, size)
+    sketches = _sketches(docs, size, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     classes = stored(
         sketches.filter("digest is not null").groupBy("digest").agg(first, F.first("bands").alias("bands"), F.first("n_shingles").alias("n")), "classes"

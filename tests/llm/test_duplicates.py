@@ -44,8 +44,6 @@ def test_near_duplicates(docs, size, percent):
                 label = [label[j] if x == label[i] else x for x in label]
     smallest = {x: min((sets[i][0] for i in range(len(sets)) if label[i] == x and sets[i][0] is not None), default=None) for x in label}
     want = [(d, len(s), smallest[x]) for (d, s), x in zip(sets, label)]
-    if percent < 80:  # banding is made for high thresholds; lower ones may miss links
-        return
     got = near_dedup.near_duplicate_groups(docs, size, percent)
     assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.select("doc_id", "n_shingles", "component_id").collect())
     left = near_dedup.drop_near_duplicates(docs, size, percent)
