@@ -33,7 +33,9 @@ from carevault.plans.workspace import stored
 #: How the vocabulary's texts were cut into words; ``\s``, ``\p{L}`` and ``\p{N}`` by Unicode.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Most words that every task holds with their ids, about 40 bytes each.
-COMMON_WORDS = 1 << 21
+COMMON_WORDS = 1 << 20
+#: Documents whose ids are put together at once.
+TOGETHER = 1024
 #: Bits of a token id, and the lists that pairs are dealt to, as Spark searches a map from its start.
 ID_BITS, LISTS = 20, 1 << 16
 
@@ -167,15 +169,18 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
                 rare = at.is_null().to_numpy(zero_copy_only=False)
                 place = np.where(rare, len(at) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1)
                 distinct = pa.concat_arrays([common.take(at.drop_null()), own])
-                each = distinct.take(pa.array(place[words.to_numpy()]))
-                ends = each.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes.to_numpy())])]
-                ids = each.values
-                joined = texts.take(ids)
-                starts = np.frombuffer(joined.buffers()[1], np.int32)[ends]
-                decoded = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(starts.tobytes()), joined.buffers()[2]])
-                yield pa.record_batch(
-                    [doc_id, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), decoded], ["doc_id", "ids", "decoded"]
-                )
+                numbers, ends = place[words.to_numpy()], np.concatenate([[0], np.cumsum(sizes.to_numpy())])
+                for first in range(0, len(doc_id), TOGETHER):
+                    yield assemble(doc_id[first : first + TOGETHER], ends[first : first + TOGETHER + 1], numbers, distinct, texts)
+
+    def assemble(doc_id: pa.Array, ends: np.ndarray, numbers: np.ndarray, distinct: pa.ListArray, texts: pa.Array) -> pa.RecordBatch:
+        each = distinct.take(pa.array(numbers[ends[0] : ends[-1]]))
+        ends = each.offsets.to_numpy()[ends - ends[0]]
+        joined = texts.take(each.values)
+        starts = np.frombuffer(joined.buffers()[1], np.int32)[ends]
+        decoded = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(starts.tobytes()), joined.buffers()[2]])
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each.values)
+        return pa.record_batch([doc_id, ids, decoded], ["doc_id", "ids", "decoded"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = texts.select("doc_id", split_words(F.col("text")).alias("words")).mapInArrow(

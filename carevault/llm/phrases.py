@@ -36,7 +36,7 @@ MAP_BITS, ROW_BITS = 1 << 27, 1 << 15
 #: Leaves that a task holds as one group of subtrees (40 bytes each).
 GROUP_LEAVES = 1 << 16
 #: Bytes of text whose phrases are counted together, and those that are hashed together.
-SLICE_BYTES, HASH_BYTES = 16 << 20, 1 << 20
+SLICE_BYTES, HASH_BYTES = 4 << 20, 1 << 20
 
 _LOWER = bytes(
     b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)

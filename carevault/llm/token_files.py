@@ -26,8 +26,8 @@ from carevault.llm.texts import documents_of
 from carevault.plans.workspace import work_folder
 
 END_ID = 2
-#: Pieces of text whose ids are remembered within a task.
-REMEMBERED = 1 << 19
+#: Pieces of text after which a worker sorts out those that it has not met since the last time.
+REMEMBERED = 1 << 18
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -41,18 +41,23 @@ class WordEncoder:
     """Encodes texts whose tokens never span white space, remembering the ids of each piece.
 
     The result equals the tokenizer's own: it drops white space before it
-    splits a text into words, and encodes each word by itself.
+    splits a text into words, and encodes each word by itself.  A tokenizer
+    that keeps upper case is refused.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        if '"Lowercase"' not in json.dumps(json.loads(definition)["normalizer"]):
+            raise ValueError("the tokenizer does not lower-case its text, so its pieces cannot be encoded by themselves")
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         splitter = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._split = regex.compile(splitter).findall
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -65,10 +70,9 @@ class WordEncoder:
             return b"".join([self._known[p] for p in pieces])
         except KeyError:
             if len(self._known) > REMEMBERED:
-                self._known.clear()
-                self._words.clear()
+                self._known, self._earlier, self._words = {}, self._known, {}
             for piece in set(pieces).difference(self._known):
-                self._known[piece] = self._encode_piece(piece)
+                self._known[piece] = self._earlier.get(piece) or self._encode_piece(piece)
             return b"".join([self._known[p] for p in pieces])
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -88,6 +92,21 @@ class WordEncoder:
         return ids
 
 
+def _worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, which later tasks find again with all that it remembers.
+
+    It is kept in the tokenizer library's module: this package is shipped to
+    each task anew, so its own globals do not outlive a task.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    if definition not in kept:
+        kept.clear()
+        kept[definition] = WordEncoder(definition)
+    return kept[definition]
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -98,7 +117,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     end = _packed([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, position = _worker_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 ids = [np.frombuffer(encoder.encode(t or "") + end, "<i4") for t in rows["text"].to_pylist()]
