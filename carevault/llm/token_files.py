@@ -28,6 +28,8 @@ from carevault.plans.workspace import work_folder
 END_ID = 2
 #: Pieces of text after which a worker sorts out those that it has not met since the last time.
 REMEMBERED = 1 << 18
+#: The vocabulary spells bytes as letters: printable ones as themselves, the others as U+0100 and following.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -62,8 +64,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        # These count as white space for str.split, but not for the tokenizer.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        # The first four are white space for str.split, but not for the tokenizer; special tokens are not split.
+        if any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self._special)):
             return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = text.split()
         try:
@@ -76,21 +78,27 @@ class WordEncoder:
             return b"".join([self._known[p] for p in pieces])
 
     def _encode_piece(self, piece: str) -> bytes:
-        if any(token in piece for token in self._special):
-            return _packed(self._tokenizer.encode(piece, add_special_tokens=False).ids)
-        if piece.isascii() and piece.isprintable():  # such characters stand for themselves in the vocabulary
-            lower = piece.lower()
-            words = [lower] if lower.isalpha() else self._split(lower)
-        else:
-            words = [w for w, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(piece))]
-        return b"".join([self._encode_word(w) for w in words])
+        lower = piece.lower()
+        # Up to here each character has one lower-case form and needs no composing.
+        if max(lower) < "\u0250" and "\u0130" not in piece:
+            if lower.isalpha():
+                return self._encode_word(lower)
+            if lower[:-1].isalpha():
+                return self._encode_word(lower[:-1]) + self._encode_word(lower[-1])
+            return b"".join(map(self._encode_word, self._split(lower)))
+        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(piece))
+        return b"".join([self._encode_spelled(w) for w, _ in words])
 
     def _encode_word(self, word: str) -> bytes:
         ids = self._words.get(word)
         if ids is None:
-            ids = self._words[word] = _packed([t.id for t in self._model.tokenize(word)])
+            spelled = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self._words[word] = self._encode_spelled(spelled)
         return ids
 
+    def _encode_spelled(self, word: str) -> bytes:
+        return _packed([t.id for t in self._model.tokenize(word)])
+
 
 def _worker_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process, which later tasks find again with all that it remembers.
