@@ -159,6 +159,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
             row = [batch["doc_id"], pc.list_value_length(words), coded.indices, at, own.cast(pa.binary())]
             rows = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in row]
             yield pa.record_batch(rows, ["doc_id", "sizes", "words", "common", "own"])
+            del batch, words, coded, at, own, row, rows
+            pa.default_memory_pool().release_unused()
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, texts = shared.value["ids"], pa.array(pieces, pa.binary())
@@ -167,11 +169,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
             for n in range(batch.num_rows):
                 doc_id, sizes, words, at, own = (batch[c][n].values for c in ("doc_id", "sizes", "words", "common", "own"))
                 rare = at.is_null().to_numpy(zero_copy_only=False)
-                place = np.where(rare, len(at) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1)
+                place = np.where(rare, len(at) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1).astype(np.int32)
                 distinct = pa.concat_arrays([common.take(at.drop_null()), own])
                 numbers, ends = place[words.to_numpy()], np.concatenate([[0], np.cumsum(sizes.to_numpy())])
                 for first in range(0, len(doc_id), TOGETHER):
                     yield assemble(doc_id[first : first + TOGETHER], ends[first : first + TOGETHER + 1], numbers, distinct, texts)
+                pa.default_memory_pool().release_unused()
 
     def assemble(doc_id: pa.Array, ends: np.ndarray, numbers: np.ndarray, distinct: pa.ListArray, texts: pa.Array) -> pa.RecordBatch:
         each = distinct.take(pa.array(numbers[ends[0] : ends[-1]]))

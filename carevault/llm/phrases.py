@@ -36,7 +36,7 @@ MAP_BITS, ROW_BITS = 1 << 27, 1 << 15
 #: Leaves that a task holds as one group of subtrees (40 bytes each).
 GROUP_LEAVES = 1 << 16
 #: Bytes of text whose phrases are counted together, and those that are hashed together.
-SLICE_BYTES, HASH_BYTES = 4 << 20, 1 << 20
+SLICE_BYTES, HASH_BYTES = 8 << 20, 1 << 20
 
 _LOWER = bytes(
     b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)
@@ -128,7 +128,7 @@ def _phrases(lang: str, data: bytes, frequent: list[BitMap]) -> tuple[np.ndarray
 
     The last length has no map; there a phrase can be frequent when both phrases one word shorter are.
     """
-    parts = list(_hashed_words(data))
+    parts = [(hashes, pieces.astype(np.int32)) for hashes, pieces, *_ in _hashed_words(data)]
     if not parts:
         return np.zeros(0, np.uint64), [], []
     words = mix(np.concatenate([p[0] for p in parts]) ^ _language_key(lang))
