@@ -65,7 +65,11 @@ class ColumnKey:
 
     def token_key(self) -> bytes:
         """A separate key for join tokens, derived so token holders cannot decrypt."""
-        return hmac.new(self.material, b"carevault join token v1", hashlib.sha256).digest()
+        return self.derived(b"carevault join token v1")
+
+    def derived(self, purpose: bytes) -> bytes:
+        """A secret for one purpose, from which the key cannot be worked out."""
+        return hmac.new(self.material, purpose, hashlib.sha256).digest()
 
 
 def key_from_env(var: str = KEY_ENV) -> ColumnKey:

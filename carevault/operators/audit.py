@@ -143,6 +143,37 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def access_anomalies(entries: DataFrame, phi_columns: dict[str, list[str]], times: int = 3) -> DataFrame:
+    """(role, day, phi_reads, usual_reads, spread) of days far above what the role usually reads.
+
+    ``phi_columns`` names the PHI columns of each table.  Days without reads
+    count as 0, but no row is made for them: mean and spread over the calendar
+    follow from each role's sums and the number of days that the log covers.
+    A day is told by whole-number arithmetic, so it does not depend on rounding.
+    """
+    days = entries.select(utc_date("timestamp").alias("day"), "role", "table", "columns", "allowed")
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    covered = F.lit((last - first).days + 1 if first else 1).cast("decimal(38,0)")
+    named = [x for t, c in sorted(phi_columns.items()) for x in (F.lit(t), F.array(*[F.lit(n.lower()) for n in c]).cast("array<string>"))]
+    phi = F.element_at(F.create_map(*named), F.col("table")) if named else F.array().cast("array<string>")
+    reads = F.size(F.filter("columns", lambda c: F.coalesce(F.array_contains(phi, F.lower(c)), F.lit(False))))
+    daily = days.filter("allowed").groupBy("role", "day").agg(F.sum(reads).cast("decimal(38,0)").alias("reads"))
+    roles = daily.groupBy("role").agg(
+        F.sum("reads").cast("decimal(38,0)").alias("total"), F.sum((F.col("reads") * F.col("reads")).cast("decimal(38,0)")).cast("decimal(38,0)").alias("squares")
+    )
+    whole = lambda c: c.cast("decimal(38,0)")
+    above = whole(covered * F.col("reads")) - F.col("total")
+    scatter = whole(covered * F.col("squares")) - whole(F.col("total") * F.col("total"))
+    unusual = (above > 0) & (whole(above * above) > whole(F.lit(times * times) * scatter))
+    return daily.join(roles, "role").filter(unusual).select(
+        "role",
+        "day",
+        F.col("reads").cast("long").alias("phi_reads"),
+        (F.col("total").cast("double") / covered.cast("double")).alias("usual_reads"),
+        (F.sqrt(scatter.cast("double")) / covered.cast("double")).alias("spread"),
+    )
+
+
 def recent_first(entries: DataFrame) -> DataFrame:
     """Entries numbered from 1 in reverse append order (later timestamp, larger line_no, log_file desc).
 

@@ -6,7 +6,7 @@ runs inside Spark's generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carevault.contracts import RolePolicy, TableContract
@@ -18,7 +18,9 @@ from carevault.functions.fernet import FernetKey
 #: Helper columns that the curated zone stores beside the ciphertext.
 PATIENT_TOKEN = "_patient_token"
 BIRTH_YEAR = "_birth_year"
-HELPER_COLUMNS = (PATIENT_TOKEN, BIRTH_YEAR)
+#: What a delivery held beyond the table's contract; it may name or describe patients, so it is stored encrypted.
+OTHER_COLUMNS = "_other_columns"
+HELPER_COLUMNS = (PATIENT_TOKEN, BIRTH_YEAR, OTHER_COLUMNS)
 
 #: Needles shorter than this are too common to signal a leak.
 MIN_NEEDLE_CHARS = 8
@@ -42,10 +44,15 @@ def encrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey |
 
 def decrypt_phi_columns(df: DataFrame, contract: TableContract, key: ColumnKey | None) -> DataFrame:
     """Inverse of ``encrypt_phi_columns``; an altered value or wrong key fails the query."""
+    return df.withColumns({c: value for c, value in plaintext(df, contract, key).items() if contract.is_phi(c)})
+
+
+def plaintext(df: DataFrame, contract: TableContract, key: ColumnKey | None) -> dict[str, Column]:
+    """An expression for the readable value of each column of encrypted rows."""
     key = crypto.require_key(key)
     crypto.redact_keys(df.sparkSession)
     phi = contract.phi_columns_of(df)
-    return df.withColumns({c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) for c in phi})
+    return {c: crypto.decrypt(F.col(c), key, cipher_context(contract, c)) if c in phi else F.col(c) for c in df.columns}
 
 
 def encrypt_phi_columns_fernet(df: DataFrame, contract: TableContract, key: FernetKey) -> DataFrame:
@@ -67,6 +74,9 @@ def reencrypt_phi_columns(
     crypto.redact_keys(df.sparkSession)
     plain = {c: crypto.decrypt(F.col(c), old_key, cipher_context(contract, c)) for c in contract.phi_columns_of(df)}
     changed = {c: crypto.encrypt(value, new_key, cipher_context(contract, c)) for c, value in plain.items()}
+    if OTHER_COLUMNS in df.columns:
+        context = cipher_context(contract, OTHER_COLUMNS)
+        changed[OTHER_COLUMNS] = crypto.encrypt(crypto.decrypt(F.col(OTHER_COLUMNS), old_key, context), new_key, context)
     if PATIENT_TOKEN in df.columns:
         link = next(value for c, value in plain.items() if c.lower() == "patient")
         changed[PATIENT_TOKEN] = crypto.join_token(link, new_key.token_key())
@@ -103,6 +113,8 @@ def to_zone(curated: DataFrame, contract: TableContract, key: ColumnKey | None)
         helpers[PATIENT_TOKEN] = crypto.join_token(F.col(phi["patient"]), key.token_key())
     if "birthdate" in phi:
         helpers[BIRTH_YEAR] = F.year(strict_date(F.col(phi["birthdate"])))
+    if OTHER_COLUMNS in curated.columns:
+        helpers[OTHER_COLUMNS] = crypto.encrypt(F.col(OTHER_COLUMNS), key, cipher_context(contract, OTHER_COLUMNS))
     return encrypt_phi_columns(curated.withColumns(helpers), contract, key)
 
 

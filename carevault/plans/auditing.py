@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carevault.operators import audit
 from carevault.plans.workspace import checkpoint_dir
-from carevault.sources.tables import table
+from carevault.sources.tables import catalog, table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,9 @@ def audit_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_repeated_entries(spark: SparkSession, folder: str) -> DataFrame:
     return audit.repeated_entries(_lines(spark, folder))
+
+
+def audit_access_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a role read far more PHI columns than it usually does."""
+    rules = catalog(spark, folder, with_roles=False)
+    return audit.access_anomalies(audit_read(spark, folder), {t: c.phi for t, c in rules.contracts.items()})

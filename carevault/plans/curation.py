@@ -64,6 +64,11 @@ class Zone:
     def mart(self, report: str) -> str:
         return self.path("marts", report)
 
+    @classmethod
+    def new(cls, spark: SparkSession) -> "Zone":
+        """An empty zone in a new work folder."""
+        return cls(work_folder(spark, "zone"))
+
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -127,7 +132,7 @@ def curate_table(raw: DataFrame, contract: TableContract, key: ColumnKey | None,
         _write_batches(rejects, zone.rejects(table))
     written = {
         r[0]: r[1]
-        for r in read_partitioned(spark, zone.curated(table))
+        for r in read_partitioned(spark, zone.curated(table), curated.schema)  # given, as no row may have been written
         .filter(F.col(BATCH_COLUMN).isin(batches))
         .groupBy(BATCH_COLUMN)
         .count()
@@ -573,11 +578,27 @@ def _replace_with(rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
     They are staged first; the staging folder is removed once they are in place.
     """
     spark = rows.sparkSession
-    staging = work_folder(spark, "erasing")
+    staging = work_folder(spark, "replacing")
     rows.write.parquet(staging)
     write(spark.read.schema(rows.schema).parquet(staging))
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    remove_folder(spark, staging)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def replace_batches(rows: DataFrame, path: str, batches: list[str]) -> None:
+    """Put ``rows`` in the place of the named batches of a table that they may be read from; a batch without rows is emptied."""
+
+    def write(staged: DataFrame) -> None:
+        _write_batches(staged, path)
+        for d in set(batches) - {r[0] for r in staged.select(BATCH_COLUMN).distinct().collect()}:
+            _empty_batch(staged.limit(0), f"{path}/{BATCH_COLUMN}={d}")
+
+    _replace_with(rows, write)
 
 
 def erase_patient(
@@ -609,11 +630,7 @@ def erase_patient(
         held = [r[0] for r in rows.filter(match).select(BATCH_COLUMN).distinct().collect()]
         if not held:
             return
-        kept = rows.filter(F.col(BATCH_COLUMN).isin(held) & ~match)
-        left = {r[0] for r in kept.select(BATCH_COLUMN).distinct().collect()}
-        _replace_with(kept, lambda staged: _write_batches(staged, path))
-        for d in set(held) - left:
-            _empty_batch(kept.limit(0), f"{path}/{BATCH_COLUMN}={d}")
+        replace_batches(rows.filter(F.col(BATCH_COLUMN).isin(held) & ~match), path, held)
 
     counts = []
     for name in tables:

@@ -7,11 +7,12 @@ appended first, and when the append fails the caller gets no rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, Catalog
+from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, Catalog, contracts_from_rules
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import access, audit, protect
 from carevault.plans.curation import (
@@ -51,10 +52,65 @@ def serve(
     return frame if allowed else frame.limit(0)
 
 
-def _patients_zone(spark: SparkSession, folder: str) -> tuple[ClinicalSource, ColumnKey, DataFrame]:
+def serve_zone_views(
+    spark: SparkSession, zone: Zone, role_policy: DataFrame, column_rules: DataFrame, key: ColumnKey, log_root: str
+) -> DataFrame:
+    """Serve every policy role the whole view of every registered table, and tell what each view held.
+
+    Returns (role, table, allowed, columns, rows, phi_values).  All requests
+    are decided together and audited, one entry each, before the zone is read.
+    A stored table is then read once for all roles: its rows are counted, and
+    its PHI is decrypted to count distinct values, as equal values have
+    different ciphertexts.
+    """
+    contracts = contracts_from_rules(column_rules)
+    tables = F.explode(F.array(*[F.lit(t) for t in sorted(contracts)])).alias("table_name")
+    requests = role_policy.select("role", tables).withColumn("column_name", F.lit(None).cast("string"))
+    decided = access.access_decisions(requests, role_policy, column_rules).withColumnRenamed("table_name", "table")
+    audit.append_entries(decided.withColumn("timestamp", F.current_timestamp()), log_root)
+
+    def held(name: str) -> DataFrame:
+        contract = contracts[name]
+        stored = read_partitioned(spark, zone.curated(name))
+        rows = stored.agg(F.count(F.lit(1)).alias("rows"))
+        plain = protect.plaintext(stored, contract, key)
+        values = F.array(*[F.struct(F.lit(c).alias("column"), plain[c].alias("value")) for c in contract.phi_columns_of(stored)])
+        distinct = stored.select(F.inline(values)).filter("value is not null").distinct() if contract.phi else None
+        counted = rows if distinct is None else rows.unionByName(
+            distinct.agg(F.count(F.lit(1)).alias("phi_values")), allowMissingColumns=True
+        )
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) if c in counted.columns else F.lit(0).cast("long").alias(c) for c in ("rows", "phi_values")]
+        return counted.agg(*sums).select(F.lit(name).alias("table"), "rows", "phi_values")
+
+    found = reduce(DataFrame.unionByName, [held(t) for t in sorted(contracts) if folder_exists(spark, zone.curated(t))])
+    served = lambda name, allowed: F.when(allowed, F.coalesce(name, F.lit(0))).otherwise(0).cast("long").alias(name)
+    return (
+        decided.join(role_policy.select("role", "can_view_phi"), "role")
+        .join(found, "table", "left")
+        .select(
+            "role", "table", "allowed", "columns",
+            served("rows", F.col("allowed")), served("phi_values", F.col("allowed") & F.col("can_view_phi")),
+        )
+    )
+
+
+def serve_stored_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate all six tables into a new zone, then serve every role from what is stored there."""
+    src = ClinicalSource(spark, folder)
+    key = session_key(spark)
+    zone = Zone.new(spark)
+    curate_tables({t: src.raw(t) for t in CLINICAL_TABLES}, src.catalog.contracts, key, zone)
+    rules, policy = table(spark, folder, "column_rules"), table(spark, folder, "role_policy")
+    return serve_zone_views(spark, zone, policy, rules, key, work_folder(spark, "audit"))
+
+
+def _stored(spark: SparkSession, folder: str, name: str) -> tuple[ClinicalSource, ColumnKey, DataFrame]:
+    """The rows of one table as a new curated zone stores them."""
     src = ClinicalSource(spark, folder)
     key = session_key(spark)
-    return src, key, src.zone("patients", key)
+    zone = Zone.new(spark)
+    curate_table(src.raw(name), src.contract(name), key, zone)
+    return src, key, read_partitioned(spark, zone.curated(name))
 
 
 def access_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,23 +132,22 @@ def audit_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_redacted(spark: SparkSession, folder: str) -> DataFrame:
-    src, key, zone = _patients_zone(spark, folder)
+    src, key, zone = _stored(spark, folder, "patients")
     return serve(zone, src.catalog, REDACTED_ROLE, "patients", key, work_folder(spark, "audit"))
 
 
 def view_decrypted(spark: SparkSession, folder: str) -> DataFrame:
-    src, key, zone = _patients_zone(spark, folder)
+    src, key, zone = _stored(spark, folder, "patients")
     return serve(zone, src.catalog, CLEARED_ROLE, "patients", key, work_folder(spark, "audit"))
 
 
 def request_column(spark: SparkSession, folder: str) -> DataFrame:
-    src = ClinicalSource(spark, folder)
-    key = session_key(spark)
-    return serve(src.zone("encounters", key), src.catalog, REDACTED_ROLE, "encounters", key, work_folder(spark, "audit"), "START")
+    src, key, zone = _stored(spark, folder, "encounters")
+    return serve(zone, src.catalog, REDACTED_ROLE, "encounters", key, work_folder(spark, "audit"), "START")
 
 
 def decrypt_if_allowed(spark: SparkSession, folder: str, role: str = CLEARED_ROLE) -> DataFrame:
-    src, key, zone = _patients_zone(spark, folder)
+    src, key, zone = _stored(spark, folder, "patients")
     revealed = protect.decrypt_if_allowed(zone, src.contract("patients"), src.catalog.role(role), key, ["SSN"])
     return revealed.select("Id", BATCH_COLUMN, "SSN")
 
@@ -113,9 +168,8 @@ def decrypt_phi_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_preview(spark: SparkSession, folder: str) -> DataFrame:
-    src = ClinicalSource(spark, folder)
-    key = session_key(spark)
-    view = serve(src.zone("encounters", key), src.catalog, REDACTED_ROLE, "encounters", key, work_folder(spark, "audit"))
+    src, key, zone = _stored(spark, folder, "encounters")
+    view = serve(zone, src.catalog, REDACTED_ROLE, "encounters", key, work_folder(spark, "audit"))
     return access.view_preview(view, ["Id", BATCH_COLUMN])
 
 
