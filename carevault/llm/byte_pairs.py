@@ -34,8 +34,8 @@ from carevault.plans.workspace import stored
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Most words that every task holds with their ids, about 40 bytes each.
 COMMON_WORDS = 1 << 20
-#: Documents whose ids are put together at once.
-TOGETHER = 1024
+#: Documents of a block, whose rarer words are encoded once.
+BLOCK_ROWS = 2048
 #: Bits of a token id, and the lists that pairs are dealt to, as Spark searches a map from its start.
 ID_BITS, LISTS = 20, 1 << 16
 
@@ -143,47 +143,39 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     spark = docs.sparkSession
     binary = F.array(F.col("word").cast("binary"))
     known = common_words(docs, most).select("word", F.get(encoded_words(binary, ranks), F.lit(0)).alias("ids")).toArrow()
-    shared = spark.sparkContext.broadcast(known.combine_chunks())
+    known_words, known_ids = (spark.sparkContext.broadcast(pa.concat_arrays(known[c].chunks) if known.num_rows else pa.array([], known[c].type)) for c in ("word", "ids"))
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per block: its documents, their words by number, and the words that are not common."""
-        common = pc.SetLookupOptions(shared.value["word"])
+        common = pc.SetLookupOptions(known_words.value)
         for batch in batches:
-            words = batch["words"]
-            coded = words.flatten().dictionary_encode()
-            at = pc.index_in(coded.dictionary, options=common)
-            own = coded.dictionary.filter(at.is_null())
-            row = [batch["doc_id"], pc.list_value_length(words), coded.indices, at, own.cast(pa.binary())]
-            rows = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in row]
-            yield pa.record_batch(rows, ["doc_id", "sizes", "words", "common", "own"])
-            del batch, words, coded, at, own, row, rows
+            for block in (batch.slice(n, BLOCK_ROWS) for n in range(0, batch.num_rows, BLOCK_ROWS)):
+                coded = block["words"].flatten().dictionary_encode()
+                at = pc.index_in(coded.dictionary, options=common)
+                own = coded.dictionary.filter(at.is_null()).cast(pa.binary())
+                row = [block["doc_id"], pc.list_value_length(block["words"]), coded.indices, at, own]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in row]
+                yield pa.record_batch(lists, ["doc_id", "sizes", "words", "common", "own"])
             pa.default_memory_pool().release_unused()
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, texts = shared.value["ids"], pa.array(pieces, pa.binary())
-        common = common.combine_chunks() if isinstance(common, pa.ChunkedArray) else common
+        texts = pa.array(pieces, pa.binary())
         for batch in batches:
             for n in range(batch.num_rows):
                 doc_id, sizes, words, at, own = (batch[c][n].values for c in ("doc_id", "sizes", "words", "common", "own"))
                 rare = at.is_null().to_numpy(zero_copy_only=False)
-                place = np.where(rare, len(at) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1).astype(np.int32)
-                distinct = pa.concat_arrays([common.take(at.drop_null()), own])
-                numbers, ends = place[words.to_numpy()], np.concatenate([[0], np.cumsum(sizes.to_numpy())])
-                for first in range(0, len(doc_id), TOGETHER):
-                    yield assemble(doc_id[first : first + TOGETHER], ends[first : first + TOGETHER + 1], numbers, distinct, texts)
-                pa.default_memory_pool().release_unused()
-
-    def assemble(doc_id: pa.Array, ends: np.ndarray, numbers: np.ndarray, distinct: pa.ListArray, texts: pa.Array) -> pa.RecordBatch:
-        each = distinct.take(pa.array(numbers[ends[0] : ends[-1]]))
-        ends = each.offsets.to_numpy()[ends - ends[0]]
-        joined = texts.take(each.values)
-        starts = np.frombuffer(joined.buffers()[1], np.int32)[ends]
-        decoded = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(starts.tobytes()), joined.buffers()[2]])
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each.values)
-        return pa.record_batch([doc_id, ids, decoded], ["doc_id", "ids", "decoded"])
+                place = np.where(rare, len(at) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1)
+                each = pa.concat_arrays([known_ids.value.take(at.drop_null()), own]).take(pa.array(place[words.to_numpy()]))
+                ends = each.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes.to_numpy())])]
+                joined = texts.take(each.values)
+                starts = np.frombuffer(joined.buffers()[1], np.int32)[ends]
+                decoded = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(starts.tobytes()), joined.buffers()[2]])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each.values)
+                yield pa.record_batch([doc_id, ids, decoded], ["doc_id", "ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = texts.select("doc_id", split_words(F.col("text")).alias("words")).mapInArrow(

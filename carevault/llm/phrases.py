@@ -36,7 +36,9 @@ MAP_BITS, ROW_BITS = 1 << 27, 1 << 15
 #: Leaves that a task holds as one group of subtrees (40 bytes each).
 GROUP_LEAVES = 1 << 16
 #: Bytes of text whose phrases are counted together, and those that are hashed together.
-SLICE_BYTES, HASH_BYTES = 8 << 20, 1 << 20
+SLICE_BYTES, HASH_BYTES = 4 << 20, 1 << 20
+#: Leaves that a task combines before it sends them.
+HELD_LEAVES = 1 << 20
 
 _LOWER = bytes(
     b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)
@@ -164,19 +166,37 @@ def count_keys(docs: DataFrame, frequent: list[BitMap]) -> DataFrame:
 def suffix_leaves(docs: DataFrame, frequent: list[BitMap]) -> DataFrame:
     """(words, f): different suffixes from two words on, cut at LONGEST words or before a phrase that is too rare."""
 
+    def combined(held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Keys, words, lengths and numbers of the leaves held so far, equal ones as one."""
+        keys, words, lengths, n = map(np.concatenate, zip(*held))
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        one = order[first]
+        return keys[one], words[one], lengths[one], np.add.reduceat(n[order], first)
+
+    def packed(words: np.ndarray, lengths: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        flat = words[np.arange(LONGEST) < lengths[:, None]].view(np.int64)
+        return pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(flat)), pa.array(n)], ["words", "f"])
+
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for lang, data in _slices(batches):
             words, keys, alive = _phrases(lang, data, frequent)
-            if not keys:
+            if not keys or not alive[1].any():
                 continue
-            length = np.sum(alive[1:], axis=0) + 1
             at = np.flatnonzero(alive[1])
-            first, n = _counted(np.stack(keys)[length[at] - 1, at])
-            at = at[first]
-            ends = np.concatenate([[0], np.cumsum(length[at])])
-            places = np.repeat(at - ends[:-1], length[at]) + np.arange(ends[-1])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[places].view(np.int64)))
-            yield pa.record_batch([lists, pa.array(n)], ["words", "f"])
+            length = np.sum([a[at] for a in alive[1:]], axis=0) + 1
+            own = np.stack(keys)[length - 1, at]
+            first, n = _counted(own)
+            places = np.minimum(at[first, None] + np.arange(LONGEST), len(words) - 1)
+            held.append((own[first], words[places], length[first], n))
+            if len(held) > 1:
+                held = [combined(held)]
+            if len(held[0][0]) > HELD_LEAVES:
+                yield packed(*held.pop()[1:])
+        if held:
+            yield packed(*held[0][1:])
 
     return docs.mapInArrow(leaves, "words array<long>, f long").groupBy("words").agg(F.sum("f").alias("f"))
 

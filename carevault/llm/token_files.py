@@ -68,14 +68,18 @@ class WordEncoder:
         if any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self._special)):
             return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = text.split()
-        try:
-            return b"".join([self._known[p] for p in pieces])
-        except KeyError:
-            if len(self._known) > REMEMBERED:
-                self._known, self._earlier, self._words = {}, self._known, {}
-            for piece in set(pieces).difference(self._known):
-                self._known[piece] = self._earlier.get(piece) or self._encode_piece(piece)
-            return b"".join([self._known[p] for p in pieces])
+        ids = list(map(self._known.get, pieces))
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            ids[at] = self._known.get(pieces[at]) or self._learn(pieces[at])
+        return b"".join(ids)
+
+    def _learn(self, piece: str) -> bytes:
+        if len(self._known) > REMEMBERED:
+            self._known, self._earlier, self._words = {}, self._known, {}
+        ids = self._known[piece] = self._earlier.get(piece) or self._encode_piece(piece)
+        return ids
 
     def _encode_piece(self, piece: str) -> bytes:
         lower = piece.lower()
