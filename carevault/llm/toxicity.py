@@ -20,8 +20,8 @@ set aside have one label only (or there are none), every score says that label
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from carevault.plans.workspace import stored
 
 #: Subtracted from every count above zero; from those of pairs more, where most pairs occur once.
 DISCOUNT = 0.75
-#: Model entries that every task can hold (12 bytes each); a larger model is dealt to parts of at most so many.
+#: Model entries that every task can hold (12 bytes per pair, 24 per word); a larger model is dealt to parts of at most so many.
 HELD_ENTRIES, PART_ENTRIES = 20_000_000, 1 << 21
 #: Bytes of text that look up their entries of a dealt model together.
 BLOCK_BYTES = 32 << 20
@@ -42,15 +42,39 @@ BLOCK_BYTES = 32 << 20
 SMALL_ROWS = 1 << 20
 #: Passage lengths in words; 0 is the whole text.
 PASSAGES = (0, 1, 4, 16)
+#: Labelled rows (on average) that the driver gathers to fit the final regression: a fifth of all, up to this many.
+CALIBRATION_ROWS = 200_000
+#: Values of a model entry, as ``train`` names them.
+VALUES = ("x0", "x1", "gain0", "gain1")
 
 
-class Model(NamedTuple):
-    keys: np.ndarray  # sorted hashes of words and word pairs
-    ratio: np.ndarray
+class Model:
+    """Both language models, held by every task.
+
+    Per word: how likely it is in each class, relative to both together, and what
+    a pair that begins with it gains in each class per share of the pair's count.
+    Per pair: those shares.  Pairs are packed for sending: the upper 16 bits of their
+    ascending keys as counts, the lower 32 as they are.
+    """
+
+    def __init__(self, words: np.ndarray, chances: np.ndarray, pairs: np.ndarray, shares: np.ndarray):
+        self.words, self.chances, self.pairs, self.shares = words, chances, pairs, shares
+
+    def __getstate__(self) -> tuple:
+        upper = np.bincount((self.pairs >> np.uint64(48)).view(np.int64), minlength=1 << 16)
+        return self.words, self.chances, upper, self.pairs.astype(np.uint32), zlib.compress(self.shares.tobytes(), 1)
+
+    def __setstate__(self, state: tuple) -> None:
+        self.words, self.chances, upper, lower, shares = state
+        self.pairs = np.repeat(np.arange(1 << 16, dtype=np.uint64) << np.uint64(48), upper)
+        self.pairs |= lower
+        self.shares = np.frombuffer(zlib.decompress(shares), np.float16).reshape(-1, 2)
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    """Key of a word pair: the upper 16 bits of its second word, and 32 bits that depend on both."""
+    both = mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    return (word >> np.uint64(48) << np.uint64(48)) | (both & np.uint64(0xFFFFFFFF))
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,52 +106,49 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL_ROWS else table
 
 
-def _log_ratios(size: int, total: np.ndarray, kinds: np.ndarray, discount: float):
-    """(key, ratio) of words and pairs from their counts per class."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = lambda c: batch[c].fill_null(0).to_numpy(zero_copy_only=False)
-            n, seen, followers, continued = (np.stack([column(f"{c}0"), column(f"{c}1")]).astype(float) for c in "nsft")
-            shared = (continued.sum(axis=0) + 1) / (total.sum() + size + 1)
-            # A class without any text keeps all its weight for the shared counts.
-            left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-            chance = np.maximum(continued - DISCOUNT, 0) / np.maximum(total, 1) + left * shared
-            dealt = np.where(seen > 0, discount * followers, 1)
-            pair = np.maximum(n - discount, 0) / dealt + chance / shared * n.sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
-            alone = batch["before"].is_null().to_numpy(zero_copy_only=False)
-            p = np.where(alone, chance, pair)
-            before, word = column("before").view(np.uint64), column("word").view(np.uint64)
-            key = np.where(alone, word, _pair(before, word)).view(np.int64)
-            yield pa.record_batch([pa.array(key), pa.array(np.log(p[1] / p[0]).astype(np.float32))], ["key", "ratio"])
-
-    return compute
-
-
 def train(labelled: DataFrame) -> DataFrame:
-    """Both language models, as (key, ratio) rows of log-likelihood ratios, from (text, label) rows."""
+    """Both language models from (text, label) rows: one row per word (``before`` is null) and per word pair.
+
+    ``x0`` and ``x1`` are a word's chances or a pair's shares, ``gain0`` and ``gain1`` a
+    word's gains (see ``Model``).  A pair's probability follows from its own row and those
+    of its two words, so pairs are shuffled once, by first word, and never joined.
+    """
     counted = labelled.select("text", "label").mapInArrow(_pair_counts, "label int, before long, word long, n long")
     n = [F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
-    pairs = stored(counted.groupBy("before", "word").agg(*n), "pairs")
+    pairs = counted.repartition("before").groupBy("before", "word").agg(*n)
+    pairs = stored(pairs.sortWithinPartitions("before"), "pairs")
     many = lambda condition: F.count(F.when(condition, 1))
     kinds = lambda name: [many(F.col(f"n{c}") > 0).alias(f"{name}{c}") for c in (0, 1)]
-    words = stored(pairs.groupBy("word").agg(*kinds("t")), "words")
-    histories = stored(pairs.groupBy("before").agg(F.sum("n0").alias("s0"), F.sum("n1").alias("s1"), *kinds("f")), "histories")
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("t0", "t1")]
-    size, *sums = words.agg(F.count(F.lit(1)), *sums, many(F.col("t0") > 0), many(F.col("t1") > 0)).first()
-    total, different = np.array(sums, float).reshape(2, 2, 1)
+    followed = pairs.groupBy("before").agg(F.sum(F.col("n0") + F.col("n1")).alias("seen"), *kinds("f"))
+    words = pairs.groupBy("word").agg(*kinds("t")).join(followed.withColumnRenamed("before", "word"), "word", "full")
+    words = stored(words.na.fill(0), "words")
+    size, *sums = words.agg(
+        many(F.expr("t0 + t1 > 0")), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("t0", "t1")), *(many(F.col(c) > 0) for c in ("t0", "t1"))
+    ).first()
     once, twice = pairs.agg(many(F.expr("n0 + n1 = 1")), many(F.expr("n0 + n1 = 2"))).first()
-    discount = max(DISCOUNT, once / max(once + 2 * twice, 1))
-    rows = pairs.join(_small(histories), "before").join(_small(words), "word").unionByName(words, allowMissingColumns=True)
-    return stored(rows.mapInArrow(_log_ratios(size, total, different, min(discount, 0.99)), "key long, ratio float"), "ratios")
+    discount = min(max(DISCOUNT, once / max(once + 2 * twice, 1)), 0.99)
+    shared = (F.col("t0") + F.col("t1") + 1) / F.lit(float(sum(sums[:2]) + size + 1))
+
+    def chance(c: int) -> F.Column:
+        total, different = sums[c], sums[2 + c]
+        # A class without any text keeps all its weight for the shared counts.
+        left = DISCOUNT * different / total if total else 1.0
+        own = F.greatest(F.col(f"t{c}") - DISCOUNT, F.lit(0.0)) / max(total, 1)
+        return F.when(F.expr("t0 + t1 > 0"), own / shared + left).otherwise(1.0).cast("float").alias(f"x{c}")
+
+    gain = lambda c: F.when(F.col(f"f{c}") > 0, F.col("seen") / (discount * F.col(f"f{c}"))).otherwise(0.0).cast("float").alias(f"gain{c}")
+    share = lambda c: (F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)) / (F.col("n0") + F.col("n1"))).cast("float").alias(f"x{c}")
+    return pairs.select("before", "word", share(0), share(1)).unionByName(
+        words.select("word", chance(0), chance(1), gain(0), gain(1)), allowMissingColumns=True
+    )
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of wanted values in sorted keys, and whether they are there."""
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float | list[float]) -> np.ndarray:
+    """The row of ``values`` for each wanted key, found in the ascending ``keys``; ``other`` for unknown ones."""
     if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        return np.broadcast_to(np.asarray(other, np.float32), (len(wanted), values.shape[1]))
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    return np.where((keys[at] == wanted)[:, None], values[at], np.asarray(other, np.float32))
 
 
 def _words(text: bytes | None) -> np.ndarray:
@@ -137,12 +158,10 @@ def _words(text: bytes | None) -> np.ndarray:
 def ratios(text: bytes | None, model: Model) -> np.ndarray:
     """Toxic against ordinary log-likelihood per word: of the text and of its most toxic passages."""
     words = _words(text)
-    each = np.zeros(len(words))
-    if len(model.keys):
-        at, known = _find(model.keys, words)
-        each = np.where(known, model.ratio[at], 0)
-        at, known = _find(model.keys, _pair(words[:-1], words[1:]))
-        each[1:] = np.where(known, model.ratio[at], each[1:])
+    known = _find(model.words, model.chances, words, [1, 1, 0, 0])
+    chances = known[:, :2].copy()
+    chances[1:] += _find(model.pairs, model.shares, _pair(words[:-1], words[1:]), 0) * known[:-1, 2:]
+    each = np.log(chances[:, 1] / chances[:, 0])
     sums = np.concatenate([[0], np.cumsum(each, dtype=float)])
     best = []
     for length in PASSAGES:
@@ -151,23 +170,32 @@ def ratios(text: bytes | None, model: Model) -> np.ndarray:
     return np.array(best)
 
 
-def _sorted_model(table: pa.Table) -> Model:
-    keys = table["key"].to_numpy().view(np.uint64)
+def _entries(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``train``: which are single words, their keys, and their values (shares in half precision)."""
+    column = lambda name: np.asarray(rows[name].fill_null(0))
+    alone = np.asarray(rows["before"].is_null())
+    before, word = column("before").view(np.uint64), column("word").view(np.uint64)
+    values = np.stack([column(c) for c in VALUES], axis=1)
+    values[~alone] = values[~alone].astype(np.float16)
+    return alone, np.where(alone, word, _pair(before, word)), values
+
+
+def _model_of(rows: pa.Table) -> Model:
+    alone, keys, values = _entries(rows)
     order = np.argsort(keys)
-    return Model(keys[order], table["ratio"].to_numpy()[order])
+    words, pairs = order[alone[order]], order[~alone[order]]
+    return Model(keys[words], values[words], keys[pairs], values[pairs, :2].astype(np.float16))
 
 
 def _gathered(model: DataFrame, entries: int) -> Model:
-    """The whole model, fetched in ascending slices to keep copies small."""
-    keys, ratio, at = np.empty(entries, np.uint64), np.empty(entries, np.float32), 0
+    """The whole model, fetched in slices to keep copies small.
+
+    Slices ascend by the upper 16 bits of the (second) word, with which all keys begin.
+    """
     slices = entries // PART_ENTRIES + 1
-    for n in range(slices):
-        # The upper 31 bits, as a number without sign.
-        own = F.floor(F.shiftrightunsigned("key", 33) * slices / (1 << 31)) == n
-        part = _sorted_model((model.filter(own) if slices > 1 else model).toArrow())
-        keys[at : at + len(part.keys)], ratio[at : at + len(part.keys)] = part
-        at += len(part.keys)
-    return Model(keys, ratio)
+    upper = F.shiftrightunsigned("word", 48)
+    parts = [_model_of((model.filter(F.floor(upper * slices / (1 << 16)) == n) if slices > 1 else model).toArrow()) for n in range(slices)]
+    return Model(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("words", "chances", "pairs", "shares")))
 
 
 def _with_ratios(rows: pa.RecordBatch | pa.Table, texts: list[bytes | None], model: Model, keep: tuple[str, ...]) -> list:
@@ -213,21 +241,31 @@ def _measured_in_blocks(docs: DataFrame, model: DataFrame, keep: tuple[str, ...]
         own = [block["block"][0].as_py()] * len(some)
         return pa.table({"part": pa.array(some, pa.int64()), "block": pa.array(own, pa.int64()), "keys": pa.array(wanted, pa.binary())})
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, keys, values = _entries(batch)
+            part = keys.view(np.int64) % parts
+            yield pa.record_batch([pa.array(part), pa.array(keys.view(np.int64)), *map(pa.array, values.T.copy())], ["part", "key", *VALUES])
+
     def answer(wanted: pa.Table, part: pa.Table) -> pa.Table:
-        own, out = _sorted_model(part), []
+        own, values = part["key"].to_numpy().view(np.uint64), np.stack([part[c].to_numpy() for c in VALUES], axis=1)
+        order, out = np.argsort(own), []
+        own, values = own[order], values[order]
         for block, keys in zip(wanted["block"].to_pylist(), wanted["keys"].to_pylist()):
             keys = np.frombuffer(keys, np.uint64)
-            at, known = _find(own.keys, keys)
-            out.append((block, keys[known].tobytes(), own.ratio[at[known]].tobytes()))
-        block, keys, ratio = zip(*out) if out else ([], [], [])
-        return pa.table({"block": pa.array(block, pa.int64()), "keys": pa.array(keys, pa.binary()), "found": pa.array(ratio, pa.binary())})
+            keys = keys[np.isin(keys, own)]
+            out.append((block, keys.tobytes(), _find(own, values, keys, 0).tobytes()))
+        block, keys, found = zip(*out) if out else ([], [], [])
+        return pa.table({"block": pa.array(block, pa.int64()), "keys": pa.array(keys, pa.binary()), "found": pa.array(found, pa.binary())})
 
     def measure(block: pa.Table, found: pa.Table) -> pa.Table:
-        keys, ratio = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("found", np.float32)))
-        own = _sorted_model(pa.table({"key": keys.view(np.int64), "ratio": ratio}))
+        keys, values = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("found", np.float32)))
+        order = np.argsort(keys)
+        keys, values = keys[order], values.reshape(-1, len(VALUES))[order]
+        own = Model(keys, values, keys, values[:, :2])
         return pa.table(_with_ratios(block, block["text"].cast(pa.binary()).to_pylist(), own, keep), [*keep, "ratios"])
 
-    dealt = model.withColumn("part", F.pmod("key", F.lit(parts)))
+    dealt = model.mapInArrow(deal, "part long, key long, " + ", ".join(f"{c} float" for c in VALUES))
     wanted = texts.groupBy("block").applyInArrow(ask, "part long, block long, keys binary")
     found = wanted.groupBy("part").cogroup(dealt.groupBy("part")).applyInArrow(answer, "block long, keys binary, found binary")
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(measure, schema)
@@ -250,7 +288,7 @@ def calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score): the probability that a document is toxic, learned from (doc_id, text, label) rows."""
     labelled = labelled.filter("label in (0, 1)")
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(max(5, labelled.count() // CALIBRATION_ROWS + 1))) == 0
     model = train(labelled.filter(~aside))
     held = _held(model)
     rows = _measured(labelled.filter(aside), model, held, "label").toArrow()

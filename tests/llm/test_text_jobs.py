@@ -1,6 +1,7 @@
 """Classifiers, decontamination, token files, pieces and URLs on small made-up rows."""
 
 import os
+import pickle
 import re
 
 import numpy as np
@@ -69,7 +70,9 @@ def test_rare_toxic_phrase_of_ordinary_words(spark, texts, monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK_BYTES", 8192)
     assert {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()} == want
     parts = toxicity._gathered(model, model.count())
-    assert (parts.keys == held.keys).all() and (parts.ratio == held.ratio).all()
+    sent = pickle.loads(pickle.dumps(held))
+    for name in ("words", "chances", "pairs", "shares"):
+        assert (getattr(parts, name) == getattr(held, name)).all() and (getattr(sent, name) == getattr(held, name)).all()
 
 
 def test_classifiers_without_labels(docs):
