@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,29 +47,33 @@ PASSAGES = (0, 1, 4, 16)
 CALIBRATION_ROWS = 200_000
 #: Values of a model entry, as ``train`` names them.
 VALUES = ("x0", "x1", "gain0", "gain1")
+#: Slices in which a model is packed, and the columns of a packed slice.
+SLICES, PACKED = 16, ("words", "chances", "upper", "lower", "shares")
+#: Bytes of text whose words are looked up together.
+GROUP_BYTES = 4 << 20
 
 
-class Model:
+class Model(NamedTuple):
     """Both language models, held by every task.
 
     Per word: how likely it is in each class, relative to both together, and what
     a pair that begins with it gains in each class per share of the pair's count.
-    Per pair: those shares.  Pairs are packed for sending: the upper 16 bits of their
-    ascending keys as counts, the lower 32 as they are.
+    Per pair: those shares.
     """
 
-    def __init__(self, words: np.ndarray, chances: np.ndarray, pairs: np.ndarray, shares: np.ndarray):
-        self.words, self.chances, self.pairs, self.shares = words, chances, pairs, shares
+    words: np.ndarray
+    chances: np.ndarray
+    pairs: np.ndarray
+    shares: np.ndarray
 
-    def __getstate__(self) -> tuple:
-        upper = np.bincount((self.pairs >> np.uint64(48)).view(np.int64), minlength=1 << 16)
-        return self.words, self.chances, upper, self.pairs.astype(np.uint32), zlib.compress(self.shares.tobytes(), 1)
 
-    def __setstate__(self, state: tuple) -> None:
-        self.words, self.chances, upper, lower, shares = state
-        self.pairs = np.repeat(np.arange(1 << 16, dtype=np.uint64) << np.uint64(48), upper)
-        self.pairs |= lower
-        self.shares = np.frombuffer(zlib.decompress(shares), np.float16).reshape(-1, 2)
+class Packed(NamedTuple):
+    """A model on its way to the tasks, where unpickling turns it into a ``Model``."""
+
+    parts: pa.Table
+
+    def __reduce__(self) -> tuple:
+        return unpacked, (self.parts,)
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -145,29 +150,39 @@ def train(labelled: DataFrame) -> DataFrame:
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float | list[float]) -> np.ndarray:
     """The row of ``values`` for each wanted key, found in the ascending ``keys``; ``other`` for unknown ones."""
-    if not len(keys):
-        return np.broadcast_to(np.asarray(other, np.float32), (len(wanted), values.shape[1]))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], np.asarray(other, np.float32))
+    found = np.empty((len(wanted), values.shape[1]), np.float32)
+    found[:] = other
+    if len(keys):
+        # Searching in ascending order keeps to memory just read.
+        order = np.argsort(wanted)
+        at = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
+        known = keys[at] == wanted[order]
+        found[order[known]] = values[at[known]]
+    return found
 
 
 def _words(text: bytes | None) -> np.ndarray:
     return word_hashes(b". " + (text or b"").translate(WORD_BYTES))
 
 
-def ratios(text: bytes | None, model: Model) -> np.ndarray:
-    """Toxic against ordinary log-likelihood per word: of the text and of its most toxic passages."""
-    words = _words(text)
+def ratios(texts: list[bytes | None], model: Model) -> Iterator[np.ndarray]:
+    """Toxic against ordinary log-likelihood per word, for each text: of the text and of its most toxic passages."""
+    split = [_words(t) for t in texts]
+    words, ends = np.concatenate(split), np.cumsum([len(w) for w in split])
     known = _find(model.words, model.chances, words, [1, 1, 0, 0])
     chances = known[:, :2].copy()
-    chances[1:] += _find(model.pairs, model.shares, _pair(words[:-1], words[1:]), 0) * known[:-1, 2:]
+    gained = _find(model.pairs, model.shares, _pair(words[:-1], words[1:]), 0) * known[:-1, 2:]
+    gained[ends[:-1] - 1] = 0  # the last word of a text and the start of the next
+    chances[1:] += gained
     each = np.log(chances[:, 1] / chances[:, 0])
-    sums = np.concatenate([[0], np.cumsum(each, dtype=float)])
-    best = []
-    for length in PASSAGES:
-        size = min(length or len(each), len(each))
-        best.append((sums[size:] - sums[:-size]).max() / (length or size))
-    return np.array(best)
+    for end, text in zip(ends, split):
+        sums = np.zeros(len(text) + 1)
+        np.cumsum(each[end - len(text) : end], dtype=float, out=sums[1:])
+        best = []
+        for length in PASSAGES:
+            size = min(length or len(text), len(text))
+            best.append((sums[size:] - sums[:-size]).max() / (length or size))
+        yield np.array(best)
 
 
 def _entries(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,32 +195,56 @@ def _entries(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return alone, np.where(alone, word, _pair(before, word)), values
 
 
-def _model_of(rows: pa.Table) -> Model:
-    alone, keys, values = _entries(rows)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's share of the model, in slices by the upper bits of the keys, sorted and compressed."""
+    batches = list(batches)
+    if not batches:
+        return
+    alone, keys, values = _entries(pa.Table.from_batches(batches))
     order = np.argsort(keys)
-    words, pairs = order[alone[order]], order[~alone[order]]
-    return Model(keys[words], values[words], keys[pairs], values[pairs, :2].astype(np.float16))
-
-
-def _gathered(model: DataFrame, entries: int) -> Model:
-    """The whole model, fetched in slices to keep copies small.
-
-    Slices ascend by the upper 16 bits of the (second) word, with which all keys begin.
-    """
-    slices = entries // PART_ENTRIES + 1
-    upper = F.shiftrightunsigned("word", 48)
-    parts = [_model_of((model.filter(F.floor(upper * slices / (1 << 16)) == n) if slices > 1 else model).toArrow()) for n in range(slices)]
-    return Model(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("words", "chances", "pairs", "shares")))
+    edges = np.searchsorted(keys[order] >> np.uint64(60), np.arange(SLICES + 1))
+    for n in range(SLICES):
+        own = order[edges[n] : edges[n + 1]]
+        words, pairs = own[alone[own]], own[~alone[own]]
+        upper, lower = (keys[pairs] >> np.uint64(48)).astype(np.uint16), keys[pairs].astype(np.uint32)
+        shares = values[pairs, :2].astype(np.float16)
+        packed = (keys[words].tobytes(), values[words].tobytes(), zlib.compress(upper, 1), lower.tobytes(), zlib.compress(shares, 1))
+        yield pa.record_batch([pa.array([n], pa.int32()), *(pa.array([p], pa.binary()) for p in packed)], ["slice", *PACKED])
+
+
+def packed(model: DataFrame) -> Packed:
+    """The whole model, packed by tasks: about 5 bytes per pair and 24 per word."""
+    return Packed(model.mapInArrow(_pack, "slice int, " + ", ".join(f"{c} binary" for c in PACKED)).toArrow())
+
+
+def unpacked(parts: pa.Table) -> Model:
+    out = []
+    for n in range(SLICES):
+        own = parts.filter(np.asarray(parts["slice"]) == n)
+        joined = lambda name, kind, inflate=bytes: np.frombuffer(b"".join(inflate(b.as_py()) for b in own[name]), kind)
+        words, chances = joined("words", np.uint64), joined("chances", np.float32).reshape(-1, len(VALUES))
+        pairs = joined("upper", np.uint16, zlib.decompress).astype(np.uint64) << np.uint64(48) | joined("lower", np.uint32)
+        shares = joined("shares", np.float16, zlib.decompress).reshape(-1, 2)
+        by_word, by_pair = np.argsort(words), np.argsort(pairs)
+        out.append((words[by_word], chances[by_word], pairs[by_pair], shares[by_pair]))
+    return Model(*map(np.concatenate, zip(*out)))
 
 
 def _with_ratios(rows: pa.RecordBatch | pa.Table, texts: list[bytes | None], model: Model, keep: tuple[str, ...]) -> list:
-    return [*(rows[c] for c in keep), pa.array([ratios(t, model) for t in texts], pa.list_(pa.float64()))]
+    found, at = [], 0
+    while at < len(texts):
+        end, size = at, 0
+        while end < len(texts) and size < GROUP_BYTES:
+            size += len(texts[end] or b"")
+            end += 1
+        found.extend(ratios(texts[at:end], model))
+        at = end
+    return [*(rows[c] for c in keep), pa.array(found, pa.list_(pa.float64()))]
 
 
 def _held(model: DataFrame) -> Broadcast | None:
     """The model for every task, unless it is too large."""
-    entries = model.count()
-    return model.sparkSession.sparkContext.broadcast(_gathered(model, entries)) if entries <= HELD_ENTRIES else None
+    return model.sparkSession.sparkContext.broadcast(packed(model)) if model.count() <= HELD_ENTRIES else None
 
 
 def _measured(docs: DataFrame, model: DataFrame, held: Broadcast | None, *keep: str) -> DataFrame:

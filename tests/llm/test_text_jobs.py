@@ -60,8 +60,10 @@ def test_rare_toxic_phrase_of_ordinary_words(spark, texts, monkeypatch):
     prose = texts[:40] * 3
     rows = [(n, f"{t} {'green stone' if n % 12 == 0 else 'stone and green'} {t}", int(n % 12 == 0)) for n, t in enumerate(prose)]
     model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    held = toxicity._gathered(model, model.count())
-    phrase, apart = (toxicity.ratios(t, held)[1] for t in (b"green stone", b"stone and green"))
+    held = pickle.loads(pickle.dumps(toxicity.packed(model)))
+    assert len(held.words) + len(held.pairs) == model.count()
+    assert all((np.diff(keys.astype(float)) >= 0).all() for keys in (held.words, held.pairs))
+    phrase, apart = (r[1] for r in toxicity.ratios([b"green stone", b"stone and green"], held))
     assert phrase > 1 > apart
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     want = {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()}
@@ -69,10 +71,6 @@ def test_rare_toxic_phrase_of_ordinary_words(spark, texts, monkeypatch):
     monkeypatch.setattr(toxicity, "PART_ENTRIES", 1000)
     monkeypatch.setattr(toxicity, "BLOCK_BYTES", 8192)
     assert {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()} == want
-    parts = toxicity._gathered(model, model.count())
-    sent = pickle.loads(pickle.dumps(held))
-    for name in ("words", "chances", "pairs", "shares"):
-        assert (getattr(parts, name) == getattr(held, name)).all() and (getattr(sent, name) == getattr(held, name)).all()
 
 
 def test_classifiers_without_labels(docs):
