@@ -91,8 +91,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Blank lines are skipped.  A line is well formed when it is one complete
     JSON object whose role and table are strings, columns an array of
     strings, allowed a boolean and timestamp ISO-8601 text with an offset;
-    extra fields are ignored.
+    extra fields are ignored.  Of a field given twice the last counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
     nonblank = lines.filter(F.length(body) > 0)
     # The parser stops after the first value.  What could follow it unseen differs
