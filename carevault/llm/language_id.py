@@ -51,8 +51,9 @@ SCRIPTS = [
     (0x3400, 0x9FFF),  # Han
     (0xAC00, 0xD7AF),  # Hangul
 ]
-_PLANES = 0x30000
-#: Characters handled at a time.
+#: All letters are in the first four planes of code points.
+_PLANES = 0x40000
+#: Characters handled at a time; longer texts are cut between words where they can be.
 _PIECE = 1 << 19
 
 
@@ -105,8 +106,12 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Texts in groups of bounded size, with their positions; long ones in several pieces."""
     places, group, held = [], [], 0
     for place, text in enumerate(texts):
-        for at in range(0, len(text or ""), _PIECE):
-            part = text[at : at + _PIECE]
+        at = 0
+        while at < len(text or ""):
+            end = at + _PIECE
+            if end < len(text):
+                end = text.rfind(" ", at, end) + 1 or end
+            part, at = text[at:end], end
             if group and held + len(part) > _PIECE:
                 yield places, group
                 places, group, held = [], [], 0

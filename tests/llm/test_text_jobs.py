@@ -34,6 +34,17 @@ def test_languages(spark):
     assert language_id.predict(["text"], language_id.train(spark.createDataFrame([], "text string, lang string")))[0] == ["und"]
 
 
+def test_rare_letters_and_long_texts_of_languages(spark, monkeypatch):
+    rows = [(n, t, lang) for n, (t, lang) in enumerate([("the house and the garden", "en"), ("das haus und der garten", "de")] * 5)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert language_id.predict(["\U00030000\U000323af"], model)[0][0] in ("en", "de")
+    monkeypatch.setattr(language_id, "_PIECE", 16)
+    long = "the garden and the house " * 9
+    assert [p for _, group in language_id._pieces([long]) for p in group if not p.endswith(" ")] == []
+    assert "".join(p for _, group in language_id._pieces([long, "a" * 40, None, ""]) for p in group) == long + "a" * 40
+    assert language_id.predict([long], model) == (["en"], [1.0])
+
+
 def test_texts_stay_when_no_row_has_a_language(docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = language_id.keep_identified(unlabelled)
