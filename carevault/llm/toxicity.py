@@ -50,7 +50,7 @@ VALUES = ("x0", "x1", "gain0", "gain1")
 #: Slices in which a model is packed, and the columns of a packed slice.
 SLICES, PACKED = 16, ("words", "chances", "upper", "lower", "shares")
 #: Bytes of text whose words are looked up together.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 class Model(NamedTuple):
