@@ -14,9 +14,9 @@ grouped Spark job over blocks of bounded size:
    sends equal stretches once, for the smallest document id that has them; in
    its other documents they are repeats anyway.  So no shard collects the copies
    of a passage common to most documents.
-3. Each shard builds a suffix array over its distinct stretches by induced
-   sorting; neighbours with a common prefix of ``LENGTH`` bytes are equal
-   windows, and the smallest document id among them decides.
+3. Each shard builds a suffix array over its distinct stretches, of the suffixes
+   that begin with a whole window; neighbours with a common prefix of ``LENGTH``
+   bytes are equal windows, and the smallest document id among them decides.
 4. The covered byte ranges return to their documents, which are cut.
 
 Texts count as UTF-8 bytes, null as empty.  A row without an id comes after all
@@ -34,7 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carevault.llm.suffixes import shares_prefix, suffix_array
+from carevault.llm.suffixes import sorted_suffixes
 from carevault.llm.texts import documents_of, mix, powers, prefix_hashes, text_rows
 from carevault.plans.workspace import stored
 
@@ -268,25 +268,15 @@ def _send_stretches(buckets: int, shards: int):
 
 
 def first_owners(data: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For every byte place of the joined strings: the smallest owner of the window starting there."""
-    joined = np.zeros(len(data) + len(size), np.uint8)  # one separator after each string
-    string = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(data)) + string
-    joined[place] = data
-    symbols = np.zeros(len(joined), np.uint16)
-    symbols[place] = data.astype(np.uint16) + 1
-    order = suffix_array(symbols, LENGTH)
-    owners = np.full(len(joined), _LAST)
-    owners[place] = owner[string]
-    left = np.repeat(np.cumsum(size), size) - np.arange(len(data))
-    whole = np.zeros(len(joined), bool)
-    whole[place] = left >= LENGTH
-    same = shares_prefix(joined, order, LENGTH) & whole[order]
-    first = np.flatnonzero(~same)
-    least = np.minimum.reduceat(owners[order], first)
-    out = np.empty(len(joined), np.int64)
-    out[order] = np.repeat(least, np.diff(first, append=len(order)))
-    return out[place]
+    """For every window of the joined strings, in text order: the smallest owner of an equal one."""
+    windows = size - LENGTH + 1
+    string = np.repeat(np.arange(len(size)), windows)
+    skipped = np.cumsum(size) - size - (np.cumsum(windows) - windows)
+    order, new = sorted_suffixes(data, np.arange(len(string)) + skipped[string], LENGTH)
+    first = np.flatnonzero(new)
+    out = np.empty(len(string), np.int64)
+    out[order] = np.repeat(np.minimum.reduceat(owner[string][order], first), np.diff(first, append=len(order)))
+    return out
 
 
 def _slices(strings: np.ndarray, keys: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
@@ -343,7 +333,7 @@ def _compare(shard: pa.Table) -> list[tuple]:
     windows = size - LENGTH + 1
     stretch = np.repeat(np.arange(len(size)), windows)
     window = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-    base = (np.cumsum(size[strings]) - size[strings])[string]
+    base = (np.cumsum(windows[strings]) - windows[strings])[string]
     covered = first[base[stretch] + window] < owner[stretch]
     stretch, window = stretch[covered], window[covered]
     # Windows of one stretch overlap, so their union is one range.
@@ -351,10 +341,9 @@ def _compare(shard: pa.Table) -> list[tuple]:
     found = stretch[edge]
     begin = start[found] + window[edge]
     end = start[found] + window[np.append(edge[1:], len(window))[: len(edge)] - 1] + LENGTH
-    out = []
-    for b in np.unique(block[found]).tolist():
-        own = block[found] == b
-        out.append((b, *_pack(row[found][own], begin[own], end[own], start[found][own]), None))
+    out, edges = [], np.flatnonzero(np.diff(block[found])) + 1  # a block's stretches lie together
+    for own in np.split(np.arange(len(found)), edges) if len(found) else ():
+        out.append((int(block[found[own[0]]]), *_pack(row[found[own]], begin[own], end[own], start[found[own]]), None))
     return out
 
 

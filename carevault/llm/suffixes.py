@@ -1,9 +1,7 @@
-"""Suffix arrays of byte strings by induced sorting, in numpy.
+"""Suffix arrays of byte strings, over all suffixes or only those that matter, in numpy.
 
-Suffixes are classed as smaller (S) or larger (L) than their right neighbour.
-The leftmost S suffixes are sorted by the text up to the next one, then by the
-ranks of the following ones; all others are induced from them in two linear
-passes over the first-byte buckets, each bucket being handled in whole arrays.
+Suffixes are sorted by eight bytes at a time, read as one number.  Only those
+still equal to another are compared further, so most are read once.
 """
 
 from __future__ import annotations
@@ -11,111 +9,35 @@ from __future__ import annotations
 import numpy as np
 
 
-def _smaller(t: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next; the last is larger than the empty one."""
-    step = np.append(np.sign(np.diff(t.astype(np.int32))), -1)
-    decided = np.where(step != 0, np.arange(len(t)), len(t))
-    return step[np.minimum.accumulate(decided[::-1])[::-1]] > 0
+def sorted_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``starts`` by their first ``depth`` (8 or more) bytes.
 
-
-def _deal(rows: np.ndarray, t: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
-    """Append suffixes to the buckets of their first symbols, in order."""
-    symbol = t[rows]
-    order = np.argsort(symbol, kind="stable")
-    rows, symbol = rows[order], symbol[order]
-    cuts = np.flatnonzero(np.diff(symbol)) + 1
-    for part in np.split(rows, cuts) if len(rows) else ():
-        buckets[t[part[0]]].append(part)
-
-
-def _sweep(t: np.ndarray, wanted: np.ndarray, symbols, placed: list, after: list[np.ndarray]) -> list[np.ndarray]:
-    """One inducing pass: every placed suffix places its left neighbour if that is ``wanted``."""
-    none = np.zeros(0, np.int32)
-    out = [none] * len(placed)
-    for c in symbols:
-        found, now = [], np.concatenate([none, *placed[c]])
-        while len(now):
-            found.append(now)
-            left = now[now > 0] - 1
-            left = left[wanted[left]]
-            here = t[left] == c
-            _deal(left[~here], t, placed)
-            now = left[here]
-        out[c] = np.concatenate([none, *found])
-        left = after[c][after[c] > 0] - 1
-        _deal(left[wanted[left]], t, placed)
-    return out
-
-
-def _induce(t: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, size: int) -> np.ndarray:
-    """All suffixes in order, given the leftmost S suffixes in order."""
-    seeds: list = [[] for _ in range(size)]
-    _deal(leftmost, t, seeds)
-    none = np.zeros(0, np.int32)
-    placed: list = [[] for _ in range(size)]
-    placed[t[-1]].append(np.array([len(t) - 1], np.int32))
-    larger = _sweep(t, ~smaller, range(size), placed, [np.concatenate([none, *s]) for s in seeds])
-    falling = _sweep(t, smaller, range(size - 1, -1, -1), [[] for _ in range(size)], [x[::-1] for x in larger])
-    return np.concatenate([part for c in range(size) for part in (larger[c], falling[c][::-1])])
-
-
-def suffix_array(t: np.ndarray, depth: int) -> np.ndarray:
-    """Start places of all suffixes of ``t`` (small integers), sorted by at least ``depth`` symbols."""
-    if not len(t):
-        return np.zeros(0, np.int32)
-    size = int(t.max()) + 1
-    smaller = _smaller(t)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + 1
-    if len(leftmost):
-        order = _induce(t, smaller, leftmost, size)
-        is_leftmost = np.zeros(len(t), bool)
-        is_leftmost[leftmost] = True
-        order = order[is_leftmost[order]]
-        leftmost = leftmost[np.argsort(_ranks(t, leftmost, order, depth), kind="stable")]
-    return _induce(t, smaller, leftmost, size)
-
-
-def _ranks(t: np.ndarray, leftmost: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """Ranks of the leftmost S suffixes, given their order up to the next one each.
-
-    Names of equal stretches are compared in ever longer runs (1, 2, 4 ...):
-    there are too many names for buckets.
-    """
-    ends = np.append(leftmost[1:] + 1, len(t))
-    place = np.searchsorted(leftmost, order)
-    length = (ends - leftmost)[place]
-    same = length[1:] == length[:-1]
-    at = np.flatnonzero(same)
-    for offset in range(int(length.max())):
-        at = at[length[at] > offset]
-        if not len(at):
-            break
-        differ = t[order[at] + offset] != t[order[at + 1] + offset]
-        same[at[differ]] = False
-        at = at[~differ]
-    ranks = np.empty(len(leftmost), np.int64)
-    ranks[place] = np.cumsum(np.append(True, ~same))
-    run = 1
-    while run * 2 <= depth and ranks.max() < len(ranks):  # each stretch has two symbols at least
-        following = np.append(ranks[run:], np.zeros(min(run, len(ranks)), np.int64))
-        ranks = np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1] + 1
-        run *= 2
-    return ranks
-
-
-def shares_prefix(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Per place in ``order``: whether the suffix starts with the same ``length`` (>= 8) bytes as the one before.
-
-    Works in text order, where both suffixes' bytes are mostly read in sequence.
-    Suffixes shorter than ``length`` share nothing.
+    Also tells for each place in that order whether its suffix differs there from the one before.
     """
-    before = np.full(len(data), -1, np.int64)
-    before[order[1:]] = order[:-1]
-    last = len(data) - length
-    at = np.flatnonzero((before >= 0) & (before <= last) & (np.arange(len(data)) <= last))
-    words = np.ndarray((max(0, len(data) - 7),), "<u8", np.ascontiguousarray(data, np.uint8).tobytes(), 0, (1,))
-    for offset in [*range(0, length - 7, 8), length - 8]:
-        at = at[words[at + offset] == words[before[at] + offset]]
-    shared = np.zeros(len(data), bool)
-    shared[at] = True
-    return shared[order]
+    text = np.append(np.ascontiguousarray(data, np.uint8), np.zeros(depth + 8, np.uint8))
+    words = np.ndarray((len(text) - 7,), ">u8", text.tobytes(), 0, (1,))
+    order, at = np.arange(len(starts)), np.arange(len(starts))
+    new = at == 0
+    group = np.zeros(len(starts), np.int64)
+
+    def refine(keys: np.ndarray) -> np.ndarray:
+        """Sort the suffixes at the places ``at`` within their groups; return the places of those still equal to another."""
+        by = np.argsort(keys)
+        if group[-1]:
+            by = by[np.argsort(group[at][by], kind="stable")]
+        order[at], keys = order[at][by], keys[by]
+        new[at[1:]] |= keys[1:] != keys[:-1]
+        np.cumsum(new, out=group)
+        return np.flatnonzero(~(new & np.append(new[1:], True)))
+
+    for offset in [*range(0, depth - 7, 8), max(0, depth - 8)]:
+        if len(at):
+            at = refine(words[starts[order[at]] + offset].astype(np.uint64))
+    if len(at) and starts.max() > len(data) - depth:  # a text that ends comes before one that goes on with zeros
+        refine(np.minimum(len(data) - starts[order[at]], depth))
+    return order, new
+
+
+def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
+    """Start places of all suffixes of ``data``, sorted by at least ``depth`` bytes."""
+    return sorted_suffixes(data, np.arange(len(data)), depth)[0]

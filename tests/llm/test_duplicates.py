@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from carevault.llm import exact_dedup, near_dedup, substring_dedup
-from carevault.llm.suffixes import suffix_array
+from carevault.llm.suffixes import sorted_suffixes, suffix_array
 
 
 def _rows(docs):
@@ -91,6 +91,16 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(data, size).tolist() == sorted(range(size), key=lambda i: data[i:].tobytes())
 
 
+def test_only_wanted_suffixes_are_sorted():
+    rng = np.random.default_rng(2)
+    data = np.tile(rng.integers(0, 2, 40).astype(np.uint8), 5)
+    starts = rng.permutation(len(data) - 20)[:90]
+    order, new = sorted_suffixes(data, starts, 20)
+    found = [data[s : s + 20].tobytes() for s in starts[order]]
+    assert found == sorted(data[s : s + 20].tobytes() for s in starts)
+    assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(len(found))]
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert exact_dedup.drop_exact_duplicates(none).count() == 0
