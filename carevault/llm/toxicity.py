@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,16 +219,25 @@ def packed(model: DataFrame) -> Packed:
 
 
 def unpacked(parts: pa.Table) -> Model:
-    out = []
+    """The model in arrays made once and filled slice by slice, so that a task never holds it twice."""
+    length = lambda name, size: pc.sum(pc.binary_length(parts[name])).as_py() // size if len(parts) else 0
+    words, pairs = length("words", 8), length("lower", 4)
+    out = Model(
+        np.empty(words, np.uint64), np.empty((words, len(VALUES)), np.float32), np.empty(pairs, np.uint64), np.empty((pairs, 2), np.float16)
+    )
+    word = pair = 0
     for n in range(SLICES):
         own = parts.filter(np.asarray(parts["slice"]) == n)
         joined = lambda name, kind, inflate=bytes: np.frombuffer(b"".join(inflate(b.as_py()) for b in own[name]), kind)
-        words, chances = joined("words", np.uint64), joined("chances", np.float32).reshape(-1, len(VALUES))
-        pairs = joined("upper", np.uint16, zlib.decompress).astype(np.uint64) << np.uint64(48) | joined("lower", np.uint32)
-        shares = joined("shares", np.float16, zlib.decompress).reshape(-1, 2)
-        by_word, by_pair = np.argsort(words), np.argsort(pairs)
-        out.append((words[by_word], chances[by_word], pairs[by_pair], shares[by_pair]))
-    return Model(*map(np.concatenate, zip(*out)))
+        keys = joined("words", np.uint64)
+        order, to = np.argsort(keys), slice(word, word + len(keys))
+        out.words[to], out.chances[to] = keys[order], joined("chances", np.float32).reshape(-1, len(VALUES))[order]
+        word = to.stop
+        keys = joined("upper", np.uint16, zlib.decompress).astype(np.uint64) << np.uint64(48) | joined("lower", np.uint32)
+        order, to = np.argsort(keys), slice(pair, pair + len(keys))
+        out.pairs[to], out.shares[to] = keys[order], joined("shares", np.float16, zlib.decompress).reshape(-1, 2)[order]
+        pair = to.stop
+    return out
 
 
 def _with_ratios(rows: pa.RecordBatch | pa.Table, texts: list[bytes | None], model: Model, keep: tuple[str, ...]) -> list:
@@ -267,11 +277,10 @@ def _measured_in_blocks(docs: DataFrame, model: DataFrame, keep: tuple[str, ...]
     texts = stored(docs.select(*keep, "text", F.floor(F.rand() * blocks).alias("block")), "blocks")
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = [np.zeros(0, np.uint64)]
-        for text in block["text"].cast(pa.binary()).to_pylist():
-            words = _words(text)
-            keys.append(np.unique(np.append(words, _pair(words[:-1], words[1:]))))
-        keys = np.unique(np.concatenate(keys))
+        # All texts at once: the pairs from one text to the next are asked for in vain.
+        texts = [t.translate(WORD_BYTES) for t in block["text"].cast(pa.binary()).to_pylist() if t]
+        words = word_hashes(b". " + b" . ".join(texts))
+        keys = np.unique(np.append(words, _pair(words[:-1], words[1:])))
         part = keys.view(np.int64) % parts
         order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -291,9 +300,11 @@ def _measured_in_blocks(docs: DataFrame, model: DataFrame, keep: tuple[str, ...]
         order, out = np.argsort(own), []
         own, values = own[order], values[order]
         for block, keys in zip(wanted["block"].to_pylist(), wanted["keys"].to_pylist()):
+            # Both lists ascend: a block costs what it asks for, not another pass over the part.
             keys = np.frombuffer(keys, np.uint64)
-            keys = keys[np.isin(keys, own)]
-            out.append((block, keys.tobytes(), _find(own, values, keys, 0).tobytes()))
+            at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+            known = np.flatnonzero(own[at] == keys) if len(own) else at[:0]
+            out.append((block, keys[known].tobytes(), values[at[known]].tobytes()))
         block, keys, found = zip(*out) if out else ([], [], [])
         return pa.table({"block": pa.array(block, pa.int64()), "keys": pa.array(keys, pa.binary()), "found": pa.array(found, pa.binary())})
 

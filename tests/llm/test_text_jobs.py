@@ -3,8 +3,10 @@
 import os
 import pickle
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -84,6 +86,20 @@ def test_rare_toxic_phrase_of_ordinary_words(spark, texts, monkeypatch):
     assert {r.doc_id: r.ratios for r in toxicity._measured(docs, model, toxicity._held(model), "doc_id").collect()} == want
 
 
+def test_task_never_holds_the_toxicity_model_twice():
+    rng = np.random.default_rng(5)
+    keys = rng.integers(-(1 << 63), (1 << 63) - 1, 400_000)
+    alone = np.arange(len(keys)) % 10 == 0
+    columns = {"before": pa.array(keys[::-1], mask=alone), "word": pa.array(keys)}
+    values = {c: pa.array(rng.random(len(keys), np.float32)) for c in toxicity.VALUES}
+    parts = pa.Table.from_batches(toxicity._pack(iter(pa.table(columns | values).to_batches())))
+    tracemalloc.start()
+    model = toxicity.unpacked(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * sum(a.nbytes for a in model)
+
+
 def test_classifiers_without_labels(docs):
     none = docs.select("doc_id", "text", F.lit(1).alias("label")).limit(0)
     assert toxicity.score_toxicity(docs, none).filter("score between 0 and 1").count() == docs.count()
