@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -277,6 +279,31 @@ def test_patient_erasure_removes_only_that_patient(spark, src):
             assert plain_rejects.filter(F.col(link) == victim).count() == 0
 
 
+@pytest.mark.parametrize("name", ["conditions", "encounters"])
+def test_curated_rows_are_shuffled_once_and_never_as_ciphertext(spark, src, monkeypatch, name):
+    monkeypatch.setattr(curation, "PART_ROWS", 20)
+    contract = src.contract(name)
+    rows = [(f"d{n % 4 // 3}", *[f"v{n % 50}"] * len(contract.names)) for n in range(200)]
+    raw = spark.createDataFrame([*rows, ("d2", *[None] * len(contract.names))], ", ".join(f"{c} string" for c in [BATCH_COLUMN, *contract.names]))
+    curated = curation._curated_in_parts(raw, contract, {"d0": 150, "d1": 50, "d2": 1})
+    assert curated._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(curated.collect()) == sorted(quality.curate_rows(raw, contract).collect())
+    zone = Zone(work_folder(spark, "zone-test"))
+    written = {r.run_date: r.written for r in curate_table(raw, contract, ColumnKey.generate(), zone).collect()}
+    assert written == {"d0": len({r for r in rows if r[0] == "d0"}), "d1": len({r for r in rows if r[0] == "d1"}), "d2": 0}
+
+
+def test_leak_scan_passes_over_values_that_cannot_hold_a_needle(spark):
+    # Invented identities; the other values are random bytes, as ciphertext is.
+    needles = spark.createDataFrame([("999-12-3456",), ("Zoë Müllerström",)], "needle string").select(F.encode("needle", "UTF-8").alias("needle"))
+    noise = [(bytearray(hashlib.sha512(str(n).encode()).digest()),) for n in range(500)]
+    held = [(bytearray(b"\xff\n" + x.encode() + b"\x00"),) for x in ("999-12-3456", "Zoë Müllerström")]
+    values = spark.createDataFrame(noise + held, "value binary")
+    found = values.filter(protect.may_hold_needle(F.col("value"), needles)).collect()
+    assert sorted(bytes(r.value) for r in found) == sorted(bytes(x) for x, in held)
+    assert values.filter(protect.may_hold_needle(F.col("value"), needles.limit(0))).count() == 0
+
+
 def test_erasure_reaches_current_tables(spark, src):
     key = ColumnKey.generate()
     zone = Zone(work_folder(spark, "zone-test"))
