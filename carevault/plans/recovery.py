@@ -67,8 +67,9 @@ def newcomers(completed: DataFrame, existing: DataFrame, contract: TableContract
 def reprocess_table(spark: SparkSession, zone: Zone, contract: TableContract, corrections: DataFrame, key: ColumnKey) -> DataFrame:
     """Curate the corrected rejects of one table into their batches; return the rows that the batches gained.
 
-    Only batches that change are written: the curated ones first, then the
-    rejects without the rows that were completed.  A run stopped in between is
+    Only batches that change are written: the curated ones first (added to where
+    rows have no key, replaced otherwise), then the rejects without the rows that
+    were completed.  A run stopped in between is
     finished by the next one, which finds the completed rows curated already.
     """
     name = contract.table
@@ -96,12 +97,15 @@ def reprocess_table(spark: SparkSession, zone: Zone, contract: TableContract, co
     new = stored(protect.to_zone(gained.select(*columns, BATCH_COLUMN), contract, key), "corrected")
 
     changed = [r[0] for r in new.select(BATCH_COLUMN).distinct().collect()]
-    if changed:
+    if changed and curated is not None and not contract.dedupe_keys:
+        # Nothing is replaced, so the stored rows stay where they are.
+        rows = curated.limit(0).unionByName(new, allowMissingColumns=True)
+        rows.hint("rebalance", BATCH_COLUMN).write.mode("append").partitionBy(BATCH_COLUMN).parquet(zone.curated(name))
+    elif changed:
         rows = new
         if curated is not None:
             kept = curated.filter(F.col(BATCH_COLUMN).isin(changed))
-            if contract.dedupe_keys:
-                kept = kept.join(new.select(BATCH_COLUMN, *contract.dedupe_keys), [BATCH_COLUMN, *contract.dedupe_keys], "left_anti")
+            kept = kept.join(new.select(BATCH_COLUMN, *contract.dedupe_keys), [BATCH_COLUMN, *contract.dedupe_keys], "left_anti")
             rows = kept.unionByName(new, allowMissingColumns=True)
         replace_batches(rows, zone.curated(name), changed)
     left = mended.filter(F.col(BATCH_COLUMN).isin(batches) & ~is_complete(F.col("fields"), contract))

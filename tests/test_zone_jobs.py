@@ -150,6 +150,7 @@ def test_corrected_rejects_join_their_batch_once(spark, odd, source, plain):
     contracts = source.catalog.contracts
     curate_tables({t: source.raw(t) for t in CLINICAL_TABLES}, contracts, key, zone)
     corrections = table(spark, odd, "corrections")
+    files = {t: set(read_partitioned(spark, zone.curated(t)).inputFiles()) for t in contracts if t not in KEYED}
     got = collections.Counter((r[0], r[1], tuple(r[2])) for r in recovery.reprocess_rejects(spark, zone, contracts, corrections, key).collect())
 
     fixes = {}
@@ -167,6 +168,8 @@ def test_corrected_rejects_join_their_batch_once(spark, odd, source, plain):
         fields = lambda rows: {(t, r["run_date"], tuple(r[c] for c in contract.names)) for r in rows}
         wanted.update(fields(_curate(raw + completed, contract)) - fields(plain[t]))
     assert got == wanted and wanted
+    # Rows without a key are only added: what was stored is not written again.
+    assert all(kept <= set(read_partitioned(spark, zone.curated(t)).inputFiles()) for t, kept in files.items())
 
     held = {t: read_partitioned(spark, zone.curated(t)).collect() for t in contracts}
     assert sum(read_partitioned(spark, zone.rejects(t)).count() for t in contracts) == left
