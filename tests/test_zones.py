@@ -279,6 +279,19 @@ def test_patient_erasure_removes_only_that_patient(spark, src):
             assert plain_rejects.filter(F.col(link) == victim).count() == 0
 
 
+def test_erasure_does_not_shuffle_the_rows_it_keeps(spark, src, monkeypatch):
+    key = ColumnKey.generate()
+    zone = Zone(work_folder(spark, "zone-test"))
+    contract = src.contract("conditions")
+    rows = [("d1", f"p{n % 3}", *[f"v{n}"] * (len(contract.names) - 1)) for n in range(30)]
+    others = [c for c in contract.names if c != "PATIENT"]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [BATCH_COLUMN, "PATIENT", *others]))
+    curation.curate_table(raw, contract, key, zone)
+    monkeypatch.setattr(curation, "_write_batches", lambda *_: pytest.fail("rows were rebalanced"))
+    out = curation.erase_patient(spark, zone, ["conditions"], "p1", key.token_key()).first()
+    assert (out.rows_before, out.rows_after) == (30, 20) and read_partitioned(spark, zone.curated("conditions")).count() == 20
+
+
 @pytest.mark.parametrize("name", ["conditions", "encounters"])
 def test_curated_rows_are_shuffled_once_and_never_as_ciphertext(spark, src, monkeypatch, name):
     monkeypatch.setattr(curation, "PART_ROWS", 20)
