@@ -47,6 +47,13 @@ def text_rows(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]
     return batch.column(batch.schema.get_field_index(column)).cast(pa.binary()).to_pylist()
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that only the texts at hand are held as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values; a permutation of all 64-bit values."""
     h = h ^ (h >> np.uint64(32))

@@ -31,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carevault.llm.texts import WORD_BYTES, documents_of, held_out, mix, text_rows, word_hashes
+from carevault.llm.texts import WORD_BYTES, documents_of, few_rows, held_out, mix, text_rows, word_hashes
 from carevault.plans.workspace import stored
 
 #: Subtracted from every count above zero; from those of pairs more, where most pairs occur once.
@@ -84,27 +84,39 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, before, word, n): neighbouring words of labelled texts, counted within a batch."""
+    """(label, before, word, n): neighbouring words of labelled texts, counted within a batch, some first words at a time."""
     for batch in batches:
-        labels = batch["label"].to_pylist()
-        for label in (0, 1):
-            texts = [b". " + t.translate(WORD_BYTES) for t, x in zip(text_rows(batch), labels) if t and x == label]
-            words = [w for w in map(word_hashes, texts) if len(w) > 1]
-            if not words:
+        split: dict[int, list[np.ndarray]] = {0: [], 1: []}
+        for rows in few_rows(iter([batch])):
+            for text, label in zip(text_rows(rows), rows["label"].to_pylist()):
+                if text and label in split:
+                    split[label].append(_words(text))
+        while split:
+            label, texts = split.popitem()
+            if not texts:
                 continue
-            before, word = (np.concatenate([w[side] for w in words]) for side in (slice(None, -1), slice(1, None)))
-            order = np.lexsort((word, before))
-            before, word = before[order], word[order]
-            first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
-            yield pa.record_batch(
-                [
-                    pa.array(np.full(len(first), label, np.int32)),
-                    pa.array(before[first].view(np.int64)),
-                    pa.array(word[first].view(np.int64)),
-                    pa.array(np.diff(first, append=len(word))),
-                ],
-                ["label", "before", "word", "n"],
-            )
+            ends = np.cumsum([len(t) for t in texts])
+            words = np.concatenate(texts)
+            del texts
+            share = (words[:-1] >> np.uint64(61)).astype(np.uint8)
+            share[ends[:-1] - 1] = 8  # the last word of a text and the start of the next
+            for n in range(8):
+                at = np.flatnonzero(share == n)
+                if not len(at):
+                    continue
+                before, word = words[at], words[at + 1]
+                order = np.lexsort((word, before))
+                before, word = before[order], word[order]
+                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+                yield pa.record_batch(
+                    [
+                        pa.array(np.full(len(first), label, np.int32)),
+                        pa.array(before[first].view(np.int64)),
+                        pa.array(word[first].view(np.int64)),
+                        pa.array(np.diff(first, append=len(word))),
+                    ],
+                    ["label", "before", "word", "n"],
+                )
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -264,7 +276,7 @@ def _measured(docs: DataFrame, model: DataFrame, held: Broadcast | None, *keep:
         return _measured_in_blocks(docs, model, keep, schema)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pa.RecordBatch.from_arrays(_with_ratios(batch, text_rows(batch), held.value, keep), [*keep, "ratios"])
 
     return docs.select(*keep, "text").mapInArrow(measure, schema)

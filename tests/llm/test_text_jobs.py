@@ -27,6 +27,17 @@ def test_decontamination(spark, docs, texts):
     assert clean.filter("doc_id = 8").first().text == texts[8]
 
 
+def test_word_pairs_of_a_large_batch_are_counted_in_little_memory():
+    rng = np.random.default_rng(0)
+    texts = [" ".join(map(str, rng.integers(0, 50000, 500))) for _ in range(1000)]  # made-up words
+    batch = pa.record_batch([pa.array(texts), pa.array([0] * len(texts), pa.int32())], ["text", "label"])
+    tracemalloc.start()
+    pairs = sum(sum(part["n"].to_pylist()) for part in toxicity._pair_counts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 500 * len(texts) and peak < 10 * batch.nbytes
+
+
 def test_languages(spark):
     rows = [(n, t, lang) for n, (t, lang) in enumerate([("the house and the garden", "en"), ("das haus und der garten", "de"), ("дом и сад", "ru")] * 5)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
