@@ -18,14 +18,14 @@ nothing; repeated items count once per ``item_id``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from carevault.llm.texts import WORD_BYTES, documents_of, text_rows, unused
+from carevault.llm.texts import WORD_BYTES, documents_of, few_rows, text_rows, unused
 from carevault.plans.workspace import stored
 
 WINDOW = 10
@@ -34,6 +34,7 @@ BLOCK_WORDS = 100_000
 #: A document with a larger share of hit words is removed whole.
 MAX_COVERAGE = 0.8
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _NEVER = 1 << 60
 LEAKS = StructType([
@@ -169,7 +170,7 @@ def _merged(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tuple[in
 def _scan(automaton, column: str):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = automaton.value
-        for batch in batches:
+        for batch in few_rows(batches):
             at = batch.schema.get_field_index(column)
             leaks = []
             for text, before in zip(text_rows(batch), batch.column(at).to_pylist()):
@@ -185,16 +186,20 @@ def _scan(automaton, column: str):
     return scan
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
-    """``docs`` with a struct column: number of words, hit spans (first word, end, ...), items found."""
-    spark = docs.sparkSession
+def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", finish: Step = lambda batches: batches) -> DataFrame:
+    """``docs`` with a struct column: number of words, hit spans (first word, end, ...), items found.
+
+    ``finish`` changes the finished batches where they were scanned, so that a task needs one Python process only.
+    """
     out = docs.withColumn(column, F.lit(None).cast(LEAKS))
-    for n, block in enumerate(_blocks(benchmark)):
-        if n:  # keep one automaton in memory at a time
-            out = stored(out, "leaks")
-        shared = spark.sparkContext.broadcast(SuffixAutomaton(block))
-        out = out.mapInArrow(_scan(shared, column), out.schema)
-    return out
+    blocks = _blocks(benchmark)
+    block = next(blocks)
+    while block is not None:
+        scan, block = _scan(docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block)), column), next(blocks, None)
+        if block is None:
+            return out.mapInArrow(lambda batches: finish(scan(batches)), out.schema)
+        # Keep one automaton in memory at a time.
+        out = stored(out.mapInArrow(scan, out.schema), "leaks")
 
 
 def _hit_words(leaks):
@@ -237,9 +242,6 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_coverage: f
     """
     column = unused(docs, "leaks")
     leaks = F.col(column)
-    found = find_leaks(docs, benchmark, column).filter(
-        (F.size(leaks["spans"]) == 0) | (_hit_words(leaks) <= max_coverage * leaks["n_words"])
-    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +252,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_coverage: f
                     texts[i] = cut_spans(texts[i], leak["spans"])
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    out = found.mapInArrow(cut, found.schema)
+    out = find_leaks(docs, benchmark, column, cut).filter(
+        (F.size(leaks["spans"]) == 0) | (_hit_words(leaks) <= max_coverage * leaks["n_words"])
+    )
     if "n_chars" in docs.columns:
         changed = F.size(leaks["spans"]) > 0
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from carevault.llm.texts import documents_of, unused
+from carevault.llm.texts import documents_of, few_rows, unused
 
 SPACE = "▁"
 #: Log-probability of a byte piece.
 BYTE_SCORE = -25.0
 UNREACHED = float("-inf")
-#: Words whose ids are remembered within a task, and the longest such word.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
+#: Words that a task remembers with their ids before it forgets those not met since the last time, and the longest such word.
+REMEMBERED, LONGEST_REMEMBERED = 1 << 17, 64
 
 
 class Vocabulary(NamedTuple):
@@ -124,7 +124,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -136,10 +137,11 @@ class Encoder:
             for word in self._WORDS.findall(part.replace(" ", SPACE)):
                 found = known.get(word)
                 if found is None:
-                    found = list(search(word, self._vocabulary))
+                    found = self._older.get(word) or tuple(search(word, self._vocabulary))
                     if len(word) <= LONGEST_REMEMBERED:
-                        if len(known) > REMEMBERED:
-                            known.clear()
+                        if len(known) >= REMEMBERED:
+                            self._older, self._known = known, {}
+                            known = self._known
                         known[word] = found
                 ids += found
         return ids
@@ -157,12 +159,11 @@ def encode_and_decode(docs: DataFrame, model_file: str, ids: str = "ids", decode
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         encoder = Encoder(vocabulary)
-        for batch in batches:
-            for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                found = [None if t is None else encoder.encode(t) for t in rows["text"].to_pylist()]
-                back = [None if x is None else decode(x, vocabulary) for x in found]
-                columns = [*rows.columns, pa.array(found, pa.list_(pa.int32())), pa.array(back, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, ids, decoded])
+        for rows in few_rows(batches):
+            found = [None if t is None else encoder.encode(t) for t in rows["text"].to_pylist()]
+            back = [None if x is None else decode(x, vocabulary) for x in found]
+            columns = [*rows.columns, pa.array(found, pa.list_(pa.int32())), pa.array(back, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, ids, decoded])
 
     schema = StructType([*docs.schema, StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
     return docs.mapInArrow(convert, schema)

@@ -27,6 +27,12 @@ def test_decontamination(spark, docs, texts):
     assert clean.filter("doc_id = 8").first().text == texts[8]
 
 
+def test_benchmark_text_is_found_and_cut_by_one_python_process(spark, docs, texts):
+    benchmark = spark.createDataFrame([("1", texts[7])], "item_id string, text string")
+    plan = decontamination.remove_benchmark_text(docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_word_pairs_of_a_large_batch_are_counted_in_little_memory():
     rng = np.random.default_rng(0)
     texts = [" ".join(map(str, rng.integers(0, 50000, 500))) for _ in range(1000)]  # made-up words
@@ -149,6 +155,15 @@ def test_pieces_round_trip_and_best_path(docs, texts):
     assert abs(sum(by_id[i] for i in pieces.search(word, vocabulary)) - best[-1]) < 1e-6
 
 
+def test_pieces_remembers_a_bounded_number_of_words(monkeypatch):
+    vocabulary = pieces.load_vocabulary(pieces.model_path())
+    monkeypatch.setattr(pieces, "REMEMBERED", 10)
+    encoder = pieces.Encoder(vocabulary)
+    text = " ".join(f"common word{n}" for n in range(50))
+    assert pieces.decode(encoder.encode(text), vocabulary) == text
+    assert len(encoder._known) <= 10 and len(encoder._older) <= 10 and "▁common" in {**encoder._older, **encoder._known}
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.Example.org/en/1x", "https://org?x=/org/", "http://b.com/fr/é#y", None, "no scheme", "http://bad.net/1", "http://new.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
