@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
-from carevault.functions import batch
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import audit, landing, marts, quality
-from carevault.plans.curation import Zone, curate_table, read_partitioned
+from carevault.plans.curation import Zone, curate_table, read_partitioned, remove_folder
 from carevault.plans.landing import NothingToLand, land
 
 AUDIT_LINE_SCHEMA = "log_file string, line_no bigint, line string"
@@ -234,67 +233,35 @@ def follow_encounter_volume(
 ) -> None:
     """Keep the monthly encounter report current as encounter batches arrive.
 
-    Each encounter Id's current (batch date, START) lives in Spark's state
-    store, keyed by Id and checkpointed with the query.  A micro-batch touches
-    only the Ids it carries: when an Id's current row changes, the stateful
-    step emits a move (old month -1, new month +1).  The report, one row per
-    month, is updated from the summed moves and written as the next version
-    ``report/version=<batch id>``; readers take the newest complete version,
-    and a replayed batch rewrites the same version.  Work per batch grows with
-    the batch, not with every encounter seen so far.
+    The current (batch date, START) of each encounter Id is kept beside the
+    report: the greatest batch date, and within it the smallest START.  A
+    micro-batch merges its rows into these, so an Id that comes again moves to
+    its new month, and writes them as ``report/current=<batch id>`` and the
+    report as ``report/version=<batch id>``.  Readers take the newest complete
+    version, and a replayed batch starts from the one before and rewrites its
+    own.  Each micro-batch reads three short columns of all Ids seen so far.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     rows = quality.validate_required(
         spark.readStream.schema(schema).parquet(source).select(*schema.fieldNames()),
         contract,
     ).select("Id", BATCH_COLUMN, "START")
-    moves = rows.groupBy("Id").applyInPandasWithState(
-        batch.current_start_update,
-        "old_month string, new_month string",
-        "run_date string, start string",
-        "Update",
-        GroupStateTimeout.NoTimeout,
-    )
+    made: list[str] = []
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        deltas = (
-            changed.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.col("old_month").alias("month"), F.lit(-1).alias("d")),
-                        F.struct(F.col("new_month").alias("month"), F.lit(1).alias("d")),
-                    )
-                ).alias("m")
-            )
-            .filter(F.col("m.month").isNotNull() | (F.col("m.d") == 1))
-            .groupBy(F.col("m.month").alias("month"))
-            .agg(F.sum("m.d").alias("d"))
-        )
+    def handle(arrived: DataFrame, batch_id: int) -> None:
         earlier = [v for v in _subfolders(spark, report, "version", complete=True) if v < batch_id]
         if earlier:
-            counts = spark.read.schema(REPORT_SCHEMA).parquet(f"{report}/version={earlier[-1]}")
-        else:
-            counts = spark.createDataFrame([], REPORT_SCHEMA)
-        merged = (
-            counts.join(deltas, counts["month"].eqNullSafe(deltas["month"]), "full")
-            .select(
-                F.coalesce(counts["month"], deltas["month"]).alias("month"),
-                (F.coalesce(counts["encounter_count"], F.lit(0)) + F.coalesce(deltas["d"], F.lit(0))).cast("bigint").alias("encounter_count"),
-            )
-            .filter(F.col("encounter_count") > 0)
-        )
-        merged.coalesce(1).sortWithinPartitions("month").write.mode("overwrite").parquet(f"{report}/version={batch_id}")
-
-    query = (
-        moves.writeStream.queryName("encounter_volume_follow")
-        .outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_all([query])
+            arrived = arrived.unionByName(spark.read.schema(arrived.schema).parquet(f"{report}/current={earlier[-1]}"))
+        newest = F.max(F.struct(BATCH_COLUMN, "START")).alias("newest")
+        current = arrived.groupBy("Id", BATCH_COLUMN).agg(F.min("START").alias("START")).groupBy("Id").agg(newest)
+        path = f"{report}/current={batch_id}"
+        current.select("Id", "newest.*").write.mode("overwrite").parquet(path)
+        counted = marts.encounter_volume(spark.read.schema(arrived.schema).parquet(path))
+        counted.coalesce(1).write.mode("overwrite").parquet(f"{report}/version={batch_id}")
+        made.append(path)
+        if len(made) > 2:  # a replay needs the version before its own
+            remove_folder(spark, made.pop(0))
+
+    run_available(rows, handle, checkpoint, "encounter_volume_follow")
 
 
 REPORT_SCHEMA = "month string, encounter_count bigint"

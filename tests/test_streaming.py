@@ -48,6 +48,19 @@ def test_encounter_report_stream_equals_rebuild(spark, odd):
     assert _rows(follow.encounter_volume_report(spark, f"{root}/report")) == _rows(expected)
 
 
+def test_encounter_report_keeps_the_current_row_of_each_id(spark, odd):
+    src = ClinicalSource(spark, odd)
+    encounters = src.raw("encounters")
+    root = work_folder(spark, "encounter-current-test")
+    encounters.write.parquet(f"{root}/source/all")
+    follow.follow_encounter_volume(
+        spark, f"{root}/source/*", encounters.schema, src.contract("encounters"), f"{root}/report", f"{root}/ck"
+    )
+    columns = ["Id", BATCH_COLUMN, "START"]
+    stored = spark.read.schema(encounters.select(*columns).schema).parquet(f"{root}/report/current=0")
+    assert _rows(stored) == _rows(src.current("encounters").select(*columns))
+
+
 def _follow(spark, files, root, ended=None):
     follow.follow_landing(
         spark, f"{root}/source/*", files.schema, f"{root}/raw", f"{root}/staging", f"{root}/outcomes", f"{root}/ck", ended
