@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import statistics
 
 import pyarrow.parquet as pq
@@ -101,6 +102,13 @@ def test_export_holds_each_patient_with_all_events(spark, source, stored, plain)
     assert {(e["table"], e["allowed"]) for e in audit.read_entries(spark, log).collect()} == {(t, True) for t in CLINICAL_TABLES}
 
 
+def test_curated_files_are_packed(stored):
+    zone, _ = stored
+    folder = zone.curated("observations").removeprefix("file:")
+    files = [os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 @pytest.mark.parametrize("role", ["analyst", "auditor", "nobody"])
 def test_export_is_refused_and_audited_without_phi_rights(spark, source, stored, role):
     zone, key = stored
