@@ -27,9 +27,13 @@ def event_time(name: str) -> Column:
     return F.col("DATE" if name == "observations" else "START")
 
 
-def _current(spark: SparkSession, zone: Zone, name: str) -> DataFrame:
-    """Stored rows of a table: the current one per Id where it has one, all otherwise."""
+def _current(spark: SparkSession, zone: Zone, name: str, *columns: str) -> DataFrame:
+    """Stored rows of a table: the current one per Id where it has one, all otherwise.
+
+    Of ``columns`` those that the table has are read, so that no others are shuffled.
+    """
     rows = read_partitioned(spark, zone.curated(name))
+    rows = rows.select(*[c for c in rows.columns if c in (*columns, "Id", BATCH_COLUMN)])
     return quality.latest_per_key(rows, ["Id"]) if name in ("patients", "encounters") else rows
 
 
@@ -53,7 +57,8 @@ def export_records(spark: SparkSession, zone: Zone, catalog: Catalog, role: str,
         return spark.createDataFrame([], f"Id string, FIRST string, LAST string, BIRTHDATE string, events array<{event}>")
 
     def events(name: str) -> DataFrame:
-        rows = protect.decrypt_phi_columns(_current(spark, zone, name), catalog.contract(name), key)
+        columns = ("PATIENT", "ENCOUNTER", "START", "DATE", "CODE", "DESCRIPTION", "VALUE")
+        rows = protect.decrypt_phi_columns(_current(spark, zone, name, *columns), catalog.contract(name), key)
         event = F.struct(
             event_time(name).alias("time"),
             F.lit(name).alias("source"),
@@ -64,11 +69,11 @@ def export_records(spark: SparkSession, zone: Zone, catalog: Catalog, role: str,
         )
         return rows.select("PATIENT", event.alias("event"))
 
-    # Repeated events are dropped before the lists are gathered.
-    everything = reduce(DataFrame.unionByName, map(events, EVENT_TABLES)).distinct()
+    # One shuffle brings a patient's events together; there repeated ones are dropped and the lists gathered.
+    everything = reduce(DataFrame.unionByName, map(events, EVENT_TABLES)).repartition("PATIENT").distinct()
     lists = everything.groupBy("PATIENT").agg(F.sort_array(F.collect_list("event")).alias("events"))
     patients = protect.decrypt_phi_columns(
-        _current(spark, zone, "patients").select("Id", "FIRST", "LAST", "BIRTHDATE"), catalog.contract("patients"), key
+        _current(spark, zone, "patients", "FIRST", "LAST", "BIRTHDATE").drop(BATCH_COLUMN), catalog.contract("patients"), key
     )
     none = F.array().cast(lists.schema["events"].dataType)
     return patients.join(lists, patients["Id"] == lists["PATIENT"], "left").select(
@@ -87,7 +92,7 @@ def release_events(spark: SparkSession, zone: Zone, token_key: bytes, secret: by
     text = lambda name, rows: (F.col(name) if name in rows.columns else F.lit(None).cast("string")).alias(name)
 
     def events(name: str) -> DataFrame:
-        rows = _current(spark, zone, name)
+        rows = _current(spark, zone, name, protect.PATIENT_TOKEN, "START", "DATE", "CODE", "DESCRIPTION", "VALUE", "UNITS")
         year = F.year(date_prefix("DATE" if name == "observations" else "START"))
         columns = [text(c, rows) for c in ("CODE", "DESCRIPTION", "VALUE", "UNITS")]
         return rows.select(protect.PATIENT_TOKEN, F.lit(name).alias("source"), year.alias("year"), *columns)

@@ -102,6 +102,13 @@ def test_export_holds_each_patient_with_all_events(spark, source, stored, plain)
     assert {(e["table"], e["allowed"]) for e in audit.read_entries(spark, log).collect()} == {(t, True) for t in CLINICAL_TABLES}
 
 
+def test_export_shuffles_events_by_patient_only(spark, source, stored):
+    zone, key = stored
+    rows = records.export_records(spark, zone, source.catalog, "clinician", key, work_folder(spark, "audit"))
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", rows._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not [s for s in shuffles if "event#" in s]
+
+
 def test_curated_files_are_packed(stored):
     zone, _ = stored
     folder = zone.curated("observations").removeprefix("file:")
