@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from carevault.contracts import BATCH_COLUMN, CLINICAL_TABLES, TableContract
 from carevault.functions.crypto import ColumnKey
 from carevault.operators import audit, landing, marts, quality
-from carevault.plans.curation import Zone, curate_table, read_partitioned, remove_folder
+from carevault.plans.curation import Zone, add_rows, curate_table, read_partitioned, remove_folder
 from carevault.plans.landing import NothingToLand, land
 
 AUDIT_LINE_SCHEMA = "log_file string, line_no bigint, line string"
@@ -124,10 +124,11 @@ def follow_curation(
 ) -> None:
     """Curate clinical rows as they arrive, keeping dedupe exact within each batch date.
 
-    Arrivals are kept, partitioned by batch date, in ``staging``.  Each
-    micro-batch re-curates only the batch dates it touched, from all staged
-    rows of those dates, so copies that arrive in different triggers still
-    collapse to one curated row.  The tables' streams run concurrently.
+    Where whole rows are compared, a micro-batch adds the rows that the zone
+    lacks, so its work follows what arrived.  In a table with a dedupe key, a
+    smaller row that comes later replaces the stored one: arrivals are kept in
+    ``staging`` and the batch dates that a micro-batch touched are curated
+    again from them.  The tables' streams run concurrently.
     """
     running = []
     for table_name, source in sources.items():
@@ -137,7 +138,10 @@ def follow_curation(
 
         def handle(batch: DataFrame, batch_id: int, contract=contract, staged_root=staged_root, cols=schemas[table_name].fieldNames()) -> None:
             batch = batch.select(*cols)
-            batch.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{staged_root}/arrival={batch_id}")
+            if not contract.dedupe_keys:
+                add_rows(batch, contract, key, zone, staged_root, batch_id)
+                return
+            batch.write.mode("overwrite").option("compression", "zstd").partitionBy(BATCH_COLUMN).parquet(f"{staged_root}/arrival={batch_id}")
             touched = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
             if not touched:
                 return

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carevault.contracts import BATCH_COLUMN
-from carevault.operators import audit, landing, marts
+from carevault.functions.crypto import ColumnKey
+from carevault.operators import audit, landing, marts, protect
+from carevault.plans.curation import Zone, add_rows, curated_output, read_partitioned
 from carevault.plans.landing import land
 from carevault.plans.workspace import work_folder
 from carevault.sources.clinical import ClinicalSource
@@ -95,3 +97,44 @@ def test_landing_follow_after_a_stop_before_the_outcome(spark, odd):
     for _ in range(2):
         _follow(spark, files, root)
     assert _rows(follow.landing_outcomes(spark, f"{root}/outcomes")) == _rows(landing.ingest_plan(files).drop("_first"))
+
+
+def _follow_curation(spark, root, schema, contract, key):
+    follow.follow_curation(
+        spark, {contract.table: f"{root}/source/*"}, {contract.table: schema}, {contract.table: contract}, key, Zone(f"{root}/zone"), f"{root}/staging", f"{root}/ck"
+    )
+
+
+def test_curation_follow_writes_only_rows_that_the_zone_lacks(spark, odd):
+    contract = ClinicalSource(spark, odd).contract("conditions")
+    # Made up for this test: copies in one arrival and across arrivals, values that differ only in which one is null, rejected copies.
+    schema = "START string, STOP string, PATIENT string, ENCOUNTER string, CODE string, DESCRIPTION string, run_date string"
+    first = [("a", None, "p1", "e1", "c1", "x", "d1"), ("a", None, "p1", "e1", "c1", "x", "d1"), ("a", None, None, "e1", "c1", "x", "d1")]
+    second = [first[0], (None, "a", "p1", "e1", "c1", "x", "d1"), first[0][:-1] + ("d2",), first[2]]
+    root, key = work_folder(spark, "curation-follow-test"), ColumnKey.generate()
+    zone = Zone(f"{root}/zone")
+    stored = []
+    for i, rows in enumerate([first, second]):
+        arrived = spark.createDataFrame(rows, schema)
+        arrived.write.parquet(f"{root}/source/part{i}")
+        _follow_curation(spark, root, arrived.schema, contract, key)
+        stored.append({bytes(r.PATIENT) for r in read_partitioned(spark, zone.curated("conditions")).collect()})
+    assert len(stored[0]) == 1 and stored[0] < stored[1]  # what was written first is still there, not encrypted anew
+    add_rows(arrived, contract, key, zone, f"{root}/staging/conditions", 1)  # as after a stop before the arrival was recorded
+    kept = protect.decrypt_phi_columns(curated_output(spark, zone, "conditions"), contract, key)
+    assert _rows(kept.select(*arrived.columns)) == sorted(map(repr, [first[0], second[1], second[2]]))
+    got = follow.zone_metrics(spark, zone, ("conditions",)).orderBy(BATCH_COLUMN).collect()
+    assert [(r.run_date, r.read, r.rejected, r.written) for r in got] == [("d1", 6, 2, 2), ("d2", 1, 0, 1)]
+    assert read_partitioned(spark, zone.rejects("conditions")).count() == 2
+
+
+def test_curation_follow_equals_batch_curation(spark, odd):
+    src, key = ClinicalSource(spark, odd), ColumnKey.generate()
+    for name in ("patients", "observations"):
+        raw, contract = src.raw(name), src.contract(name)
+        root = work_folder(spark, "curation-equal-test")
+        for i in range(2):
+            raw.filter(F.col("_metadata.row_index") % 2 == i).write.parquet(f"{root}/source/part{i}")
+            _follow_curation(spark, root, raw.schema, contract, key)
+        kept = protect.decrypt_phi_columns(curated_output(spark, Zone(f"{root}/zone"), name), contract, key)
+        assert _rows(kept.select(*raw.columns)) == _rows(src.curated(name))
