@@ -17,17 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carevault.llm.texts import documents_of
+from carevault.llm.texts import documents_of, few_rows
 from carevault.plans.workspace import work_folder
 
 END_ID = 2
-#: Pieces of text after which a worker sorts out those that it has not met since the last time.
-REMEMBERED = 1 << 18
+#: Texts that a worker learns before it lets go of those that it has not met since the last time, and the longest that it keeps.
+REMEMBERED, KEPT_LENGTH = 1 << 19, 32
+#: Bytes of text that are encoded together, and rows that are passed on together.
+SLICE_BYTES, SLICE_ROWS = 16 << 20, 512
+#: Pieces that hold one word, between punctuation marks, of letters that need no composing and have one lower-case form.
+MARKS = r"!-&(-/:-@\[-`{-~¡«»¿‐-‧"
+ONE_WORD = rf"^(?P<before>[{MARKS}]*)(?P<word>[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+)(?P<after>['{MARKS}]*)$"
 #: The vocabulary spells bytes as letters: printable ones as themselves, the others as U+0100 and following.
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 ORC_OPTIONS = {
@@ -40,11 +45,11 @@ ORC_OPTIONS = {
 
 
 class WordEncoder:
-    """Encodes texts whose tokens never span white space, remembering the ids of each piece.
+    """Encodes texts whose tokens never span white space, remembering the ids of words.
 
     The result equals the tokenizer's own: it drops white space before it
     splits a text into words, and encodes each word by itself.  A tokenizer
-    that keeps upper case is refused.
+    that keeps upper case, or has a special token with white space, is refused.
     """
 
     def __init__(self, definition: str):
@@ -52,56 +57,52 @@ class WordEncoder:
 
         if '"Lowercase"' not in json.dumps(json.loads(definition)["normalizer"]):
             raise ValueError("the tokenizer does not lower-case its text, so its pieces cannot be encoded by themselves")
-
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        splitter = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._split = regex.compile(splitter).findall
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(len(t.split()) != 1 for t in self._special):
+            raise ValueError("the tokenizer has a special token with white space, so pieces cannot be encoded by themselves")
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        # The first four are white space for str.split, but not for the tokenizer; special tokens are not split.
-        if any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self._special)):
-            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = text.split()
-        ids = list(map(self._known.get, pieces))
-        at = -1
-        for _ in range(ids.count(None)):
-            at = ids.index(None, at + 1)
-            ids[at] = self._known.get(pieces[at]) or self._learn(pieces[at])
-        return b"".join(ids)
-
-    def _learn(self, piece: str) -> bytes:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text begins and ends in them."""
+        split = pc.ascii_split_whitespace(texts)
+        pieces = split.values.dictionary_encode()
+        distinct = self._encode_pieces(pieces.dictionary)
+        ids = distinct.take(pieces.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each piece: those of the word and of the marks around it, or of the piece as a whole."""
+        parts = pc.extract_regex(pieces, ONE_WORD)
+        one = parts.is_valid()
+        for token in self._special:
+            one = pc.and_not(one, pc.match_substring(pieces, token))
+        before, word, after = (parts.field(name) for name in ("before", "word", "after"))
+        columns = [pc.if_else(one, before, ""), pc.if_else(one, pc.utf8_lower(word), pieces), pc.if_else(one, after, "")]
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        ids = self._look_up(texts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = ids.take(pa.array(texts.indices.to_numpy().reshape(3, -1).T.ravel()))
+        return pa.LargeListArray.from_arrays(pa.array(ids.offsets.to_numpy()[::3]), ids.values)
+
+    def _look_up(self, texts: list[str]) -> pa.LargeListArray:
+        found = list(map(self._known.get, texts))
+        for n, text in enumerate(texts):
+            if found[n] is None:
+                found[n] = self._earlier.get(text) or self._encode_text(text)
+                if len(text) <= KEPT_LENGTH:
+                    self._known[text] = found[n]
         if len(self._known) > REMEMBERED:
-            self._known, self._earlier, self._words = {}, self._known, {}
-        ids = self._known[piece] = self._earlier.get(piece) or self._encode_piece(piece)
-        return ids
-
-    def _encode_piece(self, piece: str) -> bytes:
-        lower = piece.lower()
-        # Up to here each character has one lower-case form and needs no composing.
-        if max(lower) < "\u0250" and "\u0130" not in piece:
-            if lower.isalpha():
-                return self._encode_word(lower)
-            if lower[:-1].isalpha():
-                return self._encode_word(lower[:-1]) + self._encode_word(lower[-1])
-            return b"".join(map(self._encode_word, self._split(lower)))
-        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(piece))
-        return b"".join([self._encode_spelled(w) for w, _ in words])
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            spelled = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = self._words[word] = self._encode_spelled(spelled)
-        return ids
-
-    def _encode_spelled(self, word: str) -> bytes:
-        return _packed([t.id for t in self._model.tokenize(word)])
+            self._known, self._earlier = {}, self._known
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+    def _encode_text(self, text: str) -> bytes:
+        if not (text.isalpha() and text.islower() and max(text) < "\u0250"):
+            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        spelled = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return _packed([t.id for t in self._model.tokenize(spelled)])
 
 
 def _worker_encoder(definition: str) -> WordEncoder:
@@ -126,22 +127,19 @@ def _packed(ids: list[int]) -> bytes:
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``docs`` (doc_id, text) with a tokenizer definition (JSON text) and write them to ``path``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = _packed([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, position = _worker_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                ids = [np.frombuffer(encoder.encode(t or "") + end, "<i4") for t in rows["text"].to_pylist()]
-                sizes = np.cumsum([0, *map(len, ids)])
-                yield pa.record_batch(
-                    [
-                        rows["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(position + sizes[:-1]),
-                        pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(np.concatenate(ids))),
-                    ],
-                    ["doc_id", "part", "position", "ids"],
-                )
-                position += int(sizes[-1])
+            for rows in few_rows([batch], max(1, batch.num_rows * SLICE_BYTES // (batch.nbytes + 1))):
+                ids, ends = encoder.encode(rows["text"].fill_null(""))
+                ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+                for at in range(0, rows.num_rows, SLICE_ROWS):
+                    own = ends[at : at + SLICE_ROWS + 1]
+                    lists = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(ids[own[0] : own[-1]]))
+                    columns = [rows["doc_id"][at : at + SLICE_ROWS], pa.array(np.full(len(lists), part, np.int32)), pa.array(position + own[:-1]), lists]
+                    yield pa.record_batch(columns, ["doc_id", "part", "position", "ids"])
+                position += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, "doc_id long, part int, position long, ids array<int>")

@@ -1,7 +1,9 @@
 """Classifiers, decontamination, token files, pieces and URLs on small made-up rows."""
 
+import itertools
 import os
 import pickle
+import random
 import re
 import tracemalloc
 
@@ -140,6 +142,35 @@ def test_token_files_round_trip(spark, docs):
         at += len(r.ids)
 
 
+def test_token_files_learn_a_word_once(monkeypatch):
+    """Also when it comes back between other marks, after more words than are remembered at a time."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    monkeypatch.setattr(token_files, "REMEMBERED", 10)
+    words = ["".join(pair) for pair in itertools.product("abcdé", repeat=2)]
+    encoder.encode(pa.array([" ".join(words) + " ( ) ,"]))
+    learned = []
+    encode = encoder._encode_text
+    monkeypatch.setattr(encoder, "_encode_text", lambda text: learned.append(text) or encode(text))
+    encoder.encode(pa.array([" ".join(f"({w.upper()})" for w in words), " ".join(f"{w}," for w in words)]))
+    assert not any(learned)
+
+
+def test_token_files_equal_the_library_on_odd_pieces():
+    """Marks, contractions, special tokens and white space of all kinds, put together at random."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    rng = random.Random(7)
+    parts = ["'", "'s", "'LL", "S", "ab", "É", "İ", "Σ", " ", "\x1c", "\x85", "\u3000", "e\u0301", "漢", "1", "²", "ǅ", "(", "<|endoftext|>", "\n", "\x00", "’", "…"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_str(definition)
+    ids, ends = token_files.WordEncoder(definition).encode(pa.array(odd))
+    for text, a, b in zip(odd, ends, ends[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_round_trip_and_best_path(docs, texts):
     vocabulary = pieces.load_vocabulary(pieces.model_path())
     encoder = pieces.Encoder(vocabulary)
